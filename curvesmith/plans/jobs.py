@@ -4,11 +4,11 @@ Every job is a function ``(spark, data_dir, ...)``; parameters that a run would
 date, run timestamp, thresholds) are keyword arguments with the documented defaults.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvesmith import functions as fn
-from curvesmith.operators import interpolate, pivot, quotes, smooth
+from curvesmith.operators import calendar, interpolate, pivot, quality, quotes, smooth
 from curvesmith.plans import curves
 from curvesmith.sources.tables import read_table
 
@@ -232,3 +232,160 @@ def smooth_kalman(spark: SparkSession, data_dir: str, measurement_noise: float =
     """Credit curves smoothed by a forward-only Kalman filter along increasing tenor."""
     return smooth_by_method(spark, data_dir, "kalman", measurement_noise=measurement_noise,
                             process_noise=process_noise)
+
+
+# ---------------------------------------------------------------- calendars
+CALENDAR_START, CALENDAR_END = "2023-01-01", "2027-12-31"
+
+
+def business_calendar(spark: SparkSession, data_dir: str, start: str = CALENDAR_START,
+                      end: str = CALENDAR_END) -> DataFrame:
+    """Day-by-day business calendar of every holiday calendar with a running ordinal."""
+    return calendar.business_calendar(read_table(spark, data_dir, "holiday_calendar"), start, end)
+
+
+def flag_business_days(spark: SparkSession, data_dir: str, code: str = "TGT") -> DataFrame:
+    """Every rate quote flagged by whether its trade date is a business day."""
+    q = read_table(spark, data_dir, "ir_quotes").select("quote_id", "trade_date")
+    return calendar.flag_business_days(q, "trade_date", read_table(spark, data_dir, "holiday_calendar"), code)
+
+
+def _trade_dates(spark, data_dir):
+    return read_table(spark, data_dir, "ir_quotes").select("trade_date").where(F.col("trade_date").isNotNull()).distinct()
+
+
+def _shift(spark, data_dir, code, n, out, direction):
+    dates = _trade_dates(spark, data_dir)
+    margin = 45 + 2 * abs(n) if isinstance(n, int) else 45
+    cal = calendar.calendar_around(dates, "trade_date", read_table(spark, data_dir, "holiday_calendar"), code, margin)
+    return calendar.shift_business_days(dates, "trade_date", cal, n, out, direction).select("trade_date", out)
+
+
+def roll_forward(spark: SparkSession, data_dir: str, code: str = "TGT") -> DataFrame:
+    """Each distinct trade date with the first business day strictly after it."""
+    return _shift(spark, data_dir, code, 1, "next_business_day", "forward")
+
+
+def roll_backward(spark: SparkSession, data_dir: str, code: str = "TGT") -> DataFrame:
+    """Each distinct trade date with the last business day strictly before it."""
+    return _shift(spark, data_dir, code, 0, "previous_business_day", "backward")
+
+
+def settlement_dates(spark: SparkSession, data_dir: str, n: int = 2, code: str = "TGT") -> DataFrame:
+    """Each distinct trade date moved on by n business days."""
+    return _shift(spark, data_dir, code, n, "settlement_date", "forward")
+
+
+def date_schedules(spark: SparkSession, data_dir: str, code: str = "TGT", step_months: int = 12) -> DataFrame:
+    """Annual payment schedules of the swaps, rolled to business days, with ACT/360 accruals."""
+    swaps = curves.distinct_rows(
+        read_table(spark, data_dir, "ir_quotes"), ["quote_id", "instrument_type", "start_date", "maturity_date"]
+    ).where(
+        (F.col("instrument_type") == "SWAP") & F.col("start_date").isNotNull() & F.col("maturity_date").isNotNull()
+        & (F.col("start_date") <= F.col("maturity_date"))
+    )
+    sched = calendar.payment_schedule(swaps, "start_date", "maturity_date", step_months).select(
+        "quote_id", F.col("seq").cast("int").alias("seq"), "schedule_date"
+    )
+    cal = calendar.calendar_around(sched, "schedule_date", read_table(spark, data_dir, "holiday_calendar"), code)
+    flagged = cal.select(F.col("cal_date").alias("schedule_date"), "is_business_day")
+    rolled = calendar.shift_business_days(sched, "schedule_date", cal, 1, "_next", "forward")
+    adj = rolled.join(flagged, "schedule_date", "left").withColumn(
+        "adjusted_date", F.when(F.col("is_business_day"), F.col("schedule_date")).otherwise(F.col("_next"))
+    )
+    w = Window.partitionBy("quote_id").orderBy("seq")
+    accrual = F.datediff(F.col("adjusted_date"), F.lag("adjusted_date").over(w)) / F.lit(360.0)
+    return adj.select("quote_id", "seq", "schedule_date", "adjusted_date", accrual.alias("accrual_factor"))
+
+
+# ---------------------------------------------------------------- quality checks
+CREDIT_REQUIRED = ["trade_date", "tenor", "issuer", "rating", "spread", "source"]
+
+
+def _credit(spark, data_dir):
+    return read_table(spark, data_dir, "credit_quotes")
+
+
+def check_nulls(spark: SparkSession, data_dir: str, columns=tuple(CREDIT_REQUIRED)) -> DataFrame:
+    """Missing values per required credit-quote column."""
+    return quality.check_nulls(_credit(spark, data_dir), list(columns))
+
+
+def check_ranges(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 10000.0) -> DataFrame:
+    """Credit spreads outside their inclusive range."""
+    return quality.check_ranges(_credit(spark, data_dir), "spread", lo, hi)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit quotes repeating a key already present."""
+    return quality.check_unique(_credit(spark, data_dir), list(quality.RULE_SETS["CREDIT"].key))
+
+
+def check_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit spreads falling as tenor lengthens within a curve."""
+    return quality.check_monotonic(_credit(spark, data_dir), ["trade_date", "issuer", "rating"], "tenor", "spread")
+
+
+def zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table absolute z-score of every credit quote's spread."""
+    q = _credit(spark, data_dir)
+    return quality.zscores(q, "spread").select("quote_id", "spread", "zscore")
+
+
+def check_outliers(spark: SparkSession, data_dir: str, n_std: float = 3.0) -> DataFrame:
+    """Credit spreads whose whole-table z-score exceeds n_std."""
+    return quality.check_outliers(_credit(spark, data_dir), "spread", n_std)
+
+
+def check_date_gaps(spark: SparkSession, data_dir: str, interval: str = "1 day") -> DataFrame:
+    """Gaps longer than the interval between consecutive credit quote dates."""
+    return quality.check_date_gaps(_credit(spark, data_dir), "trade_date", interval)
+
+
+def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Presence, completeness and types of the required credit-quote columns."""
+    required = ["trade_date", "issuer", "rating", "tenor", "spread", "source"]
+    return quality.check_schema(_credit(spark, data_dir), required, {"trade_date": "date", "spread": "double"})
+
+
+def check_date_range(spark: SparkSession, data_dir: str, min_date: str | None = "2024-02-01",
+                     max_date: str | None = "2025-11-30") -> DataFrame:
+    """Credit quotes dated outside the optional inclusive bounds."""
+    return quality.check_date_range(_credit(spark, data_dir), "trade_date", min_date, max_date)
+
+
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CREDIT rule's violations and verdict over the credit quotes."""
+    return quality.quality_scorecard(_credit(spark, data_dir), quality.RULE_SETS["CREDIT"])
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the credit quotes pass the CREDIT rules, and the first rule that fails."""
+    return quality.quality_gate(_credit(spark, data_dir), quality.RULE_SETS["CREDIT"])
+
+
+CLASS_TABLES = {"IR": "ir_quotes", "FX": "fx_quotes", "CREDIT": "credit_quotes"}
+
+
+def market_data_gate(spark: SparkSession, data_dir: str, asset_class: str = "CREDIT",
+                     date_bounds: tuple | None = None, custom: dict | None = None) -> DataFrame:
+    """The input gate of one asset class over its whole quote table."""
+    q = read_table(spark, data_dir, CLASS_TABLES[asset_class])
+    return quality.market_data_gate(q, quality.RULE_SETS[asset_class], date_bounds, custom)
+
+
+def curve_output_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IR_curves gate over the bootstrapped discount curves."""
+    return quality.quality_gate(discount_curve(spark, data_dir), quality.RULE_SETS["IR_curves"])
+
+
+def check_typed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rate quotes: four typed columns, no NULLs, rates in percent within +-100."""
+    q = read_table(spark, data_dir, "ir_quotes")
+    typed = q.select(
+        F.col("instrument_type").alias("curve_type"),
+        fn.tenor_years("tenor").alias("tenor"),
+        (F.col("value") * F.lit(100.0)).alias("rate"),
+        F.col("trade_date").alias("quote_date"),
+    )
+    return quality.check_typed_quotes(typed)
