@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvesmith import functions as fn
-from curvesmith.operators import calendar, interpolate, pivot, quality, quotes, smooth
-from curvesmith.plans import curves
-from curvesmith.sources.tables import read_table
+from curvesmith.operators import calendar, curve_checks, interpolate, monitor, pivot, profile, quality, quotes, smooth
+from curvesmith.plans import curves, daily, standard
+from curvesmith.sources import ingest, sinks, workspace
+from curvesmith.sources.tables import DATE_COLUMNS, SCHEMAS, read_table, table_path
+from curvesmith.streaming import refresh
 
 
 def rate_curve(spark: SparkSession, data_dir: str, method: str = "cubic_spline") -> DataFrame:
@@ -389,3 +391,277 @@ def check_typed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("trade_date").alias("quote_date"),
     )
     return quality.check_typed_quotes(typed)
+
+
+# ---------------------------------------------------------------- standard form and families
+RUN_TS = "2026-01-01 00:00:00"
+QUOTE_TABLES = ("credit_quotes", "ir_quotes", "fx_quotes", "fx_vol_quotes", "inflation_fixings", "option_quotes")
+
+
+def option_surface(spark: SparkSession, data_dir: str, apply_smoothing: bool = False,
+                   run_ts: str = RUN_TS) -> DataFrame:
+    """Option quotes to implied volatility surfaces in standard curve form."""
+    return curves.option_surface(read_table(spark, data_dir, "option_quotes"), run_ts, apply_smoothing)
+
+
+def build_curve(spark: SparkSession, data_dir: str, family: str = "credit", run_ts: str = RUN_TS) -> DataFrame:
+    """One curve family chosen by name, as fitted points in standard long form."""
+    fam = standard.family_name(family)
+    pts, _ = standard.build_curve(read_table(spark, data_dir, standard.FAMILY_TABLES[fam]), fam, run_ts)
+    return pts
+
+
+def build_all_curves(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, store_metrics: bool = False,
+                     metrics_path: str | None = None) -> DataFrame:
+    """Every curve family from its quote table, in standard long form.
+
+    With ``store_metrics`` the curve metrics of every family are appended to the metrics
+    table at ``metrics_path`` (a fresh folder under the shared checkpoint folder if unset).
+    """
+    tables = {f: read_table(spark, data_dir, t) for f, t in standard.FAMILY_TABLES.items()}
+    pts = standard.build_all_curves(tables, run_ts)
+    if store_metrics:
+        path = metrics_path or workspace.new_work_dir(spark, "curve_metrics")
+        m = profile.curve_metrics(pts, ("curve_type", "curve_name")).withColumn(
+            "calculation_time", F.lit(run_ts).cast("timestamp"))
+        sinks.append_metrics(m, path)
+    return pts
+
+
+def curve_metrics(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Point count and value and tenor ranges of each built credit curve."""
+    _, m = standard.build_curve(read_table(spark, data_dir, "credit_quotes"), "credit", run_ts)
+    return m
+
+
+def standard_output(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Survival curves in the standard long output, sorted by date and tenor."""
+    return standard.standard_output(survival_curve(spark, data_dir), "survival_probability", run_ts)
+
+
+# ---------------------------------------------------------------- profiles
+def table_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and date range of each quote table."""
+    parts = [profile.table_extent(read_table(spark, data_dir, t), DATE_COLUMNS[t], t) for t in QUOTE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+NUMERIC_COLUMNS = {
+    "credit_quotes": ["spread"],
+    "ir_quotes": ["value"],
+    "fx_quotes": ["spot_rate", "forward_points"],
+    "fx_vol_quotes": ["delta", "volatility"],
+    "inflation_fixings": ["forward_years", "index_value"],
+    "option_quotes": ["strike_price", "forward_price", "premium"],
+}
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, missing share and statistics of every numeric quote column."""
+    parts = [profile.column_profile(read_table(spark, data_dir, t), cols, t) for t, cols in NUMERIC_COLUMNS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Credit spreads over equal-width bins from the minimum to the maximum."""
+    return profile.histogram(_credit(spark, data_dir), "spread", bins)
+
+
+def category_counts(spark: SparkSession, data_dir: str, columns=("rating", "tenor", "source")) -> DataFrame:
+    """Frequency of every value of the categorical credit-quote columns, NULL included."""
+    return profile.category_counts(_credit(spark, data_dir), list(columns))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation between the numeric option-quote columns."""
+    return profile.correlation_matrix(read_table(spark, data_dir, "option_quotes"),
+                                      ["strike_price", "forward_price", "premium"])
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long data-quality report of the credit quotes."""
+    return profile.quality_report(_credit(spark, data_dir), ["spread"], ["rating", "tenor"])
+
+
+def fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each smoothed FX smile moves from its quoted knots."""
+    k = curves.smile_knots(read_table(spark, data_dir, "fx_vol_quotes"))
+    pairs = k.select(*curves.FX_KEY, F.inline(F.arrays_zip(F.col("quoted").alias("q"),
+                                                            F.transform("knots", lambda e: e["y"]).alias("f"))))
+    return profile.fit_metrics(pairs, curves.FX_KEY, "f", "q")
+
+
+# ---------------------------------------------------------------- provider curves
+AS_OF = "2026-01-01 00:00:00"
+
+
+def check_curve_shape(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Type, date, point count and tenor order of each provider curve."""
+    return curve_checks.check_curve_shape(read_table(spark, data_dir, "external_curves"), as_of)
+
+
+def check_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider curve point that breaks a point rule."""
+    return curve_checks.check_curve_points(read_table(spark, data_dir, "external_curves"))
+
+
+def external_curve_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """One verdict per provider curve with its failure codes."""
+    return curve_checks.external_curve_audit(read_table(spark, data_dir, "external_curves"), as_of)
+
+
+def validation_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Curve validation summarised per dataset (curve type)."""
+    return curve_checks.validation_report(external_curve_audit(spark, data_dir, as_of))
+
+
+# ---------------------------------------------------------------- monitoring
+CLASS_DATE_TABLES = {
+    "IR": ("ir_quotes", "trade_date"),
+    "FX": ("fx_quotes", "trade_date"),
+    "CREDIT": ("credit_quotes", "trade_date"),
+    "INFLATION": ("inflation_fixings", "valuation_date"),
+    "VOLATILITY": ("option_quotes", "trade_date"),
+}
+
+
+def quote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (trade_date, asset_class) over the five quote tables, repeats included."""
+    parts = [
+        read_table(spark, data_dir, t).groupBy(F.col(d).alias("trade_date")).agg(
+            F.count(F.lit(1)).alias("market_data_count")).withColumn("asset_class", F.lit(c))
+        for c, (t, d) in CLASS_DATE_TABLES.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per trade date and asset class for too few quotes or a run over time."""
+    return monitor.threshold_alerts(read_table(spark, data_dir, "job_runs"), quote_counts(spark, data_dir))
+
+
+def severity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade date's credit quotes graded by missing share and anomaly score."""
+    return monitor.severity_grades(_credit(spark, data_dir), "trade_date", "spread")
+
+
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curves per asset class and date, with each curve's point count and ranges."""
+    ir = discount_curve(spark, data_dir).select("trade_date", F.lit("IR").alias("asset_class"), "curve_name",
+                                                 "tenor", F.col("zero_rate").alias("value"))
+    fx = fx_forward_curve(spark, data_dir).select("trade_date", F.lit("FX").alias("asset_class"), "curve_name",
+                                                   "tenor", F.col("forward_rate").alias("value"))
+    cr = survival_curve(spark, data_dir).select("trade_date", F.lit("CREDIT").alias("asset_class"), "curve_name",
+                                                 "tenor", F.col("survival_probability").alias("value"))
+    return monitor.run_metrics(ir.unionByName(fx).unionByName(cr))
+
+
+# ---------------------------------------------------------------- daily run, sources and sinks
+RUN_DATE = "2025-06-30"
+
+
+def _class_tables(spark, data_dir):
+    return {c: read_table(spark, data_dir, t) for c, t in CLASS_TABLES.items()}
+
+
+def quote_snapshot(spark: SparkSession, data_dir: str, trade_date: str = RUN_DATE, asset_class: str = "IR") -> DataFrame:
+    """One trade date of an asset class's quotes, refused when they fail the input gate."""
+    return daily.quote_snapshot(_class_tables(spark, data_dir), trade_date, (asset_class,))[asset_class]
+
+
+def daily_curve_run(spark: SparkSession, data_dir: str, trade_date: str = RUN_DATE, run_ts: str = RUN_TS,
+                    classes=("IR", "FX", "CREDIT"), out_dir: str | None = None) -> DataFrame:
+    """Gate, build, gate and publish the curves of one trade date per asset class."""
+    root = out_dir or workspace.new_work_dir(spark, "daily_curve_run")
+    return daily.daily_curve_run(
+        spark, _class_tables(spark, data_dir), trade_date, run_ts, f"{root}/curves", f"{root}/curve_metrics",
+        classes, read_table(spark, data_dir, "fx_vol_quotes"),
+    )
+
+
+def quote_file_ingest(spark: SparkSession, data_dir: str, lo: str | None = "2025-01-01",
+                      hi: str | None = "2025-06-30") -> DataFrame:
+    """Stored credit quote files read under their declared schema within [lo, hi]."""
+    return ingest.read_quote_files(spark, table_path(data_dir, "credit_quotes"), SCHEMAS["credit_quotes"],
+                                   "trade_date", lo, hi)
+
+
+def instrument_json_ingest(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed instrument marks; lines with an unusable mark date go to a quarantine folder."""
+    typed, bad = ingest.read_instrument_marks(read_table(spark, data_dir, "instrument_marks"))
+    bad.write.mode("overwrite").parquet(quarantine_path or workspace.new_work_dir(spark, "instrument_quarantine"))
+    return typed
+
+
+def validated_write(spark: SparkSession, data_dir: str, target: str = "t", mode: str = "overwrite",
+                    out_dir: str | None = None) -> DataFrame:
+    """Gate the deduplicated credit quotes and save them to the target only if they pass."""
+    root = out_dir or workspace.new_work_dir(spark, "tables")
+    q = quotes.clean_quotes(_credit(spark, data_dir))
+    return sinks.validated_write(q, quality.RULE_SETS["CREDIT"], f"{root}/{target}", target, mode)
+
+
+def snapshot_write(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """All built curves published by (trade_date, curve_type), then March 2025 republished."""
+    path = out_dir or workspace.new_work_dir(spark, "curves")
+    sinks.snapshot_write(build_all_curves(spark, data_dir, run_ts), path)
+    march = build_all_curves(spark, data_dir, run_ts).where(
+        F.col("trade_date").between(F.lit("2025-03-01").cast("date"), F.lit("2025-03-31").cast("date")))
+    sinks.snapshot_write(march, path)
+    return spark.read.parquet(path).select(*standard.STANDARD_COLUMNS)
+
+
+def metrics_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run metrics appended for run 1 (trade dates in 2024), then run 2 (2025), read back."""
+    path = out_dir or workspace.new_work_dir(spark, "curve_metrics")
+    m = run_metrics(spark, data_dir)
+    year = F.year("trade_date")
+    sinks.append_metrics(m.where(year == 2024).withColumn("run_id", F.lit(1).cast("bigint")), path)
+    sinks.append_metrics(m.where(year == 2025).withColumn("run_id", F.lit(2).cast("bigint")), path)
+    cols = ["run_id", "trade_date", "asset_class", "curve_name", "point_count", "min_value", "max_value",
+            "min_tenor", "max_tenor", "curve_count"]
+    return spark.read.parquet(path).select(*cols)
+
+
+REPORT_SCHEMA = ("section string, column_name string, metric string, item string, value double, "
+                 "generated_at timestamp, run_id string")
+
+
+def report_export(spark: SparkSession, data_dir: str, run_id: str = "r1", generated_at: str = RUN_TS,
+                  out_dir: str | None = None) -> DataFrame:
+    """The credit quality report saved as JSON in its run's folder, read back."""
+    path = out_dir or workspace.new_work_dir(spark, "quality_reports")
+    sinks.export_report(quality_report(spark, data_dir), path, run_id, generated_at)
+    back = sinks.read_report(spark, path, REPORT_SCHEMA, run_id)
+    return back.select("run_id", "generated_at", "section", "column_name", "metric", "item", "value")
+
+
+def run_history(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """The audit trail of runs kept within retention (90 days prod, 7 dev)."""
+    root = out_dir or workspace.new_work_dir(spark, "run_audit")
+    runs = read_table(spark, data_dir, "job_runs")
+    sinks.append_audit(runs, f"{root}/audit")
+    kept = sinks.retained_snapshot(spark, f"{root}/audit", f"{root}/retained",
+                                   lambda df: monitor.within_retention(df, as_of))
+    return kept.select(*runs.columns)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Survival curves kept current from the credit quote feed read as a stream."""
+    root = out_dir or workspace.new_work_dir(spark, "survival_refresh")
+    q = refresh.start_refresh(spark, refresh.single_file_glob(table_path(data_dir, "credit_quotes")),
+                              SCHEMAS["credit_quotes"], f"{root}/landing", f"{root}/output",
+                              f"{root}/checkpoint", max_files_per_trigger)
+    q.awaitTermination()
+    return refresh.read_output(spark, f"{root}/output").select(
+        "trade_date", "curve_name", "tenor", "spread", "hazard_rate", "survival_probability")
