@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvesmith import functions as fn
-from curvesmith.operators import calendar, curve_checks, interpolate, monitor, pivot, profile, quality, quotes, smooth
+from curvesmith.operators import (
+    calendar,
+    combine,
+    curve_checks,
+    interpolate,
+    monitor,
+    pivot,
+    profile,
+    quality,
+    quotes,
+    smooth,
+)
 from curvesmith.plans import curves, daily, standard
 from curvesmith.sources import ingest, sinks, workspace
 from curvesmith.sources.tables import DATE_COLUMNS, SCHEMAS, read_table, table_path
@@ -665,3 +676,21 @@ def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     q.awaitTermination()
     return refresh.read_output(spark, f"{root}/output").select(
         "trade_date", "curve_name", "tenor", "spread", "hazard_rate", "survival_probability")
+
+
+# ---------------------------------------------------------------- joins of monthly curves
+def combine_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly wide curves of the rate, credit, FX and inflation families joined on month."""
+    return combine.combine_curves([
+        ("rates", rate_curve(spark, data_dir)),
+        ("credit", credit_curve(spark, data_dir)),
+        ("fx", fx_vol_smile(spark, data_dir)),
+        ("inflation", inflation_curve(spark, data_dir)),
+    ])
+
+
+def merge_curve_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rate curves with the credit spread columns joined on month."""
+    return combine.merge_curve_values(
+        [rate_curve(spark, data_dir), credit_curve(spark, data_dir)], "month", list(curves.CREDIT_COLUMNS)
+    )

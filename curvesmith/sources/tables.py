@@ -7,54 +7,74 @@ lets Spark prune columns and push filters into the Parquet scan.
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_T = {
+    "bigint": LongType(), "int": IntegerType(), "double": DoubleType(), "string": StringType(),
+    "date": DateType(), "timestamp": TimestampType(),
+}
+POINT = ArrayType(StructType([StructField("tenor", DoubleType()), StructField("value", DoubleType()),
+                              StructField("weight", DoubleType())]))
+METADATA = ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))
+
+
+def _schema(*fields) -> StructType:
+    return StructType([StructField(n, _T[t] if isinstance(t, str) else t) for n, t in fields])
+
 
 SCHEMAS: dict[str, StructType] = {
-    "credit_quotes": StructType.fromDDL(
-        "quote_id BIGINT, trade_date DATE, issuer STRING, rating STRING, tenor STRING, "
-        "spread DOUBLE, source STRING, load_timestamp TIMESTAMP"
-    ),
-    "ir_quotes": StructType.fromDDL(
-        "quote_id BIGINT, trade_date DATE, asset_class STRING, currency STRING, "
-        "instrument_type STRING, tenor STRING, value DOUBLE, start_date DATE, "
-        "maturity_date DATE, source STRING, load_timestamp TIMESTAMP"
+    "credit_quotes": _schema(
+        ("quote_id", "bigint"), ("trade_date", "date"), ("issuer", "string"), ("rating", "string"),
+        ("tenor", "string"), ("spread", "double"), ("source", "string"), ("load_timestamp", "timestamp"),
     ),
-    "fx_quotes": StructType.fromDDL(
-        "quote_id BIGINT, trade_date DATE, currency_pair STRING, tenor STRING, "
-        "spot_rate DOUBLE, forward_points DOUBLE, source STRING, load_timestamp TIMESTAMP"
+    "ir_quotes": _schema(
+        ("quote_id", "bigint"), ("trade_date", "date"), ("asset_class", "string"), ("currency", "string"),
+        ("instrument_type", "string"), ("tenor", "string"), ("value", "double"), ("start_date", "date"),
+        ("maturity_date", "date"), ("source", "string"), ("load_timestamp", "timestamp"),
     ),
-    "fx_vol_quotes": StructType.fromDDL(
-        "quote_id BIGINT, valuation_date DATE, currency_pair STRING, tenor_months INT, "
-        "option_type STRING, delta DOUBLE, volatility DOUBLE, source STRING, "
-        "load_timestamp TIMESTAMP"
+    "fx_quotes": _schema(
+        ("quote_id", "bigint"), ("trade_date", "date"), ("currency_pair", "string"), ("tenor", "string"),
+        ("spot_rate", "double"), ("forward_points", "double"), ("source", "string"), ("load_timestamp", "timestamp"),
     ),
-    "inflation_fixings": StructType.fromDDL(
-        "quote_id BIGINT, valuation_date DATE, index_type STRING, series_id STRING, "
-        "fixing_date DATE, forward_years DOUBLE, index_value DOUBLE, source STRING, "
-        "load_timestamp TIMESTAMP"
+    "fx_vol_quotes": _schema(
+        ("quote_id", "bigint"), ("valuation_date", "date"), ("currency_pair", "string"), ("tenor_months", "int"),
+        ("option_type", "string"), ("delta", "double"), ("volatility", "double"), ("source", "string"),
+        ("load_timestamp", "timestamp"),
     ),
-    "option_quotes": StructType.fromDDL(
-        "quote_id BIGINT, trade_date DATE, underlying STRING, expiry_date DATE, "
-        "option_type STRING, strike_price DOUBLE, forward_price DOUBLE, premium DOUBLE, "
-        "source STRING, load_timestamp TIMESTAMP"
+    "inflation_fixings": _schema(
+        ("quote_id", "bigint"), ("valuation_date", "date"), ("index_type", "string"), ("series_id", "string"),
+        ("fixing_date", "date"), ("forward_years", "double"), ("index_value", "double"), ("source", "string"),
+        ("load_timestamp", "timestamp"),
     ),
-    "external_curves": StructType.fromDDL(
-        "curve_id BIGINT, curve_type STRING, curve_date TIMESTAMP, "
-        "points ARRAY<STRUCT<tenor: DOUBLE, value: DOUBLE, weight: DOUBLE>>, "
-        "metadata ARRAY<STRUCT<key: STRING, value: STRING>>"
+    "option_quotes": _schema(
+        ("quote_id", "bigint"), ("trade_date", "date"), ("underlying", "string"), ("expiry_date", "date"),
+        ("option_type", "string"), ("strike_price", "double"), ("forward_price", "double"), ("premium", "double"),
+        ("source", "string"), ("load_timestamp", "timestamp"),
     ),
-    "instrument_marks": StructType.fromDDL(
-        "instrument_id STRING, instrument_type STRING, currency STRING, as_of_date STRING, "
-        "maturity_date STRING, yield DOUBLE, price DOUBLE, expiry_date STRING, "
-        "strike DOUBLE, volatility DOUBLE"
+    "external_curves": _schema(
+        ("curve_id", "bigint"), ("curve_type", "string"), ("curve_date", "timestamp"), ("points", POINT),
+        ("metadata", METADATA),
     ),
-    "holiday_calendar": StructType.fromDDL(
-        "calendar_code STRING, holiday_date DATE, holiday_name STRING"
+    "instrument_marks": _schema(
+        ("instrument_id", "string"), ("instrument_type", "string"), ("currency", "string"), ("as_of_date", "string"),
+        ("maturity_date", "string"), ("yield", "double"), ("price", "double"), ("expiry_date", "string"),
+        ("strike", "double"), ("volatility", "double"),
     ),
-    "job_runs": StructType.fromDDL(
-        "run_id BIGINT, job_name STRING, environment STRING, trade_date DATE, "
-        "asset_class STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, "
-        "error_message STRING"
+    "holiday_calendar": _schema(("calendar_code", "string"), ("holiday_date", "date"), ("holiday_name", "string")),
+    "job_runs": _schema(
+        ("run_id", "bigint"), ("job_name", "string"), ("environment", "string"), ("trade_date", "date"),
+        ("asset_class", "string"), ("started_at", "timestamp"), ("finished_at", "timestamp"), ("status", "string"),
+        ("error_message", "string"),
     ),
 }
 
