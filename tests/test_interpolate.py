@@ -107,7 +107,9 @@ def test_spline_matches_dense_solve(spark, pts):
 
 def test_spline_reproduces_cubic_and_passes_through_knots(spark):
     x = [0.0, 0.5, 1.5, 2.0, 4.0]
-    f = lambda v: 2 - v + 0.5 * v ** 2 - 0.25 * v ** 3
+    def f(v):
+        return 2 - v + 0.5 * v ** 2 - 0.25 * v ** 3
+
     got = _values(spark, [("c", a, f(a)) for a in x], [-1, 0.25, 1, 3, 5] + x)["c"]
     assert got == pytest.approx([f(v) for v in [-1, 0.25, 1, 3, 5] + x], abs=1e-9)
 
@@ -117,8 +119,7 @@ def test_partitioning_does_not_change_results(spark):
     df = spark.createDataFrame(rows, "k string, x double, y double")
     a = curve_values(curve_knots(df, ["k"], "x", "y"), [0.5, 3.3]).collect()
     b = curve_values(curve_knots(df.repartition(13).orderBy("y"), ["k"], "x", "y"), [0.5, 3.3]).collect()
-    key = lambda r: r["k"]
-    for ra, rb in zip(sorted(a, key=key), sorted(b, key=key)):
+    for ra, rb in zip(sorted(a, key=lambda r: r["k"]), sorted(b, key=lambda r: r["k"])):
         assert ra["values"] == pytest.approx(rb["values"], rel=1e-12)
 
 
