@@ -26,21 +26,20 @@ def _at(arr: Column, i: Column) -> Column:
 
 
 def spline_model(knots) -> Column:
-    """Fit a not-a-knot cubic spline; returns ``struct(xs, ys, h, d, s)``.
-
-    ``h`` are the knot spacings, ``d`` the secant slopes and ``s`` the spline's slopes at the
-    knots. ``s`` is NULL for a curve of fewer than two knots.
-    """
+    """Knot coordinates of a curve as ``struct(xs, ys)``, the first stage of a fit."""
     k = col_of(knots)
-    xs = F.transform(k, lambda e: e["x"])
-    ys = F.transform(k, lambda e: e["y"])
-    n = F.size(k)
+    return F.struct(F.transform(k, lambda e: e["x"]).alias("xs"), F.transform(k, lambda e: e["y"]).alias("ys"))
+
+
+def _secants(m: Column) -> Column:
+    """Add spacings ``h`` and secant slopes ``d`` to ``struct(xs, ys)``; NULL under two knots."""
+    xs, ys = m["xs"], m["ys"]
+    n = F.size(xs)
     idx = F.sequence(F.lit(0), n - 2)
-    h = F.when(n >= 2, F.transform(idx, lambda i: _at(xs, i + 1) - _at(xs, i)))
-    d = F.when(
-        n >= 2,
-        F.transform(idx, lambda i: (_at(ys, i + 1) - _at(ys, i)) / (_at(xs, i + 1) - _at(xs, i))),
-    )
+    h = F.when(n >= 2, F.transform(idx, lambda i: F.element_at(xs, i + 2) - F.element_at(xs, i + 1)))
+    d = F.when(n >= 2, F.transform(
+        idx, lambda i: (F.element_at(ys, i + 2) - F.element_at(ys, i + 1))
+        / (F.element_at(xs, i + 2) - F.element_at(xs, i + 1))))
     return F.struct(xs.alias("xs"), ys.alias("ys"), h.alias("h"), d.alias("d"))
 
 
@@ -120,6 +119,7 @@ def fit_spline(df: DataFrame, knots_col: str = "knots", out: str = "spline") ->
     and a Horner step per target. ``pieces`` is NULL for fewer than two knots.
     """
     staged = df.withColumn(out, spline_model(knots_col))
+    staged = staged.withColumn(out, _secants(F.col(out)))
     staged = staged.withColumn(out, F.col(out).withField("s", _slopes(F.col(out))))
     m = F.col(out)
     xs, ys, h, d, s = m["xs"], m["ys"], m["h"], m["d"], m["s"]
@@ -163,33 +163,46 @@ def spline_on_grid(spline, grid: Column) -> Column:
     return F.transform(located, lambda e: _horner(e["p"], e["t"]))
 
 
-def linear_at(knots, t, *, log: bool = False) -> Column:
-    """Piecewise linear value at t (in ln y when ``log``), flat beyond the end knots.
-
-    A one-knot curve is constant. A target equal to a knot returns that knot's y.
-    """
-    k = col_of(knots)
-    t = col_of(t)
-    xs = F.transform(k, lambda e: e["x"])
-    ys = F.transform(k, lambda e: e["y"])
-    n = F.size(k)
-    j = _segment(xs, t)
+def _linear_located(xs: Column, ys: Column, t: Column, j: Column, log: bool) -> Column:
+    n = F.size(xs)
     x0, x1, y0, y1 = _at(xs, j), _at(xs, j + 1), _at(ys, j), _at(ys, j + 1)
     w = (t - x0) / (x1 - x0)
     if log:
         inside = F.exp(F.log(y0) + (F.log(y1) - F.log(y0)) * w)
     else:
         inside = y0 + (y1 - y0) * w
-    first_y, last_y = _at(ys, F.lit(0)), F.try_element_at(ys, F.lit(-1))
+    first_y, last_y = F.element_at(ys, 1), F.element_at(ys, -1)
     return (
         F.when(n == 0, F.lit(None).cast("double"))
         .when(n == 1, first_y)
-        .when(t <= _at(xs, F.lit(0)), first_y)
-        .when(t >= F.try_element_at(xs, F.lit(-1)), last_y)
+        .when(t <= F.element_at(xs, 1), first_y)
+        .when(t >= F.element_at(xs, -1), last_y)
         .otherwise(inside)
     )
 
 
+def linear_xy(xs, ys, t, *, log: bool = False) -> Column:
+    """Piecewise linear value at t over knot arrays (in ln y when ``log``), flat beyond the ends.
+
+    A one-knot curve is constant. A target equal to a knot returns that knot's y.
+    """
+    xs, ys, t = col_of(xs), col_of(ys), col_of(t)
+    return _linear_located(xs, ys, t, _segment(xs, t), log)
+
+
+def linear_at(knots, t, *, log: bool = False) -> Column:
+    """``linear_xy`` over an array of knots ``struct(x, y)``."""
+    k = col_of(knots)
+    return linear_xy(F.transform(k, lambda e: e["x"]), F.transform(k, lambda e: e["y"]), t, log=log)
+
+
+def linear_on_grid(xs, ys, grid: Column, *, log: bool = False) -> Column:
+    """Piecewise linear values at every element of an array of targets."""
+    xs, ys = col_of(xs), col_of(ys)
+    located = F.transform(grid, lambda t: F.struct(t.alias("t"), _segment(xs, t).alias("j")))
+    return F.transform(located, lambda e: _linear_located(xs, ys, e["t"], e["j"], log))
+
+
 def grid_array(grid: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(g)) for g in grid])
 
@@ -212,7 +225,9 @@ def curve_values(df: DataFrame, grid: Sequence[float], *, method: str = "cubic_s
     if method == "cubic_spline":
         fitted = fit_spline(df, knots_col, "_spline")
         return fitted.withColumn(out, spline_on_grid(F.col("_spline"), g)).drop("_spline")
-    return df.withColumn(out, F.transform(g, lambda t: linear_at(F.col(knots_col), t, log=method == "log_linear")))
+    staged = df.withColumn("_m", spline_model(knots_col))
+    vals = linear_on_grid(F.col("_m")["xs"], F.col("_m")["ys"], g, log=method == "log_linear")
+    return staged.withColumn(out, vals).drop("_m")
 
 
 def explode_grid(df: DataFrame, grid: Sequence[float], x_name: str, y_name: str,

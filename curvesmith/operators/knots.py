@@ -27,14 +27,19 @@ def curve_knots(
     point quoted very many times is reduced map-side instead of landing whole on one task.
     """
     by = list(by)
-    pts = df.select(
+    raw = df.select(
         *[F.col(b) for b in by],
         col_of(x).cast("double").alias("_x"),
         col_of(y).cast("double").alias("_y"),
-    ).where(is_number("_x") & is_number("_y"))
+    )
+    # Invalid points keep their row but lose their y; they vanish in the average. Testing x
+    # here, rather than filtering on it, keeps its (possibly costly) expression evaluated
+    # once per row instead of once more in a pushed-down filter.
+    keep = is_number("_x") & is_number("_y")
     if positive_only:
-        pts = pts.where(F.col("_y") > 0)
-    per_x = pts.groupBy(*by, "_x").agg(F.avg("_y").alias("_y"))
+        keep = keep & (F.col("_y") > 0)
+    pts = raw.withColumn("_y", F.when(keep, F.col("_y")))
+    per_x = pts.groupBy(*by, "_x").agg(F.avg("_y").alias("_y")).where(F.col("_y").isNotNull())
     knots = per_x.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_x").alias("x"), F.col("_y").alias("y")))).alias(knots_col)
     )

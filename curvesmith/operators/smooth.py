@@ -174,23 +174,23 @@ def _smoothing_spline_values(x: np.ndarray, y: np.ndarray, budget: float) -> np.
     lam = np.clip(lam, 0.0, None)
     z = vec.T @ (sw * mean)
 
-    def rss(log_l):
-        l = np.exp(log_l)
-        f = l * lam / (1.0 + l * lam)
-        return float(np.sum((f * z) ** 2))
+    def rss(log_l: np.ndarray) -> np.ndarray:
+        lv = np.exp(log_l)[:, None]
+        f = lv * lam / (1.0 + lv * lam)
+        return np.sum((f * z) ** 2, axis=1)
 
     lo, hi = -80.0, 80.0
-    if rss(hi) <= target:
+    if rss(np.array([hi]))[0] <= target:
         g = vec @ (z / (1.0 + np.exp(hi) * lam)) / sw
         return g[inv]
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if rss(mid) < target:
-            lo = mid
-        else:
-            hi = mid
-    l = np.exp(0.5 * (lo + hi))
-    g = vec @ (z / (1.0 + l * lam)) / sw
+    # RSS rises with the penalty weight: bracket the budget on a grid of log-weights and
+    # refine the bracket, 64 subintervals per round, until it is far below rounding level.
+    for _ in range(8):
+        grid = np.linspace(lo, hi, 65)
+        i = int(np.searchsorted(rss(grid), target))
+        lo, hi = grid[max(i - 1, 0)], grid[min(i, 64)]
+    lv = np.exp(0.5 * (lo + hi))
+    g = vec @ (z / (1.0 + lv * lam)) / sw
     return g[inv]
 
 

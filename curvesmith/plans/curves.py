@@ -24,10 +24,8 @@ from curvesmith.functions.numeric import is_number
 from curvesmith.operators.interpolate import (
     curve_values,
     explode_grid,
-    fit_spline,
-    grid_array,
-    linear_at,
-    spline_at,
+    linear_xy,
+    spline_model,
 )
 from curvesmith.operators.knots import curve_knots
 from curvesmith.operators.pivot import nulls_last, pivot_curves
@@ -242,9 +240,11 @@ def discount_curve(ir_quotes: DataFrame, dedupe_key=QUOTE_ID) -> DataFrame:
     q = distinct_rows(ir_quotes, ["quote_id", "trade_date", "currency", "instrument_type", "tenor", "value"],
                       dedupe_key).where((F.col("instrument_type") == "SWAP") & F.col("currency").isNotNull())
     k = curve_knots(q, ["trade_date", "currency"], tenor_years("tenor"), "value")
-    last = F.floor(F.try_element_at(F.col("knots"), F.lit(-1))["x"]).cast("int")
+    k = k.withColumn("_m", spline_model("knots"))
+    xs, ys = F.col("_m")["xs"], F.col("_m")["ys"]
+    last = F.floor(F.element_at(xs, -1)).cast("int")
     years = F.sequence(F.lit(1), last)
-    par = F.transform(years, lambda n: linear_at(F.col("knots"), n.cast("double")))
+    par = F.transform(years, lambda n: linear_xy(xs, ys, n.cast("double")))
     start = F.struct(F.lit(0.0).alias("acc"), F.array().cast("array<double>").alias("df"))
 
     def step(st, r):
