@@ -55,16 +55,18 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Equal-width bins from the minimum to the maximum; empty bins are listed with 0.
 
     Bin i counts lower <= v < upper; the last bin also counts the maximum. A constant
-    column gives one bin. The bounds enter as scalar subqueries, the counts are a grouped
+    column gives one bin. The bounds enter as one scalar subquery, the counts are a grouped
     aggregate over at most ``bins`` keys, and the full set of bins is joined on from a
     generated sequence.
     """
     vals = df.select(F.col(column).alias("v")).where(is_number("v"))
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    bounds = stats.select(F.struct("lo", "hi")).scalar()
+    located = vals.select("v", bounds.alias("_b")).select("v", F.col("_b.lo").alias("lo"), F.col("_b.hi").alias("hi"))
+    lo, hi = F.col("lo"), F.col("hi")
     width = (hi - lo) / F.lit(float(bins))
     guess = F.least(F.greatest(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(1)), F.lit(bins))
+
     def lower_of(i):
         return lo + (i - 1) * width
 
@@ -73,7 +75,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
              .when((guess < bins) & (F.col("v") >= lower_of(guess + 1)), guess + 1)
              .otherwise(guess))
     idx = F.when(hi == lo, F.lit(1)).otherwise(fixed)
-    counts = vals.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = located.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     all_bins = stats.where(F.col("lo").isNotNull()).select(
         F.explode(F.when(F.col("hi") == F.col("lo"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"),
         "lo", "hi",
