@@ -24,3 +24,26 @@ def with_tenor_years(df: DataFrame, label: str = "tenor", out: str = "tenor_year
 
 def with_month(df: DataFrame, date_col: str, out: str = "monthlydate") -> DataFrame:
     return df.withColumn(out, month_start(date_col))
+
+
+def latest_restatements(df: DataFrame, point: Sequence[str],
+                        order: Sequence[str] = ("load_timestamp", "quote_id")) -> DataFrame:
+    """Keep, for each quoted point (``point`` columns, NULL equal to NULL), only the latest row.
+
+    The latest row is the one with the greatest ``order`` values (by default the latest
+    load, then the highest message id), so a restatement replaces the value it corrects.
+    ``max_by`` is combined map-side, so a point quoted very often never gathers its rows
+    in one task.
+    """
+    latest = df.groupBy(*point).agg(F.max_by(F.struct(*df.columns), F.struct(*order)).alias("_r"))
+    return latest.select("_r.*")
+
+
+def load_delays(df: DataFrame, date_col: str, loaded_col: str = "load_timestamp") -> DataFrame:
+    """Per quote date: rows, rows loaded on a later calendar day, their share and the longest delay."""
+    delay = F.datediff(F.to_date(F.col(loaded_col)), F.col(date_col))
+    return df.where(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("quote_date")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(delay > 0).alias("late_count"),
+        F.max(F.greatest(delay, F.lit(0))).alias("max_delay_days"),
+    ).withColumn("late_pct", F.col("late_count") * F.lit(100.0) / F.col("row_count"))

@@ -694,3 +694,27 @@ def merge_curve_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine.merge_curve_values(
         [rate_curve(spark, data_dir), credit_curve(spark, data_dir)], "month", list(curves.CREDIT_COLUMNS)
     )
+
+
+# ---------------------------------------------------------------- feed hygiene
+def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit quotes with only the latest restatement of each point per source.
+
+    A point is (trade_date, issuer, rating, tenor, source): a restatement repeats it with a
+    new message id, a later load and a corrected spread; only the last load is kept.
+    """
+    q = _credit(spark, data_dir)
+    return quotes.latest_restatements(q, ["trade_date", "issuer", "rating", "tenor", "source"])
+
+
+def late_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote table and quote date: rows loaded on a later day than their date, and the longest delay."""
+    parts = [
+        quotes.load_delays(read_table(spark, data_dir, t), DATE_COLUMNS[t]).select(
+            F.lit(t).alias("table_name"), "quote_date", "row_count", "late_count", "late_pct", "max_delay_days")
+        for t in QUOTE_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
