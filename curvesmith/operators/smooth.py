@@ -237,6 +237,8 @@ def smooth_curves(
         h = int(params.get("window_size", 3)) // 2
         w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-h, h)
         return df.withColumn(out, F.avg(value_col).over(w))
+    if method == "savgol":
+        return savgol_rows(df, by, value_col, order, params.get("window_length", 5), params.get("polyorder", 2), out)
     if method == "spline" and x_col is None:
         raise ValueError("the spline smoother needs x_col")
     rest = [c for c in df.columns if c not in by]
@@ -248,8 +250,6 @@ def smooth_curves(
         sm = exponential_array(ys, params.get("alpha", 0.3))
     elif method == "kalman":
         sm = kalman_array(ys, params.get("measurement_noise", 0.1), params.get("process_noise", 0.001))
-    elif method == "savgol":
-        sm = savgol_array(ys, params.get("window_length", 5), params.get("polyorder", 2))
     else:
         xs = F.transform(F.col("_rows"), lambda r: r[x_col])
         sm = spline_smooth_arrays(xs, ys, params.get("smoothing_factor", 0.5))
@@ -258,6 +258,51 @@ def smooth_curves(
     return exploded.select(*by, *[F.col("r")[c].alias(c) for c in rest], F.col("s").alias(out))
 
 
+def savgol_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
+                window_length: int = 5, polyorder: int = 2, out: str | None = None) -> DataFrame:
+    """Savitzky-Golay smoothing of each curve's rows with window functions.
+
+    Inner rows combine their neighbours (``lag``/``lead``); the first and last
+    ``window_length // 2`` rows use the fit of the first or last full window, read with
+    ``nth_value`` over the whole curve in ascending and descending order. Curves shorter
+    than the window keep their values. Window operators stream a curve's rows and spill
+    to disk, so no curve is ever gathered into one in-memory array.
+    """
+    out = out or f"smoothed_{value_col}"
+    w = savgol_weights(window_length, polyorder)
+    size, h = window_length, window_length // 2
+    asc = Window.partitionBy(*by).orderBy(*order)
+    desc = Window.partitionBy(*by).orderBy(*[F.col(c).desc() for c in order])
+    whole_asc = asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_desc = desc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    y = F.col(value_col)
+    staged = (df.withColumn("_p", F.row_number().over(asc) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(whole_asc)))
+    for k in range(size):
+        staged = staged.withColumn(f"_f{k}", F.nth_value(value_col, k + 1).over(whole_asc))
+        staged = staged.withColumn(f"_l{k}", F.nth_value(value_col, size - k).over(whole_desc))
+
+    def dot(row, terms):
+        total = F.lit(row[0]) * terms[0]
+        for wk, t in zip(row[1:], terms[1:]):
+            total = total + F.lit(wk) * t
+        return total
+
+    neighbours = [y if j == 0 else (F.lead(value_col, j).over(asc) if j > 0 else F.lag(value_col, -j).over(asc))
+                  for j in range(-h, h + 1)]
+    first = [F.col(f"_f{k}") for k in range(size)]
+    last = [F.col(f"_l{k}") for k in range(size)]
+    p, n = F.col("_p"), F.col("_n")
+    expr = F.when(n < size, y)
+    for r in range(h):
+        expr = expr.when(p == r, dot(w[r], first))
+    for r in range(h + 1, size):
+        expr = expr.when(p == n - size + r, dot(w[r], last))
+    expr = expr.otherwise(dot(w[h], neighbours))
+    helper = ["_p", "_n"] + [f"_f{k}" for k in range(size)] + [f"_l{k}" for k in range(size)]
+    return staged.withColumn(out, expr).drop(*helper)
+
+
 def yoy_rates(
     df: DataFrame,
     series: Sequence[str],
