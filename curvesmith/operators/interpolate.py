@@ -7,6 +7,10 @@ fitted independently, so a bad curve yields NULLs instead of failing the others.
 The cubic spline is the not-a-knot spline (de Boor): with two knots it is the line and with
 three the parabola through them. Slopes come from a tridiagonal system solved by one forward
 and one backward fold (Thomas algorithm); the end pieces extend beyond the knots.
+
+The expressions are written as Spark SQL text and handed to Spark in one call per stage:
+built node by node from Python they would cost thousands of round trips to the JVM per
+query plan.
 """
 
 from collections.abc import Sequence
@@ -14,197 +18,168 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvesmith.functions.numeric import col_of
-
 METHODS = ("cubic_spline", "linear", "log_linear")
 EXTRAPOLATION_MODES = ("native", "flat", "linear", "null")
 
 
-def _at(arr: Column, i: Column) -> Column:
-    """0-based element, NULL when out of range (safe under ANSI mode)."""
-    return F.when(i >= 0, F.try_element_at(arr, i + 1))
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def spline_model(knots) -> Column:
-    """Knot coordinates of a curve as ``struct(xs, ys)``, the first stage of a fit."""
-    k = col_of(knots)
-    return F.struct(F.transform(k, lambda e: e["x"]).alias("xs"), F.transform(k, lambda e: e["y"]).alias("ys"))
+def lit(v: float) -> str:
+    """A double literal in SQL text."""
+    return f"CAST({float(v)!r} AS DOUBLE)"
 
 
-def _secants(m: Column) -> Column:
-    """Add spacings ``h`` and secant slopes ``d`` to ``struct(xs, ys)``; NULL under two knots."""
-    xs, ys = m["xs"], m["ys"]
-    n = F.size(xs)
-    idx = F.sequence(F.lit(0), n - 2)
-    h = F.when(n >= 2, F.transform(idx, lambda i: F.element_at(xs, i + 2) - F.element_at(xs, i + 1)))
-    d = F.when(n >= 2, F.transform(
-        idx, lambda i: (F.element_at(ys, i + 2) - F.element_at(ys, i + 1))
-        / (F.element_at(xs, i + 2) - F.element_at(xs, i + 1))))
-    return F.struct(xs.alias("xs"), ys.alias("ys"), h.alias("h"), d.alias("d"))
-
-
-def _slopes(m: Column) -> Column:
-    """Solve the not-a-knot system for the knot slopes of a fitted ``spline_model``."""
-    xs, h, d = m["xs"], m["h"], m["d"]
-    n = F.size(xs)
-    last = n - 1
-
-    def row(i):
-        # (sub, diag, sup, rhs) of equation i.
-        h0, h1 = _at(h, F.lit(0)), _at(h, F.lit(1))
-        d0, d1 = _at(d, F.lit(0)), _at(d, F.lit(1))
-        hl, hl2 = _at(h, last - 1), _at(h, last - 2)
-        dl, dl2 = _at(d, last - 1), _at(d, last - 2)
-        him1, hi = _at(h, i - 1), _at(h, i)
-        dim1, di = _at(d, i - 1), _at(d, i)
-        inner = F.struct(
-            hi.alias("a"),
-            (F.lit(2.0) * (him1 + hi)).alias("b"),
-            him1.alias("c"),
-            (F.lit(3.0) * (hi * dim1 + him1 * di)).alias("r"),
-        )
-        # Three knots: both ends say the slopes around each interval average its secant.
-        first3 = F.struct(F.lit(0.0).alias("a"), F.lit(1.0).alias("b"), F.lit(1.0).alias("c"), (F.lit(2.0) * d0).alias("r"))
-        last3 = F.struct(F.lit(1.0).alias("a"), F.lit(1.0).alias("b"), F.lit(0.0).alias("c"), (F.lit(2.0) * dl).alias("r"))
-        # Four or more knots: not-a-knot end conditions reduced to two unknowns.
-        first = F.struct(
-            F.lit(0.0).alias("a"),
-            h1.alias("b"),
-            (h0 + h1).alias("c"),
-            (((F.lit(3.0) * h0 + F.lit(2.0) * h1) * h1 * d0 + h0 * h0 * d1) / (h0 + h1)).alias("r"),
-        )
-        lastr = F.struct(
-            (hl + hl2).alias("a"),
-            hl2.alias("b"),
-            F.lit(0.0).alias("c"),
-            (((F.lit(3.0) * hl + F.lit(2.0) * hl2) * hl2 * dl + hl * hl * dl2) / (hl + hl2)).alias("r"),
-        )
-        return (
-            F.when((i == 0) & (n == 3), first3)
-            .when((i == last) & (n == 3), last3)
-            .when(i == 0, first)
-            .when(i == last, lastr)
-            .otherwise(inner)
-        )
-
-    rows = F.transform(F.sequence(F.lit(0), last), row)
-    empty = F.array().cast("array<struct<c:double,r:double>>")
-
-    def forward(acc, e):
-        pc = F.coalesce(F.try_element_at(acc, F.lit(-1))["c"], F.lit(0.0))
-        pr = F.coalesce(F.try_element_at(acc, F.lit(-1))["r"], F.lit(0.0))
-        den = e["b"] - e["a"] * pc
-        return F.concat(
-            acc,
-            F.array(F.struct(F.try_divide(e["c"], den).alias("c"), F.try_divide(e["r"] - e["a"] * pr, den).alias("r"))),
-        )
-
-    fwd = F.aggregate(rows, empty, forward)
-
-    def backward(acc, e):
-        nxt = F.coalesce(F.try_element_at(acc, F.lit(1)), F.lit(0.0))
-        return F.concat(F.array(e["r"] - e["c"] * nxt), acc)
-
-    solved = F.aggregate(F.reverse(fwd), F.array().cast("array<double>"), backward)
-    two = F.array(_at(d, F.lit(0)), _at(d, F.lit(0)))
-    return F.when(n == 2, two).when(n >= 3, solved)
+def at(arr: str, i: str) -> str:
+    """0-based element of an array, NULL when out of range (safe under ANSI mode)."""
+    return f"(CASE WHEN ({i}) >= 0 THEN try_element_at({arr}, ({i}) + 1) END)"
 
 
-def fit_spline(df: DataFrame, knots_col: str = "knots", out: str = "spline") -> DataFrame:
-    """Add ``out``: the fitted spline of every row's knots as ``struct(xs, pieces)``.
+def grid_sql(grid: Sequence[float]) -> str:
+    return "array(" + ", ".join(lit(g) for g in grid) + ")"
 
-    ``pieces[j]`` holds the cubic on [x[j], x[j+1]] as ``struct(x0, c0, c1, c2, c3)``
-    with value ``c0 + c1*u + c2*u^2 + c3*u^3`` at ``u = t - x0``. The fit is staged over
-    projections so each fold runs once per curve; evaluation is then one segment lookup
-    and a Horner step per target. ``pieces`` is NULL for fewer than two knots.
-    """
-    staged = df.withColumn(out, spline_model(knots_col))
-    staged = staged.withColumn(out, _secants(F.col(out)))
-    staged = staged.withColumn(out, F.col(out).withField("s", _slopes(F.col(out))))
-    m = F.col(out)
-    xs, ys, h, d, s = m["xs"], m["ys"], m["h"], m["d"], m["s"]
-
-    def piece(j):
-        hj, dj, sj, sj1 = _at(h, j), _at(d, j), _at(s, j), _at(s, j + 1)
-        return F.struct(
-            _at(xs, j).alias("x0"),
-            _at(ys, j).alias("c0"),
-            sj.alias("c1"),
-            ((F.lit(3.0) * dj - F.lit(2.0) * sj - sj1) / hj).alias("c2"),
-            ((sj + sj1 - F.lit(2.0) * dj) / (hj * hj)).alias("c3"),
-        )
-
-    pieces = F.when(F.size(xs) >= 2, F.transform(F.sequence(F.lit(0), F.size(xs) - 2), piece))
-    return staged.withColumn(out, F.struct(xs.alias("xs"), pieces.alias("pieces")))
-
-
-def _segment(xs: Column, t: Column) -> Column:
+
+def model_sql(knots: str) -> str:
+    """``struct(xs, ys)``: the knot coordinates, the first stage of a fit."""
+    return f"named_struct('xs', transform({knots}, ke -> ke.x), 'ys', transform({knots}, ke -> ke.y))"
+
+
+def secants_sql(m: str) -> str:
+    """Add spacings ``h`` and secant slopes ``d`` to ``struct(xs, ys)``; NULL under two knots."""
+    xs, ys = f"{m}.xs", f"{m}.ys"
+    idx = f"sequence(0, size({xs}) - 2)"
+    h = f"transform({idx}, ki -> element_at({xs}, ki + 2) - element_at({xs}, ki + 1))"
+    d = (f"transform({idx}, ki -> (element_at({ys}, ki + 2) - element_at({ys}, ki + 1)) "
+         f"/ (element_at({xs}, ki + 2) - element_at({xs}, ki + 1)))")
+    return (f"named_struct('xs', {xs}, 'ys', {ys}, 'h', CASE WHEN size({xs}) >= 2 THEN {h} END, "
+            f"'d', CASE WHEN size({xs}) >= 2 THEN {d} END)")
+
+
+def slopes_sql(m: str) -> str:
+    """Knot slopes of the not-a-knot spline from ``struct(xs, ys, h, d)``."""
+    h, d, n = f"{m}.h", f"{m}.d", f"size({m}.xs)"
+    last = f"({n} - 1)"
+    h0, h1, d0, d1 = at(h, "0"), at(h, "1"), at(d, "0"), at(d, "1")
+    hl, hl2 = at(h, f"{last} - 1"), at(h, f"{last} - 2")
+    dl, dl2 = at(d, f"{last} - 1"), at(d, f"{last} - 2")
+    him1, hi, dim1, di = at(h, "ki - 1"), at(h, "ki"), at(d, "ki - 1"), at(d, "ki")
+
+    def row(a, b, c, r):
+        return f"named_struct('a', {a}, 'b', {b}, 'c', {c}, 'r', {r})"
+
+    two, three = lit(2.0), lit(3.0)
+    zero, one = lit(0.0), lit(1.0)
+    inner = row(hi, f"{two} * ({him1} + {hi})", him1, f"{three} * ({hi} * {dim1} + {him1} * {di})")
+    # Three knots: both end rows say the slopes around each interval average its secant.
+    first3 = row(zero, one, one, f"{two} * {d0}")
+    last3 = row(one, one, zero, f"{two} * {dl}")
+    # Four or more knots: the not-a-knot end conditions reduced to two unknowns.
+    first = row(zero, h1, f"{h0} + {h1}",
+                f"(({three} * {h0} + {two} * {h1}) * {h1} * {d0} + {h0} * {h0} * {d1}) / ({h0} + {h1})")
+    lastr = row(f"{hl} + {hl2}", hl2, zero,
+                f"(({three} * {hl} + {two} * {hl2}) * {hl2} * {dl} + {hl} * {hl} * {dl2}) / ({hl} + {hl2})")
+    rows = (f"transform(sequence(0, {last}), ki -> CASE WHEN ki = 0 AND {n} = 3 THEN {first3} "
+            f"WHEN ki = {last} AND {n} = 3 THEN {last3} WHEN ki = 0 THEN {first} "
+            f"WHEN ki = {last} THEN {lastr} ELSE {inner} END)")
+    pc = f"coalesce(try_element_at(kacc, -1).c, {zero})"
+    pr = f"coalesce(try_element_at(kacc, -1).r, {zero})"
+    den = f"(ke.b - ke.a * {pc})"
+    fwd = (f"aggregate({rows}, CAST(array() AS array<struct<c:double,r:double>>), (kacc, ke) -> "
+           f"concat(kacc, array(named_struct('c', try_divide(ke.c, {den}), "
+           f"'r', try_divide(ke.r - ke.a * {pr}, {den})))))")
+    solved = (f"aggregate(reverse({fwd}), CAST(array() AS array<double>), (kacc, ke) -> "
+              f"concat(array(ke.r - ke.c * coalesce(try_element_at(kacc, 1), {zero})), kacc))")
+    return f"CASE WHEN {n} = 2 THEN array({d0}, {d0}) WHEN {n} >= 3 THEN {solved} END"
+
+
+def pieces_sql(m: str) -> str:
+    """``struct(xs, pieces)`` from ``struct(xs, ys, h, d, s)``; piece j is the cubic on
+    [x[j], x[j+1]] as ``struct(x0, c0, c1, c2, c3)``."""
+    xs, ys, h, d, s = (f"{m}.{f}" for f in ("xs", "ys", "h", "d", "s"))
+    two, three = lit(2.0), lit(3.0)
+    hj, dj, sj, sj1 = at(h, "kj"), at(d, "kj"), at(s, "kj"), at(s, "kj + 1")
+    piece = (f"named_struct('x0', {at(xs, 'kj')}, 'c0', {at(ys, 'kj')}, 'c1', {sj}, "
+             f"'c2', ({three} * {dj} - {two} * {sj} - {sj1}) / {hj}, "
+             f"'c3', ({sj} + {sj1} - {two} * {dj}) / ({hj} * {hj}))")
+    pieces = f"CASE WHEN size({xs}) >= 2 THEN transform(sequence(0, size({xs}) - 2), kj -> {piece}) END"
+    return f"named_struct('xs', {xs}, 'pieces', {pieces})"
+
+
+def segment_sql(xs: str, t: str) -> str:
     """Index j of the last knot with x <= t, clamped to 0 .. n-2."""
-    n = F.size(xs)
-    j = F.size(F.filter(xs, lambda x: x <= t)) - 1
-    return F.least(F.greatest(j, F.lit(0)), n - 2)
+    return f"least(greatest(size(filter({xs}, kx -> kx <= {t})) - 1, 0), size({xs}) - 2)"
 
 
-def _horner(p: Column, t: Column) -> Column:
-    u = t - p["x0"]
-    return p["c0"] + u * (p["c1"] + u * (p["c2"] + u * p["c3"]))
+def horner_sql(p: str, t: str) -> str:
+    u = f"({t} - {p}.x0)"
+    return f"({p}.c0 + {u} * ({p}.c1 + {u} * ({p}.c2 + {u} * {p}.c3)))"
 
 
-def spline_at(spline, t) -> Column:
+def spline_at_sql(spline: str, t: str) -> str:
     """Value of a fitted spline at t; NULL for fewer than two knots or a NULL t."""
-    m = col_of(spline)
-    return _horner(_at(m["pieces"], _segment(m["xs"], col_of(t))), col_of(t))
+    return horner_sql(at(f"{spline}.pieces", segment_sql(f"{spline}.xs", t)), t)
 
 
-def spline_on_grid(spline, grid: Column) -> Column:
+def spline_grid_sql(spline: str, grid: str) -> str:
     """Values of a fitted spline at every element of an array of targets."""
-    m = col_of(spline)
-    located = F.transform(grid, lambda t: F.struct(t.alias("t"), _at(m["pieces"], _segment(m["xs"], t)).alias("p")))
-    return F.transform(located, lambda e: _horner(e["p"], e["t"]))
+    located = (f"transform({grid}, kt -> named_struct('t', kt, 'p', "
+               f"{at(spline + '.pieces', segment_sql(spline + '.xs', 'kt'))}))")
+    return f"transform({located}, kl -> {horner_sql('kl.p', 'kl.t')})"
 
 
-def _linear_located(xs: Column, ys: Column, t: Column, j: Column, log: bool) -> Column:
-    n = F.size(xs)
-    x0, x1, y0, y1 = _at(xs, j), _at(xs, j + 1), _at(ys, j), _at(ys, j + 1)
-    w = (t - x0) / (x1 - x0)
+def fit_spline(df: DataFrame, knots_col: str = "knots", out: str = "spline") -> DataFrame:
+    """Add ``out``: the fitted spline of every row's knots as ``struct(xs, pieces)``.
+
+    ``pieces[j]`` holds the cubic on [x[j], x[j+1]] as ``struct(x0, c0, c1, c2, c3)``
+    with value ``c0 + c1*u + c2*u^2 + c3*u^3`` at ``u = t - x0``. The fit is staged over
+    projections so each fold runs once per curve; evaluation is then one segment lookup
+    and a Horner step per target. ``pieces`` is NULL for fewer than two knots.
+    """
+    m = q(out)
+    staged = df.withColumn(out, F.expr(model_sql(q(knots_col))))
+    staged = staged.withColumn(out, F.expr(secants_sql(m)))
+    staged = staged.withColumn(out, F.expr(
+        f"named_struct('xs', {m}.xs, 'ys', {m}.ys, 'h', {m}.h, 'd', {m}.d, 's', {slopes_sql(m)})"))
+    return staged.withColumn(out, F.expr(pieces_sql(m)))
+
+
+def _linear_located_sql(xs: str, ys: str, t: str, j: str, log: bool) -> str:
+    x0, x1, y0, y1 = at(xs, j), at(xs, f"{j} + 1"), at(ys, j), at(ys, f"{j} + 1")
+    w = f"(({t} - {x0}) / ({x1} - {x0}))"
     if log:
-        inside = F.exp(F.log(y0) + (F.log(y1) - F.log(y0)) * w)
+        inside = f"exp(ln({y0}) + (ln({y1}) - ln({y0})) * {w})"
     else:
-        inside = y0 + (y1 - y0) * w
-    first_y, last_y = F.element_at(ys, 1), F.element_at(ys, -1)
-    return (
-        F.when(n == 0, F.lit(None).cast("double"))
-        .when(n == 1, first_y)
-        .when(t <= F.element_at(xs, 1), first_y)
-        .when(t >= F.element_at(xs, -1), last_y)
-        .otherwise(inside)
-    )
-
-
-def linear_xy(xs, ys, t, *, log: bool = False) -> Column:
+        inside = f"({y0} + ({y1} - {y0}) * {w})"
+    return (f"CASE WHEN size({xs}) = 0 THEN CAST(NULL AS DOUBLE) WHEN size({xs}) = 1 THEN element_at({ys}, 1) "
+            f"WHEN {t} <= element_at({xs}, 1) THEN element_at({ys}, 1) "
+            f"WHEN {t} >= element_at({xs}, -1) THEN element_at({ys}, -1) ELSE {inside} END")
+
+
+def linear_sql(xs: str, ys: str, t: str, *, log: bool = False) -> str:
     """Piecewise linear value at t over knot arrays (in ln y when ``log``), flat beyond the ends.
 
     A one-knot curve is constant. A target equal to a knot returns that knot's y.
     """
-    xs, ys, t = col_of(xs), col_of(ys), col_of(t)
-    return _linear_located(xs, ys, t, _segment(xs, t), log)
+    return _linear_located_sql(xs, ys, t, segment_sql(xs, t), log)
 
 
-def linear_at(knots, t, *, log: bool = False) -> Column:
-    """``linear_xy`` over an array of knots ``struct(x, y)``."""
-    k = col_of(knots)
-    return linear_xy(F.transform(k, lambda e: e["x"]), F.transform(k, lambda e: e["y"]), t, log=log)
+def linear_grid_sql(xs: str, ys: str, grid: str, *, log: bool = False) -> str:
+    """Piecewise linear values at every element of an array of targets."""
+    located = f"transform({grid}, kt -> named_struct('t', kt, 'j', {segment_sql(xs, 'kt')}))"
+    return f"transform({located}, kl -> {_linear_located_sql(xs, ys, 'kl.t', 'kl.j', log)})"
 
 
-def linear_on_grid(xs, ys, grid: Column, *, log: bool = False) -> Column:
-    """Piecewise linear values at every element of an array of targets."""
-    xs, ys = col_of(xs), col_of(ys)
-    located = F.transform(grid, lambda t: F.struct(t.alias("t"), _segment(xs, t).alias("j")))
-    return F.transform(located, lambda e: _linear_located(xs, ys, e["t"], e["j"], log))
+def spline_model(knots: str) -> Column:
+    """``struct(xs, ys)`` of the knots column named ``knots``."""
+    return F.expr(model_sql(q(knots)))
 
 
-def grid_array(grid: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(g)) for g in grid])
+def linear_at(knots: str, t: str, *, log: bool = False) -> Column:
+    """Piecewise linear value of the knots column ``knots`` at the SQL expression ``t``."""
+    k = q(knots)
+    return F.expr(linear_sql(f"transform({k}, ke -> ke.x)", f"transform({k}, ke -> ke.y)", t, log=log))
 
 
 def check_method(method: str) -> str:
@@ -221,22 +196,22 @@ def curve_values(df: DataFrame, grid: Sequence[float], *, method: str = "cubic_s
     whole curves; ``explode_grid`` turns the array into long rows when needed.
     """
     check_method(method)
-    g = grid_array(grid)
+    g = grid_sql(grid)
     if method == "cubic_spline":
         fitted = fit_spline(df, knots_col, "_spline")
-        return fitted.withColumn(out, spline_on_grid(F.col("_spline"), g)).drop("_spline")
-    staged = df.withColumn("_m", spline_model(knots_col))
-    vals = linear_on_grid(F.col("_m")["xs"], F.col("_m")["ys"], g, log=method == "log_linear")
-    return staged.withColumn(out, vals).drop("_m")
+        return fitted.withColumn(out, F.expr(spline_grid_sql("`_spline`", g))).drop("_spline")
+    staged = df.withColumn("_m", F.expr(model_sql(q(knots_col))))
+    vals = linear_grid_sql("`_m`.xs", "`_m`.ys", g, log=method == "log_linear")
+    return staged.withColumn(out, F.expr(vals)).drop("_m")
 
 
 def explode_grid(df: DataFrame, grid: Sequence[float], x_name: str, y_name: str,
                  values_col: str = "values") -> DataFrame:
     """One row per curve and grid point from a ``curve_values`` array."""
-    g = grid_array(grid)
-    pairs = F.arrays_zip(g.alias("x"), F.col(values_col).alias("y"))
-    out = df.select("*", F.inline(pairs)).drop(values_col)
-    return out.withColumnRenamed("x", x_name).withColumnRenamed("y", y_name)
+    pairs = F.expr(f"inline(zip_with({grid_sql(grid)}, {q(values_col)}, "
+                   f"(kx, ky) -> named_struct('_gx', kx, '_gy', ky)))")
+    out = df.select("*", pairs).drop(values_col)
+    return out.withColumnRenamed("_gx", x_name).withColumnRenamed("_gy", y_name)
 
 
 def interpolate(knots_df: DataFrame, grid: Sequence[float], *, x_name: str, y_name: str,
@@ -260,29 +235,24 @@ def extrapolate(knots_df: DataFrame, grid: Sequence[float], *, x_name: str, y_na
     if mode not in EXTRAPOLATION_MODES:
         raise ValueError(f"unknown extrapolation mode {mode!r}; expected one of {EXTRAPOLATION_MODES}")
     fitted = fit_spline(knots_df, knots_col, "_spline")
-    g = grid_array(grid)
-    k = F.col(knots_col)
-    n = F.size(k)
-
-    def value(t):
-        first, last = _at(k, F.lit(0)), F.try_element_at(k, F.lit(-1))
-        below, above = t < first["x"], t > last["x"]
-        inside = spline_at(F.col("_spline"), t)
-        if mode == "native":
-            outside = inside
-        elif mode == "flat":
-            outside = F.when(below, first["y"]).otherwise(last["y"])
-        elif mode == "linear":
-            second, before_last = _at(k, F.lit(1)), F.try_element_at(k, F.lit(-2))
-            lo = first["y"] + (t - first["x"]) * (second["y"] - first["y"]) / (second["x"] - first["x"])
-            hi = last["y"] + (t - last["x"]) * (last["y"] - before_last["y"]) / (last["x"] - before_last["x"])
-            outside = F.when(n == 1, first["y"]).when(below, lo).otherwise(hi)
-        else:
-            outside = F.lit(None).cast("double")
-        ext = below | above
-        return F.struct(t.alias("x"), F.when(ext, outside).otherwise(inside).alias("y"), ext.alias("e"))
-
-    out = fitted.select(*[c for c in knots_df.columns if c not in (knots_col, "n_knots")],
-                        F.inline(F.transform(g, value)))
+    k = q(knots_col)
+    first, last = f"element_at({k}, 1)", f"element_at({k}, -1)"
+    second, before_last = f"element_at({k}, 2)", f"element_at({k}, -2)"
+    below, above = f"(kt < {first}.x)", f"(kt > {last}.x)"
+    inside = spline_at_sql("`_spline`", "kt")
+    if mode == "native":
+        outside = inside
+    elif mode == "flat":
+        outside = f"CASE WHEN {below} THEN {first}.y ELSE {last}.y END"
+    elif mode == "linear":
+        lo = f"{first}.y + (kt - {first}.x) * ({second}.y - {first}.y) / ({second}.x - {first}.x)"
+        hi = f"{last}.y + (kt - {last}.x) * ({last}.y - {before_last}.y) / ({last}.x - {before_last}.x)"
+        outside = f"CASE WHEN size({k}) = 1 THEN {first}.y WHEN {below} THEN {lo} ELSE {hi} END"
+    else:
+        outside = "CAST(NULL AS DOUBLE)"
+    value = (f"named_struct('x', kt, 'y', CASE WHEN {below} OR {above} THEN {outside} ELSE {inside} END, "
+             f"'e', {below} OR {above})")
+    rows = F.expr(f"inline(transform({grid_sql(grid)}, kt -> {value}))")
+    out = fitted.select(*[c for c in knots_df.columns if c not in (knots_col, "n_knots")], rows)
     return (out.withColumnRenamed("x", x_name).withColumnRenamed("y", y_name)
             .withColumnRenamed("e", "is_extrapolated"))

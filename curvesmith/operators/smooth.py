@@ -59,80 +59,58 @@ def _invert(mat: list[list[Fraction]]) -> list[list[Fraction]]:
     return [row[n:] for row in aug]
 
 
-def savgol_array(values, window_length: int = 5, polyorder: int = 2) -> Column:
-    """Savitzky-Golay smoothing of an array in its order.
+def _lit(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def savgol_sql(values: str, window_length: int = 5, polyorder: int = 2) -> str:
+    """Savitzky-Golay smoothing of an array (SQL text) in its order.
 
     Inner positions get the centre row of the window's fit; the first and last
     ``window_length // 2`` positions use the fit of the first or last full window. Arrays
     shorter than the window are returned unchanged.
     """
     w = savgol_weights(window_length, polyorder)
-    size = window_length
-    h = size // 2
-    ys = col_of(values)
-    n = F.size(ys)
+    size, h = window_length, window_length // 2
+    n = f"size({values})"
 
     def dot(row, start):
-        terms = [F.lit(wk) * F.try_element_at(ys, start + k + 1) for k, wk in enumerate(row)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
+        return " + ".join(f"{_lit(wk)} * try_element_at({values}, {start} + {k + 1})" for k, wk in enumerate(row))
 
-    def smooth(p):
-        expr = None
-        for r in range(h):
-            cond = p == r
-            v = dot(w[r], F.lit(0))
-            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-        for r in range(h + 1, size):
-            cond = p == n - size + r
-            v = dot(w[r], n - size)
-            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-        centre = dot(w[h], p - h)
-        return centre if expr is None else expr.otherwise(centre)
+    branches = [f"WHEN kp = {r} THEN {dot(w[r], '0')}" for r in range(h)]
+    branches += [f"WHEN kp = {n} - {size} + {r} THEN {dot(w[r], f'({n} - {size})')}" for r in range(h + 1, size)]
+    smooth = f"CASE {' '.join(branches)} ELSE {dot(w[h], '(kp - ' + str(h) + ')')} END"
+    return f"CASE WHEN {n} < {size} THEN {values} ELSE transform(sequence(0, {n} - 1), kp -> {smooth}) END"
 
-    idx = F.sequence(F.lit(0), n - 1)
-    return F.when(n < size, ys).otherwise(F.transform(idx, smooth))
 
+def savgol_array(values: str, window_length: int = 5, polyorder: int = 2) -> Column:
+    """``savgol_sql`` as a Column over the array given as SQL text."""
+    return F.expr(savgol_sql(values, window_length, polyorder))
 
-def exponential_array(values, alpha: float = 0.3) -> Column:
-    """s[0] = y[0]; s[p] = alpha * y[p] + (1 - alpha) * s[p-1]."""
-    ys = col_of(values)
-    a = F.lit(float(alpha))
-    start = F.array().cast("array<double>")
 
-    def step(acc, y):
-        prev = F.try_element_at(acc, F.lit(-1))
-        nxt = F.when(F.size(acc) == 0, y).otherwise(a * y + (F.lit(1.0) - a) * prev)
-        return F.concat(acc, F.array(nxt))
-
-    return F.aggregate(ys, start, step)
+def exponential_array(values: str, alpha: float = 0.3) -> Column:
+    """s[0] = y[0]; s[p] = alpha * y[p] + (1 - alpha) * s[p-1], over an array given as SQL text."""
+    a, one = _lit(alpha), _lit(1.0)
+    return F.expr(
+        f"aggregate({values}, CAST(array() AS array<double>), (kacc, ky) -> concat(kacc, array("
+        f"CASE WHEN size(kacc) = 0 THEN ky ELSE {a} * ky + ({one} - {a}) * try_element_at(kacc, -1) END)))"
+    )
 
 
-def kalman_array(values, measurement_noise: float = 0.1, process_noise: float = 0.001) -> Column:
+def kalman_array(values: str, measurement_noise: float = 0.1, process_noise: float = 0.001) -> Column:
     """Forward-only scalar random-walk Kalman filter, starting at x = y[0], P = 1."""
-    ys = col_of(values)
-    r, q = F.lit(float(measurement_noise)), F.lit(float(process_noise))
-    start = F.struct(
-        F.lit(None).cast("double").alias("x"),
-        F.lit(1.0).alias("p"),
-        F.array().cast("array<double>").alias("out"),
+    r, qn, one = _lit(measurement_noise), _lit(process_noise), _lit(1.0)
+    pp = f"(st.p + {qn})"
+    k = f"({pp} / ({pp} + {r}))"
+    x = f"(st.x + {k} * (ky - st.x))"
+    return F.expr(
+        f"aggregate({values}, named_struct('x', CAST(NULL AS DOUBLE), 'p', {one}, 'out', CAST(array() AS array<double>)), "
+        f"(st, ky) -> named_struct("
+        f"'x', CASE WHEN size(st.out) = 0 THEN ky ELSE {x} END, "
+        f"'p', CASE WHEN size(st.out) = 0 THEN st.p ELSE ({one} - {k}) * {pp} END, "
+        f"'out', concat(st.out, array(CASE WHEN size(st.out) = 0 THEN ky ELSE {x} END)))).out"
     )
 
-    def step(st, y):
-        first = F.size(st["out"]) == 0
-        pp = st["p"] + q
-        k = pp / (pp + r)
-        x = st["x"] + k * (y - st["x"])
-        return F.struct(
-            F.when(first, y).otherwise(x).alias("x"),
-            F.when(first, st["p"]).otherwise((F.lit(1.0) - k) * pp).alias("p"),
-            F.concat(st["out"], F.array(F.when(first, y).otherwise(x))).alias("out"),
-        )
-
-    return F.aggregate(ys, start, step)["out"]
-
 
 # ---------------------------------------------------------------- smoothing spline (NumPy)
 def _smoothing_spline_values(x: np.ndarray, y: np.ndarray, budget: float) -> np.ndarray:
@@ -246,10 +224,11 @@ def smooth_curves(
     packed = F.struct(*[F.col(c) for c in order_fields])
     grouped = df.groupBy(*by).agg(F.array_sort(F.collect_list(packed)).alias("_rows"))
     ys = F.transform(F.col("_rows"), lambda r: r[value_col])
+    ys_sql = "transform(`_rows`, kr -> kr.`" + value_col.replace("`", "``") + "`)"
     if method == "exponential":
-        sm = exponential_array(ys, params.get("alpha", 0.3))
+        sm = exponential_array(ys_sql, params.get("alpha", 0.3))
     elif method == "kalman":
-        sm = kalman_array(ys, params.get("measurement_noise", 0.1), params.get("process_noise", 0.001))
+        sm = kalman_array(ys_sql, params.get("measurement_noise", 0.1), params.get("process_noise", 0.001))
     else:
         xs = F.transform(F.col("_rows"), lambda r: r[x_col])
         sm = spline_smooth_arrays(xs, ys, params.get("smoothing_factor", 0.5))

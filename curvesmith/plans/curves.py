@@ -24,12 +24,12 @@ from curvesmith.functions.numeric import is_number
 from curvesmith.operators.interpolate import (
     curve_values,
     explode_grid,
-    linear_xy,
+    linear_sql,
     spline_model,
 )
 from curvesmith.operators.knots import curve_knots
 from curvesmith.operators.pivot import nulls_last, pivot_curves
-from curvesmith.operators.smooth import savgol_array, yoy_rates
+from curvesmith.operators.smooth import savgol_array, savgol_sql, yoy_rates
 
 QUOTE_ID = ("quote_id",)
 
@@ -127,12 +127,10 @@ def smile_knots(fx_vol_quotes: DataFrame, dedupe_key=QUOTE_ID, smooth: bool = Tr
     k = curve_knots(q, FX_KEY, signed_delta("option_type", "delta"), "volatility")
     if not smooth:
         return k
-    ys = F.transform(F.col("knots"), lambda e: e["y"])
-    xs = F.transform(F.col("knots"), lambda e: e["x"])
-    sm = savgol_array(ys, 5, 2)
-    return k.withColumn("quoted", ys).withColumn(
-        "knots", F.transform(F.arrays_zip(xs.alias("x"), sm.alias("y")), lambda e: F.struct(e["x"].alias("x"), e["y"].alias("y")))
-    )
+    k = k.withColumn("quoted", F.expr("transform(knots, ke -> ke.y)"))
+    smoothed = savgol_sql("quoted", 5, 2)
+    return k.withColumn("knots", F.expr(
+        f"zip_with(knots, {smoothed}, (ke, ks) -> named_struct('x', ke.x, 'y', ks))"))
 
 
 def smile_fits(fx_vol_quotes: DataFrame, dedupe_key=QUOTE_ID, grid: Sequence[float] = FX_GRID_DELTAS) -> DataFrame:
@@ -212,9 +210,10 @@ def option_surface(option_quotes: DataFrame, run_ts, apply_smoothing: bool = Fal
         g = s.groupBy(*key).agg(
             F.array_sort(F.collect_list(F.struct("moneyness", "implied_vol"))).alias("_p")
         )
-        ys = F.transform(F.col("_p"), lambda e: e["implied_vol"])
+        g = g.withColumn("_y", F.expr("transform(_p, ke -> ke.implied_vol)"))
+        ys = F.col("_y")
         has_null = F.exists(ys, lambda y: y.isNull())
-        sm = F.when(has_null, ys).otherwise(savgol_array(ys, 5, 2))
+        sm = F.when(has_null, ys).otherwise(savgol_array("_y", 5, 2))
         s = g.select(*key, F.inline(F.arrays_zip(F.transform(F.col("_p"), lambda e: e["moneyness"]).alias("moneyness"),
                                                  sm.alias("implied_vol"))))
     return s.select(
@@ -241,19 +240,15 @@ def discount_curve(ir_quotes: DataFrame, dedupe_key=QUOTE_ID) -> DataFrame:
                       dedupe_key).where((F.col("instrument_type") == "SWAP") & F.col("currency").isNotNull())
     k = curve_knots(q, ["trade_date", "currency"], tenor_years("tenor"), "value")
     k = k.withColumn("_m", spline_model("knots"))
-    xs, ys = F.col("_m")["xs"], F.col("_m")["ys"]
-    last = F.floor(F.element_at(xs, -1)).cast("int")
-    years = F.sequence(F.lit(1), last)
-    par = F.transform(years, lambda n: linear_xy(xs, ys, n.cast("double")))
-    start = F.struct(F.lit(0.0).alias("acc"), F.array().cast("array<double>").alias("df"))
-
-    def step(st, r):
-        df = F.try_divide(F.lit(1.0) - r * st["acc"], F.lit(1.0) + r)
-        return F.struct((st["acc"] + df).alias("acc"), F.concat(st["df"], F.array(df)).alias("df"))
-
+    last = F.expr("CAST(floor(element_at(`_m`.xs, -1)) AS INT)")
+    par = F.expr("transform(sequence(1, CAST(floor(element_at(`_m`.xs, -1)) AS INT)), kn -> "
+                 + linear_sql("`_m`.xs", "`_m`.ys", "CAST(kn AS DOUBLE)") + ")")
     boot = k.where(last >= 1).select(
-        "trade_date", "currency", years.alias("n"), par.alias("par"),
-    ).withColumn("dfs", F.aggregate(F.col("par"), start, step)["df"])
+        "trade_date", "currency", F.sequence(F.lit(1), last).alias("n"), par.alias("par"),
+    ).withColumn("dfs", F.expr(
+        "aggregate(par, named_struct('acc', CAST(0.0 AS DOUBLE), 'df', CAST(array() AS array<double>)), "
+        "(st, r) -> named_struct('acc', st.acc + try_divide(CAST(1.0 AS DOUBLE) - r * st.acc, CAST(1.0 AS DOUBLE) + r), "
+        "'df', concat(st.df, array(try_divide(CAST(1.0 AS DOUBLE) - r * st.acc, CAST(1.0 AS DOUBLE) + r))))).df"))
     rows = boot.select(
         "trade_date", "currency",
         F.inline(F.arrays_zip(F.col("n").alias("n"), F.col("par").alias("par_rate"), F.col("dfs").alias("discount_factor"))),
