@@ -66,7 +66,7 @@ def test_linear_and_log_linear_known_values(spark):
     assert _values(spark, rows, [1.5, 2.5], "cubic_spline")["a"] == pytest.approx([0.15, 0.25])
 
 
-def test_rate_and_credit_fixture_answers(spark):
+def test_rate_and_credit_known_answers(spark):
     ir = [("ir", 1.0, 0.02), ("ir", 3.0, 0.025), ("ir", 6.0, 0.03), ("ir", 12.0, 0.035)]
     cr = [("cr", 1.0, 50.0), ("cr", 2.0, 60.0), ("cr", 3.0, 70.0), ("cr", 5.0, 80.0)]
     assert _values(spark, ir, [2, 9, 18])["ir"] == pytest.approx([0.0226936, 0.0329697, 0.0406061], abs=1e-7)
