@@ -10,6 +10,7 @@ output overwrite is idempotent, so the final table is the same as a one-shot bui
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,12 +20,23 @@ from curvesmith.plans.curves import survival_curve
 
 def refresh_batch(batch: DataFrame, landing_path: str, output_path: str,
                   build: Callable[[DataFrame], DataFrame] = survival_curve) -> None:
-    """Land one batch and rebuild the trade dates it touched."""
+    """Land one batch and rebuild the trade dates it touched.
+
+    The touched dates are a small key set (at most one per calendar day in the batch) and
+    are brought to the driver so that reading the landed quotes prunes to exactly those
+    date partitions; a batch therefore reads only its own dates, however long the history.
+    """
     spark = batch.sparkSession
-    batch.write.mode("append").partitionBy("trade_date").parquet(landing_path)
-    touched = batch.select("trade_date").where(F.col("trade_date").isNotNull()).distinct()
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch.write.mode("append").partitionBy("trade_date").parquet(landing_path)
+        dates = [r[0] for r in batch.select("trade_date").where(F.col("trade_date").isNotNull()).distinct().collect()]
+    finally:
+        batch.unpersist()
+    if not dates:
+        return
     landed = spark.read.schema(batch.schema).parquet(landing_path)
-    rows = landed.join(touched, "trade_date", "left_semi").select(*batch.columns)
+    rows = landed.where(F.col("trade_date").isin(dates)).select(*batch.columns)
     curves = build(rows)
     (curves.hint("rebalance", "trade_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(output_path))
