@@ -91,10 +91,13 @@ def rate_curve(ir_quotes: DataFrame, method: str = "cubic_spline", dedupe_key=QU
 
 
 # ---------------------------------------------------------------- credit
-def credit_knots(credit_quotes: DataFrame, dedupe_key=QUOTE_ID) -> DataFrame:
-    """Knots of every (trade_date, issuer, rating) curve; x = tenor years, y = spread."""
+def credit_knots(credit_quotes: DataFrame, dedupe_key=QUOTE_ID, positive_only: bool = False) -> DataFrame:
+    """Knots of every (trade_date, issuer, rating) curve; x = tenor years, y = spread.
+
+    ``positive_only`` also drops knots whose mean spread is not above 0 (for fits in log space).
+    """
     q = distinct_rows(credit_quotes, ["quote_id", *CREDIT_KEY, "tenor", "spread"], dedupe_key)
-    return curve_knots(q, CREDIT_KEY, tenor_years("tenor"), "spread")
+    return curve_knots(q, CREDIT_KEY, tenor_years("tenor"), "spread", positive_only=positive_only)
 
 
 def credit_fits(credit_quotes: DataFrame, method: str = "cubic_spline", dedupe_key=QUOTE_ID,

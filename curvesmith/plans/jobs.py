@@ -150,7 +150,7 @@ def curve_knots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _credit_interp(spark, data_dir, method):
-    k = curves.credit_knots(read_table(spark, data_dir, "credit_quotes"))
+    k = curves.credit_knots(read_table(spark, data_dir, "credit_quotes"), positive_only=method == "log_linear")
     return interpolate.interpolate(
         k, curves.CREDIT_GRID_YEARS, x_name="term_years", y_name="interpolated_spread", method=method
     )
