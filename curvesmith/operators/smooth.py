@@ -1,10 +1,12 @@
 """Smoothers for many curves at once.
 
-Each curve is gathered into one array sorted by position, smoothed with Spark
-higher-order functions and turned back into rows, so the result depends only on the
-curve's own rows - never on how the input was split into partitions or batches. Curves
-are tens of points long, so a per-curve array stays small. The smoothing spline needs a
-linear solve and runs in NumPy over Arrow batches of whole curves.
+Moving averages and Savitzky-Golay filters run as window functions partitioned by curve,
+which stream a curve's rows and spill to disk. The exponential and Kalman filters are
+recursions and the smoothing spline is a linear solve, so they gather one curve's rows
+into an array sorted by position, compute with Spark higher-order functions (the spline
+in NumPy over Arrow batches of whole curves) and turn the result back into rows. Either
+way the result depends only on the curve's own rows - never on how the input was split
+into partitions or batches.
 """
 
 from collections.abc import Sequence
@@ -205,7 +207,8 @@ def smooth_curves(
     ``by`` is the curve key. Methods: ``moving_average`` (window_size=3), ``exponential``
     (alpha=0.3), ``savgol`` (window_length=5, polyorder=2), ``spline``
     (smoothing_factor=0.5, along ``x_col``) and ``kalman`` (measurement_noise=0.1,
-    process_noise=0.001). Unknown names raise before any plan is built.
+    process_noise=0.001). Unknown names raise before any plan is built. A curve holds one
+    issuer's quotes on one day, so the per-curve arrays of the recursive methods stay small.
     """
     if method not in SMOOTHING_METHODS:
         raise ValueError(f"unknown smoothing method {method!r}; expected one of {SMOOTHING_METHODS}")
