@@ -32,9 +32,9 @@ def threshold_alerts(job_runs: DataFrame, quote_counts: DataFrame, min_quotes: i
     ``quote_counts`` holds (trade_date, asset_class, market_data_count). Rules:
     'missing_market_data' when fewer than ``min_quotes`` quotes arrived; 'processing_timeout'
     when the latest run took more than ``max_seconds`` or timed out (metric NULL then).
-    A run still RUNNING has no duration and raises no timeout.
+    A (trade_date, asset_class) whose latest run is still RUNNING raises nothing yet.
     """
-    latest = latest_runs(job_runs, environment)
+    latest = latest_runs(job_runs, environment).where(F.col("status") != "RUNNING")
     joined = latest.join(quote_counts, ["trade_date", "asset_class"], "left")
     count = F.coalesce(F.col("market_data_count"), F.lit(0)).cast("double")
     secs = (F.unix_micros(F.col("finished_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
