@@ -718,3 +718,24 @@ def late_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def source_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per credit curve point and day: how many sources quote it and how far apart they are.
+
+    A point is (trade_date, issuer, rating, tenor years) over deduplicated quotes with a
+    usable spread; the curve builders average these quotes, so a wide range flags points
+    where contributors disagree before they are blended.
+    """
+    q = curves.distinct_rows(_credit(spark, data_dir),
+                             ["quote_id", "trade_date", "issuer", "rating", "tenor", "spread", "source"])
+    q = q.withColumn("tenor_years", fn.tenor_years("tenor")).where(
+        fn.is_number("spread") & F.col("tenor_years").isNotNull())
+    return q.groupBy("trade_date", "issuer", "rating", "tenor_years").agg(
+        F.count(F.lit(1)).alias("quote_count"),
+        F.count_distinct("source").alias("source_count"),
+        F.min("spread").alias("min_spread"),
+        F.max("spread").alias("max_spread"),
+        (F.max("spread") - F.min("spread")).alias("spread_range"),
+        F.stddev_samp("spread").alias("spread_stddev"),
+    )
