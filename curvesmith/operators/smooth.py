@@ -1,8 +1,9 @@
 """Smoothers for many curves at once.
 
 Moving averages and Savitzky-Golay filters run as window functions partitioned by curve,
-which stream a curve's rows and spill to disk. The exponential and Kalman filters are
-recursions and the smoothing spline is a linear solve, so they gather one curve's rows
+which stream a curve's rows and spill to disk. Exponential smoothing is a two-level scan
+over fixed-size blocks of each curve. The Kalman filter's gain depends on the absolute
+position and the smoothing spline is one linear solve, so they gather one curve's rows
 into an array sorted by position, compute with Spark higher-order functions (the spline
 in NumPy over Arrow batches of whole curves) and turn the result back into rows. Either
 way the result depends only on the curve's own rows - never on how the input was split
@@ -208,7 +209,8 @@ def smooth_curves(
     (alpha=0.3), ``savgol`` (window_length=5, polyorder=2), ``spline``
     (smoothing_factor=0.5, along ``x_col``) and ``kalman`` (measurement_noise=0.1,
     process_noise=0.001). Unknown names raise before any plan is built. A curve holds one
-    issuer's quotes on one day, so the per-curve arrays of the recursive methods stay small.
+    issuer's quotes on one day, so the per-curve arrays of the Kalman and spline
+    smoothers stay small.
     """
     if method not in SMOOTHING_METHODS:
         raise ValueError(f"unknown smoothing method {method!r}; expected one of {SMOOTHING_METHODS}")
@@ -220,6 +222,8 @@ def smooth_curves(
         return df.withColumn(out, F.avg(value_col).over(w))
     if method == "savgol":
         return savgol_rows(df, by, value_col, order, params.get("window_length", 5), params.get("polyorder", 2), out)
+    if method == "exponential":
+        return exponential_rows(df, by, value_col, order, params.get("alpha", 0.3), out)
     if method == "spline" and x_col is None:
         raise ValueError("the spline smoother needs x_col")
     rest = [c for c in df.columns if c not in by]
@@ -240,6 +244,52 @@ def smooth_curves(
     return exploded.select(*by, *[F.col("r")[c].alias(c) for c in rest], F.col("s").alias(out))
 
 
+def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
+                     alpha: float = 0.3, out: str | None = None, block_size: int = 4096) -> DataFrame:
+    """Exponential smoothing of each curve's rows as a two-level scan.
+
+    Rows are numbered along the curve and cut into blocks of ``block_size`` positions. Each
+    block runs the recursion from a zero start (the curve's first row starts at its own
+    value); the block ends are then chained per curve, and each row adds its block's
+    carried-in value decayed by its distance into the block. A block never holds more than
+    ``block_size`` rows and blocks of one curve are spread over tasks, so a very long curve
+    is neither gathered into one array nor into one task. Curves shorter than a block give
+    exactly the plain recursion.
+    """
+    out = out or f"smoothed_{value_col}"
+    by = list(by)
+    a, keep = float(alpha), 1.0 - float(alpha)
+    asc = Window.partitionBy(*by).orderBy(*order)
+    numbered = (df.withColumn("_pos", F.row_number().over(asc) - 1)
+                .withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_size)).cast("long")))
+    rest = [c for c in df.columns if c not in by]
+    rows = F.struct(F.col("_pos"), *[F.col(c) for c in rest])
+    blocks = (numbered.repartition(*by, "_blk").groupBy(*by, "_blk")
+              .agg(F.array_sort(F.collect_list(rows)).alias("_rows")))
+    v = "`" + value_col.replace("`", "``") + "`"
+    local = F.expr(
+        f"aggregate(_rows, CAST(array() AS array<double>), (kacc, kr) -> concat(kacc, array("
+        f"CASE WHEN kr._pos = 0 THEN kr.{v} ELSE {_lit(a)} * kr.{v} + {_lit(keep)} * "
+        f"coalesce(try_element_at(kacc, -1), {_lit(0.0)}) END)))"
+    )
+    blocks = blocks.withColumn("_local", local)
+    ends = blocks.select(*by, "_blk", F.size("_rows").alias("_len"), F.element_at("_local", -1).alias("_last"))
+    chained = ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_blk", "_len", "_last"))).alias("_b"))
+    carry = F.expr(
+        f"aggregate(_b, named_struct('c', {_lit(0.0)}, 'ins', CAST(array() AS array<struct<blk:bigint,cin:double>>)), "
+        f"(st, kb) -> named_struct('c', power({_lit(keep)}, kb._len) * st.c + kb._last, "
+        f"'ins', concat(st.ins, array(named_struct('blk', kb._blk, 'cin', st.c))))).ins"
+    )
+    carried = chained.select(*by, F.inline(carry)).withColumnRenamed("blk", "_blk")
+    exploded = blocks.select(*by, "_blk", F.inline(F.arrays_zip(F.col("_rows").alias("r"), F.col("_local").alias("l"))))
+    joined = exploded.join(carried, [*[exploded[b].eqNullSafe(carried[b]) for b in by],
+                                     exploded["_blk"] == carried["_blk"]], "left")
+    k = F.col("r._pos") - F.col("_blk_start") + 1
+    with_start = joined.withColumn("_blk_start", exploded["_blk"] * F.lit(block_size))
+    value = F.col("l") + F.pow(F.lit(keep), k.cast("double")) * F.coalesce(F.col("cin"), F.lit(0.0))
+    return with_start.select(*[exploded[b] for b in by], *[F.col("r")[c].alias(c) for c in rest], value.alias(out))
+
+
 def savgol_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
                 window_length: int = 5, polyorder: int = 2, out: str | None = None) -> DataFrame:
     """Savitzky-Golay smoothing of each curve's rows with window functions.

@@ -1,7 +1,13 @@
 import numpy as np
 import pytest
 
-from curvesmith.operators.smooth import _smoothing_spline_values, savgol_weights, smooth_curves, yoy_rates
+from curvesmith.operators.smooth import (
+    _smoothing_spline_values,
+    exponential_rows,
+    savgol_weights,
+    smooth_curves,
+    yoy_rates,
+)
 
 Y = [1.0, 3.0, 2.0, 5.0, 4.0, 7.0, 6.0]
 
@@ -74,3 +80,19 @@ def test_yoy_drops_first_and_zero_previous(spark):
     df = spark.createDataFrame(rows, "series string, pos int, v double")
     got = {r.pos: r.yoy for r in yoy_rates(df, ["series"], ["pos"], "v", "yoy").collect()}
     assert got == {2: pytest.approx(10.0), 3: pytest.approx(-100.0)}
+
+
+def test_exponential_blocks_chain_like_the_recursion(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for curve, n in (("a", 23), ("b", 1), ("c", 7)):
+        ys = rng.normal(size=n).round(4)
+        rows += [(curve, i, float(y)) for i, y in enumerate(ys)]
+    df = spark.createDataFrame(rows, "k string, id int, y double").repartition(5)
+    got = {(r.k, r.id): r.smoothed_y for r in exponential_rows(df, ["k"], "y", ["id"], 0.3, block_size=3).collect()}
+    for curve in ("a", "b", "c"):
+        ys = [y for k, _, y in rows if k == curve]
+        s = [ys[0]]
+        for v in ys[1:]:
+            s.append(0.3 * v + 0.7 * s[-1])
+        assert [got[(curve, i)] for i in range(len(ys))] == pytest.approx(s, rel=1e-12, abs=1e-12)
