@@ -1,13 +1,12 @@
 """Smoothers for many curves at once.
 
 Moving averages and Savitzky-Golay filters run as window functions partitioned by curve,
-which stream a curve's rows and spill to disk. Exponential smoothing is a two-level scan
-over fixed-size blocks of each curve. The Kalman filter's gain depends on the absolute
-position and the smoothing spline is one linear solve, so they gather one curve's rows
-into an array sorted by position, compute with Spark higher-order functions (the spline
-in NumPy over Arrow batches of whole curves) and turn the result back into rows. Either
-way the result depends only on the curve's own rows - never on how the input was split
-into partitions or batches.
+which stream a curve's rows and spill to disk. The exponential and Kalman filters are
+linear recursions, run as two-level scans: each block of positions is filtered from a zero
+state and block ends are chained per curve, so no long curve is held whole. The smoothing
+spline is one linear solve per curve: it gathers a curve's rows into an array and solves
+in NumPy over Arrow batches of whole curves. Every result depends only on the curve's own
+rows - never on how the input was split into partitions or batches.
 """
 
 from collections.abc import Sequence
@@ -91,30 +90,6 @@ def savgol_array(values: str, window_length: int = 5, polyorder: int = 2) -> Col
     return F.expr(savgol_sql(values, window_length, polyorder))
 
 
-def exponential_array(values: str, alpha: float = 0.3) -> Column:
-    """s[0] = y[0]; s[p] = alpha * y[p] + (1 - alpha) * s[p-1], over an array given as SQL text."""
-    a, one = _lit(alpha), _lit(1.0)
-    return F.expr(
-        f"aggregate({values}, CAST(array() AS array<double>), (kacc, ky) -> concat(kacc, array("
-        f"CASE WHEN size(kacc) = 0 THEN ky ELSE {a} * ky + ({one} - {a}) * try_element_at(kacc, -1) END)))"
-    )
-
-
-def kalman_array(values: str, measurement_noise: float = 0.1, process_noise: float = 0.001) -> Column:
-    """Forward-only scalar random-walk Kalman filter, starting at x = y[0], P = 1."""
-    r, qn, one = _lit(measurement_noise), _lit(process_noise), _lit(1.0)
-    pp = f"(st.p + {qn})"
-    k = f"({pp} / ({pp} + {r}))"
-    x = f"(st.x + {k} * (ky - st.x))"
-    return F.expr(
-        f"aggregate({values}, named_struct('x', CAST(NULL AS DOUBLE), 'p', {one}, 'out', CAST(array() AS array<double>)), "
-        f"(st, ky) -> named_struct("
-        f"'x', CASE WHEN size(st.out) = 0 THEN ky ELSE {x} END, "
-        f"'p', CASE WHEN size(st.out) = 0 THEN st.p ELSE ({one} - {k}) * {pp} END, "
-        f"'out', concat(st.out, array(CASE WHEN size(st.out) = 0 THEN ky ELSE {x} END)))).out"
-    )
-
-
 # ---------------------------------------------------------------- smoothing spline (NumPy)
 def _smoothing_spline_values(x: np.ndarray, y: np.ndarray, budget: float) -> np.ndarray:
     """Fitted values of the cubic smoothing spline with residual sum of squares <= budget.
@@ -208,9 +183,9 @@ def smooth_curves(
     ``by`` is the curve key. Methods: ``moving_average`` (window_size=3), ``exponential``
     (alpha=0.3), ``savgol`` (window_length=5, polyorder=2), ``spline``
     (smoothing_factor=0.5, along ``x_col``) and ``kalman`` (measurement_noise=0.1,
-    process_noise=0.001). Unknown names raise before any plan is built. A curve holds one
-    issuer's quotes on one day, so the per-curve arrays of the Kalman and spline
-    smoothers stay small.
+    process_noise=0.001). Unknown names raise before any plan is built. Moving average and
+    Savitzky-Golay are window functions, exponential and Kalman two-level block scans; the
+    spline gathers a curve (one issuer's quotes on one day) into one array for its solve.
     """
     if method not in SMOOTHING_METHODS:
         raise ValueError(f"unknown smoothing method {method!r}; expected one of {SMOOTHING_METHODS}")
@@ -224,6 +199,9 @@ def smooth_curves(
         return savgol_rows(df, by, value_col, order, params.get("window_length", 5), params.get("polyorder", 2), out)
     if method == "exponential":
         return exponential_rows(df, by, value_col, order, params.get("alpha", 0.3), out)
+    if method == "kalman":
+        return kalman_rows(df, by, value_col, order, params.get("measurement_noise", 0.1),
+                           params.get("process_noise", 0.001), out)
     if method == "spline" and x_col is None:
         raise ValueError("the spline smoother needs x_col")
     rest = [c for c in df.columns if c not in by]
@@ -231,14 +209,8 @@ def smooth_curves(
     packed = F.struct(*[F.col(c) for c in order_fields])
     grouped = df.groupBy(*by).agg(F.array_sort(F.collect_list(packed)).alias("_rows"))
     ys = F.transform(F.col("_rows"), lambda r: r[value_col])
-    ys_sql = "transform(`_rows`, kr -> kr.`" + value_col.replace("`", "``") + "`)"
-    if method == "exponential":
-        sm = exponential_array(ys_sql, params.get("alpha", 0.3))
-    elif method == "kalman":
-        sm = kalman_array(ys_sql, params.get("measurement_noise", 0.1), params.get("process_noise", 0.001))
-    else:
-        xs = F.transform(F.col("_rows"), lambda r: r[x_col])
-        sm = spline_smooth_arrays(xs, ys, params.get("smoothing_factor", 0.5))
+    xs = F.transform(F.col("_rows"), lambda r: r[x_col])
+    sm = spline_smooth_arrays(xs, ys, params.get("smoothing_factor", 0.5))
     zipped = F.arrays_zip(F.col("_rows").alias("r"), sm.alias("s"))
     exploded = grouped.select(*by, F.inline(zipped))
     return exploded.select(*by, *[F.col("r")[c].alias(c) for c in rest], F.col("s").alias(out))
@@ -258,7 +230,21 @@ def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Se
     """
     out = out or f"smoothed_{value_col}"
     by = list(by)
-    a, keep = float(alpha), 1.0 - float(alpha)
+    a, keep, one, zero = _lit(alpha), _lit(1.0 - float(alpha)), _lit(1.0), _lit(0.0)
+    blocks, rest = _blocks(df, by, order, block_size)
+    v = "kr.`" + value_col.replace("`", "``") + "`"
+    local = F.expr(
+        f"aggregate(_rows, named_struct('l', {zero}, 'prod', {one}, "
+        f"'outs', CAST(array() AS array<struct<l:double,prod:double>>)), (st, kr) -> CASE WHEN kr._pos = 0 THEN "
+        f"named_struct('l', {v}, 'prod', {one}, 'outs', concat(st.outs, array(named_struct('l', {v}, 'prod', {zero})))) "
+        f"ELSE named_struct('l', {a} * {v} + {keep} * st.l, 'prod', st.prod * {keep}, 'outs', concat(st.outs, "
+        f"array(named_struct('l', {a} * {v} + {keep} * st.l, 'prod', st.prod * {keep})))) END).outs"
+    )
+    return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
+
+
+def _blocks(df: DataFrame, by: list[str], order: Sequence[str], block_size: int):
+    """Rows numbered along each curve and gathered per (curve, block of positions)."""
     asc = Window.partitionBy(*by).orderBy(*order)
     numbered = (df.withColumn("_pos", F.row_number().over(asc) - 1)
                 .withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_size)).cast("long")))
@@ -266,28 +252,74 @@ def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Se
     rows = F.struct(F.col("_pos"), *[F.col(c) for c in rest])
     blocks = (numbered.repartition(*by, "_blk").groupBy(*by, "_blk")
               .agg(F.array_sort(F.collect_list(rows)).alias("_rows")))
-    v = "`" + value_col.replace("`", "``") + "`"
-    local = F.expr(
-        f"aggregate(_rows, CAST(array() AS array<double>), (kacc, kr) -> concat(kacc, array("
-        f"CASE WHEN kr._pos = 0 THEN kr.{v} ELSE {_lit(a)} * kr.{v} + {_lit(keep)} * "
-        f"coalesce(try_element_at(kacc, -1), {_lit(0.0)}) END)))"
-    )
-    blocks = blocks.withColumn("_local", local)
-    ends = blocks.select(*by, "_blk", F.size("_rows").alias("_len"), F.element_at("_local", -1).alias("_last"))
-    chained = ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_blk", "_len", "_last"))).alias("_b"))
+    return blocks, rest
+
+
+def _chain_blocks(blocks: DataFrame, by: list[str], rest: list[str], out: str) -> DataFrame:
+    """Chain per-block results: x = local + decay * (value carried in from earlier blocks).
+
+    ``blocks`` holds ``_local`` = array of ``struct(l, prod)``: the block's result from a
+    zero start and the product of its decay factors up to each row.
+    """
+    ends = blocks.select(*by, "_blk", F.element_at("_local", -1).alias("_end"))
+    chained = ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_blk", "_end"))).alias("_b"))
     carry = F.expr(
         f"aggregate(_b, named_struct('c', {_lit(0.0)}, 'ins', CAST(array() AS array<struct<blk:bigint,cin:double>>)), "
-        f"(st, kb) -> named_struct('c', power({_lit(keep)}, kb._len) * st.c + kb._last, "
+        f"(st, kb) -> named_struct('c', kb._end.prod * st.c + kb._end.l, "
         f"'ins', concat(st.ins, array(named_struct('blk', kb._blk, 'cin', st.c))))).ins"
     )
-    carried = chained.select(*by, F.inline(carry)).withColumnRenamed("blk", "_blk")
-    exploded = blocks.select(*by, "_blk", F.inline(F.arrays_zip(F.col("_rows").alias("r"), F.col("_local").alias("l"))))
-    joined = exploded.join(carried, [*[exploded[b].eqNullSafe(carried[b]) for b in by],
-                                     exploded["_blk"] == carried["_blk"]], "left")
-    k = F.col("r._pos") - F.col("_blk_start") + 1
-    with_start = joined.withColumn("_blk_start", exploded["_blk"] * F.lit(block_size))
-    value = F.col("l") + F.pow(F.lit(keep), k.cast("double")) * F.coalesce(F.col("cin"), F.lit(0.0))
-    return with_start.select(*[exploded[b] for b in by], *[F.col("r")[c].alias(c) for c in rest], value.alias(out))
+    keys = [f"_ck{i}" for i in range(len(by))]
+    carried = chained.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], F.inline(carry))
+    exploded = blocks.select(*by, "_blk", F.inline(F.arrays_zip(F.col("_rows").alias("r"), F.col("_local").alias("o"))))
+    cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)] + [F.col("_blk") == F.col("blk")]
+    joined = exploded.join(carried, cond, "left")
+    value = F.col("o.l") + F.col("o.prod") * F.coalesce(F.col("cin"), F.lit(0.0))
+    return joined.select(*by, *[F.col("r")[c].alias(c) for c in rest], value.alias(out))
+
+
+def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
+                measurement_noise: float = 0.1, process_noise: float = 0.001, out: str | None = None,
+                block_size: int = 4096) -> DataFrame:
+    """Forward scalar Kalman filter of each curve's rows as a two-level scan.
+
+    The filter state is linear in the measurements and its gain depends only on the
+    position, so the variance entering each block is computed from the block index alone
+    (only for curves longer than one block), each block filters from a zero state, and the
+    block ends are chained per curve. Curves shorter than a block give exactly the plain
+    recursion.
+    """
+    out = out or f"smoothed_{value_col}"
+    by = list(by)
+    r, qn, one, zero = _lit(measurement_noise), _lit(process_noise), _lit(1.0), _lit(0.0)
+    blocks, rest = _blocks(df, by, order, block_size)
+    step = f"(({one} - (kv + {qn}) / ((kv + {qn}) + {r})) * (kv + {qn}))"
+    # Variance after the last row of each block but the final one: data-free, per curve.
+    entering = F.expr(
+        f"CASE WHEN _maxb = 0 THEN CAST(array() AS array<struct<blk:bigint,pin:double>>) ELSE "
+        f"aggregate(sequence(CAST(0 AS BIGINT), _maxb - 1), named_struct('p', {one}, "
+        f"'ins', CAST(array() AS array<struct<blk:bigint,pin:double>>)), (st, kb) -> named_struct("
+        f"'p', aggregate(sequence(1, CASE WHEN kb = 0 THEN {block_size - 1} ELSE {block_size} END), st.p, "
+        f"(kv, ki) -> {step}), "
+        f"'ins', concat(st.ins, array(named_struct('blk', kb + 1, 'pin', aggregate(sequence(1, "
+        f"CASE WHEN kb = 0 THEN {block_size - 1} ELSE {block_size} END), st.p, (kv, ki) -> {step})))))).ins END"
+    )
+    keys = [f"_pk{i}" for i in range(len(by))]
+    pins = (blocks.groupBy(*by).agg(F.max("_blk").alias("_maxb"))
+            .select(*[F.col(b).alias(k) for b, k in zip(by, keys)], F.inline(entering)))
+    cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)] + [F.col("_blk") == F.col("blk")]
+    blocks = blocks.join(pins, cond, "left").select(*by, "_blk", "_rows", "pin")
+    v = "kr.`" + value_col.replace("`", "``") + "`"
+    pp = f"(st.p + {qn})"
+    k = f"({pp} / ({pp} + {r}))"
+    local = F.expr(
+        f"aggregate(_rows, named_struct('l', {zero}, 'p', coalesce(pin, {one}), 'prod', {one}, "
+        f"'outs', CAST(array() AS array<struct<l:double,prod:double>>)), (st, kr) -> CASE WHEN kr._pos = 0 THEN "
+        f"named_struct('l', {v}, 'p', st.p, 'prod', {one}, 'outs', concat(st.outs, array(named_struct('l', {v}, "
+        f"'prod', {zero})))) ELSE named_struct('l', st.l + {k} * ({v} - st.l), 'p', ({one} - {k}) * {pp}, "
+        f"'prod', st.prod * ({one} - {k}), 'outs', concat(st.outs, array(named_struct('l', st.l + {k} * ({v} - st.l), "
+        f"'prod', st.prod * ({one} - {k}))))) END).outs"
+    )
+    return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
 
 
 def savgol_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],

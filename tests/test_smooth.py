@@ -4,6 +4,7 @@ import pytest
 from curvesmith.operators.smooth import (
     _smoothing_spline_values,
     exponential_rows,
+    kalman_rows,
     savgol_weights,
     smooth_curves,
     yoy_rates,
@@ -96,3 +97,23 @@ def test_exponential_blocks_chain_like_the_recursion(spark):
         for v in ys[1:]:
             s.append(0.3 * v + 0.7 * s[-1])
         assert [got[(curve, i)] for i in range(len(ys))] == pytest.approx(s, rel=1e-12, abs=1e-12)
+
+
+def test_kalman_blocks_chain_like_the_recursion(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for curve, n in (("a", 17), ("b", 1), ("c", 4)):
+        ys = rng.normal(size=n).round(4)
+        rows += [(curve, i, float(y)) for i, y in enumerate(ys)]
+    df = spark.createDataFrame(rows, "k string, id int, y double").repartition(3)
+    got = {(r.k, r.id): r.smoothed_y for r in kalman_rows(df, ["k"], "y", ["id"], block_size=3).collect()}
+    for curve in ("a", "b", "c"):
+        ys = [y for k, _, y in rows if k == curve]
+        x, p, s = ys[0], 1.0, [ys[0]]
+        for v in ys[1:]:
+            pp = p + 0.001
+            g = pp / (pp + 0.1)
+            x = x + g * (v - x)
+            p = (1 - g) * pp
+            s.append(x)
+        assert [got[(curve, i)] for i in range(len(ys))] == pytest.approx(s, rel=1e-12, abs=1e-12)
