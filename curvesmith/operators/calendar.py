@@ -50,12 +50,15 @@ def business_calendar(holidays: DataFrame, start, end, codes: list[str] | None =
 
 
 def calendar_around(dates: DataFrame, date_col: str, holidays: DataFrame, code: str,
-                    margin_days: int = 45) -> DataFrame:
-    """The calendar ``code`` over the span of ``dates`` widened by ``margin_days`` each side.
+                    steps=0) -> DataFrame:
+    """The calendar ``code`` over the span of ``dates``, wide enough to move each by ``steps`` business days.
 
-    The span comes from a lazy min/max aggregate, so no job runs while planning.
+    ``steps`` is a number or a column of ``dates``. The span and the largest step come from a
+    lazy aggregate, so no job runs while planning.
     """
-    span = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
+    step = F.lit(steps) if isinstance(steps, int) else col_of(steps)
+    span = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"), F.max(F.abs(step)).alias("most"))
+    margin_days = (F.lit(45) + 2 * F.coalesce("most", F.lit(0))).cast("int")
     days = span.select(
         F.lit(code).alias("calendar_code"),
         F.explode(F.sequence(F.date_sub("lo", margin_days), F.date_add("hi", margin_days))).alias("cal_date"),

@@ -176,12 +176,6 @@ def spline_model(knots: str) -> Column:
     return F.expr(model_sql(q(knots)))
 
 
-def linear_at(knots: str, t: str, *, log: bool = False) -> Column:
-    """Piecewise linear value of the knots column ``knots`` at the SQL expression ``t``."""
-    k = q(knots)
-    return F.expr(linear_sql(f"transform({k}, ke -> ke.x)", f"transform({k}, ke -> ke.y)", t, log=log))
-
-
 def check_method(method: str) -> str:
     if method not in METHODS:
         raise ValueError(f"unknown interpolation method {method!r}; expected one of {METHODS}")

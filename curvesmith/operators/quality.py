@@ -224,9 +224,6 @@ class RuleSet:
     def curve(self) -> tuple[str, ...]:
         return tuple(k for k in self.key if k != self.order_col)
 
-    def with_n_std(self, n_std: float) -> "RuleSet":
-        return RuleSet(**{**self.__dict__, "n_std": n_std})
-
 
 RULE_SETS = {
     "IR": RuleSet(

@@ -5,25 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvesmith.functions import month_start, tenor_years
+from curvesmith.operators.quality import RuleSet, quality_gate
 
 
-def clean_quotes(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def clean_quotes(df: DataFrame, key: Sequence[str] | None = None, rules: RuleSet | None = None) -> DataFrame:
     """Drop fully identical rows (NULL equals NULL, NaN equals NaN, text compared exactly).
 
     ``key`` may name columns that already identify a row's full content - for a quote feed
     whose replays repeat their message id with identical values, ``["quote_id"]`` gives the
-    same rows while hashing one column instead of all of them.
+    same rows while hashing one column instead of all of them. With ``rules`` the cleaned rows
+    must also pass the quality gate; if they don't, an error names the first rule that fails.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
-
-
-def with_tenor_years(df: DataFrame, label: str = "tenor", out: str = "tenor_years") -> DataFrame:
-    return df.withColumn(out, tenor_years(label))
-
-
-def with_month(df: DataFrame, date_col: str, out: str = "monthlydate") -> DataFrame:
-    return df.withColumn(out, month_start(date_col))
+    clean = df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    if rules:
+        verdict = quality_gate(clean, rules).first()
+        if not verdict["passed"]:
+            raise ValueError(f"cleaned quotes failed the {rules.name} rules at {verdict['failed_rule']!r}")
+    return clean
 
 
 def latest_restatements(df: DataFrame, point: Sequence[str],

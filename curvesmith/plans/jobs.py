@@ -132,9 +132,9 @@ def normalize_tenors(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.distinct().withColumn("tenor_years", fn.tenor_years("label"))
 
 
-def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit quotes without fully identical rows."""
-    return quotes.clean_quotes(read_table(spark, data_dir, "credit_quotes"))
+def clean_quotes(spark: SparkSession, data_dir: str, rules: quality.RuleSet | None = None) -> DataFrame:
+    """Credit quotes without fully identical rows; with a rule set, only if they pass it."""
+    return quotes.clean_quotes(read_table(spark, data_dir, "credit_quotes"), rules=rules)
 
 
 def yoy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +269,7 @@ def _trade_dates(spark, data_dir):
 
 def _shift(spark, data_dir, code, n, out, direction):
     dates = _trade_dates(spark, data_dir)
-    margin = 45 + 2 * abs(n) if isinstance(n, int) else 45
-    cal = calendar.calendar_around(dates, "trade_date", read_table(spark, data_dir, "holiday_calendar"), code, margin)
+    cal = calendar.calendar_around(dates, "trade_date", read_table(spark, data_dir, "holiday_calendar"), code, n)
     return calendar.shift_business_days(dates, "trade_date", cal, n, out, direction).select("trade_date", out)
 
 
@@ -284,8 +283,8 @@ def roll_backward(spark: SparkSession, data_dir: str, code: str = "TGT") -> Data
     return _shift(spark, data_dir, code, 0, "previous_business_day", "backward")
 
 
-def settlement_dates(spark: SparkSession, data_dir: str, n: int = 2, code: str = "TGT") -> DataFrame:
-    """Each distinct trade date moved on by n business days."""
+def settlement_dates(spark: SparkSession, data_dir: str, n=2, code: str = "TGT") -> DataFrame:
+    """Each distinct trade date moved on by n business days; n is a number or a column over trade_date."""
     return _shift(spark, data_dir, code, n, "settlement_date", "forward")
 
 
@@ -578,13 +577,14 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily run, sources and sinks
 RUN_DATE = "2025-06-30"
+SNAPSHOT_DATE = "2024-03-04"
 
 
 def _class_tables(spark, data_dir):
     return {c: read_table(spark, data_dir, t) for c, t in CLASS_TABLES.items()}
 
 
-def quote_snapshot(spark: SparkSession, data_dir: str, trade_date: str = RUN_DATE, asset_class: str = "IR") -> DataFrame:
+def quote_snapshot(spark: SparkSession, data_dir: str, trade_date: str = SNAPSHOT_DATE, asset_class: str = "IR") -> DataFrame:
     """One trade date of an asset class's quotes, refused when they fail the input gate."""
     return daily.quote_snapshot(_class_tables(spark, data_dir), trade_date, (asset_class,))[asset_class]
 
@@ -595,7 +595,7 @@ def daily_curve_run(spark: SparkSession, data_dir: str, trade_date: str = RUN_DA
     root = out_dir or workspace.new_work_dir(spark, "daily_curve_run")
     return daily.daily_curve_run(
         spark, _class_tables(spark, data_dir), trade_date, run_ts, f"{root}/curves", f"{root}/curve_metrics",
-        classes, read_table(spark, data_dir, "fx_vol_quotes"),
+        classes, read_table(spark, data_dir, "fx_vol_quotes"), audit_path=f"{root}/run_audit",
     )
 
 
@@ -661,9 +661,8 @@ def run_history(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31", o
     root = out_dir or workspace.new_work_dir(spark, "run_audit")
     runs = read_table(spark, data_dir, "job_runs")
     sinks.append_audit(runs, f"{root}/audit")
-    kept = sinks.retained_snapshot(spark, f"{root}/audit", f"{root}/retained",
-                                   lambda df: monitor.within_retention(df, as_of))
-    return kept.select(*runs.columns)
+    sinks.purge_audit(spark, f"{root}/audit", f"{root}/staging", lambda df: monitor.within_retention(df, as_of))
+    return spark.read.parquet(f"{root}/audit").select(*runs.columns)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -692,7 +691,7 @@ def combine_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_curve_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rate curves with the credit spread columns joined on month."""
     return combine.merge_curve_values(
-        [rate_curve(spark, data_dir), credit_curve(spark, data_dir)], "month", list(curves.CREDIT_COLUMNS)
+        [rate_curve(spark, data_dir), credit_curve(spark, data_dir)], curves.CREDIT_COLUMNS
     )
 
 

@@ -1,5 +1,7 @@
 """Ingestion of stored quote files and of JSON instrument files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,6 +30,15 @@ def _readable_as(stored: DataType, declared: DataType) -> bool:
     return stored == declared or stored in _WIDENINGS.get(declared, ())
 
 
+def _file_problems(spark: SparkSession, file: str, schema: StructType) -> list[str]:
+    """How one stored file departs from the declared columns."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+    missing = [f"{file}: missing column {f.name}" for f in schema.fields if f.name not in stored]
+    return missing + [
+        f"{file}: column {f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+        for f in schema.fields if f.name in stored and not _readable_as(stored[f.name], f.dataType)]
+
+
 def read_quote_files(
     spark: SparkSession,
     path: str,
@@ -38,21 +49,15 @@ def read_quote_files(
 ) -> DataFrame:
     """Read Parquet quote files under a declared schema, keeping dates within [lo, hi].
 
-    The stored schema comes from the file footers (no data is read) and is checked first:
-    a declared column that is missing or stored as an incompatible type raises before any
-    output. Extra stored columns are ignored. Without bounds every row is kept, NULL dates
+    The footer of every file is checked first (no data is read): a declared column that any
+    file lacks or stores as an incompatible type raises before any output. Extra stored columns are ignored. Without bounds every row is kept, NULL dates
     included; values and text are not altered.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for f in schema.fields:
-        if f.name not in stored:
-            problems.append(f"missing column {f.name}")
-        elif not _readable_as(stored[f.name], f.dataType):
-            problems.append(f"column {f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}")
+    df = spark.read.schema(schema).parquet(path)
+    with ThreadPoolExecutor(16) as pool:
+        problems = [p for found in pool.map(lambda file: _file_problems(spark, file, schema), df.inputFiles()) for p in found]
     if problems:
-        raise ValueError(f"{path}: " + "; ".join(problems))
-    df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        raise ValueError("; ".join(problems))
     d = F.col(date_col)
     if lo is not None:
         df = df.where(d >= F.lit(lo).cast("date"))

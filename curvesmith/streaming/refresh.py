@@ -29,7 +29,7 @@ def refresh_batch(batch: DataFrame, landing_path: str, output_path: str,
     spark = batch.sparkSession
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch.write.mode("append").partitionBy("trade_date").parquet(landing_path)
+        batch.hint("rebalance", "trade_date").write.mode("append").partitionBy("trade_date").parquet(landing_path)
         dates = [r[0] for r in batch.select("trade_date").where(F.col("trade_date").isNotNull()).distinct().collect()]
     finally:
         batch.unpersist()
