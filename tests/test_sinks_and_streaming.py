@@ -3,6 +3,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curvesmith.operators.quality import RULE_SETS
 from curvesmith.plans.curves import survival_curve
@@ -72,7 +73,7 @@ def test_quote_file_ingest_checks_schema(spark, workdir, sf001):
     assert df.where(~F.col("trade_date").between("2025-01-01", "2025-06-30")).count() == 0
     assert ingest.read_quote_files(spark, path, SCHEMAS["credit_quotes"]).count() == read_table(
         spark, sf001, "credit_quotes").count()
-    wrong = SCHEMAS["credit_quotes"].add("missing_col", "string")
+    wrong = StructType([*SCHEMAS["credit_quotes"], StructField("missing_col", StringType())])
     with pytest.raises(ValueError):
         ingest.read_quote_files(spark, path, wrong)
 
