@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from curvesmith.llm.textarrays import LOWER, list_array, mix, prefix_hashes, spa
 
 SKETCH_SIZE = 32
 LEAST_SHARE = 0.4
-PAIRS_PER_ROW = 8
+SHORT_LIST = 32
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -91,34 +91,68 @@ def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _lists(sets: DataFrame, column: str, share: float) -> DataFrame:
-    """Inverted lists (value, id, size): each set stands in the lists of its rarest values.
+    """Inverted lists (value, id, size, rest, centre): each set stands in the lists of its rarest values.
 
     Two sets that share at least ``share`` of the values of either share one of the rarest
     ones, if all order values alike, by frequency. Values that only one set has link nothing,
-    but count among its rarest.
+    but count among its rarest. ``rest`` is how many values of the set come after this one in
+    that order; ``centre`` is high for a set that has most of its values in common with many.
     """
     values = sets.select("id", "size", F.size(column).alias("n"), F.explode(column).alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("f")).where("f > 1")
     own = W.partitionBy("id")
     ranked = (values.join(common, "value")
               .withColumn("place", F.row_number().over(own.orderBy("f", "value")))
-              .withColumn("alone", F.col("n") - F.count("*").over(own)))
-    return (ranked.where(F.col("alone") + F.col("place") <= F.col("n") - F.ceil(F.col("n") * share) + 1)
-            .select("value", "id", "size"))
+              .withColumn("rest", F.count("*").over(own) - F.col("place"))
+              .withColumn("centre", F.sum(F.log("f")).over(own) / F.col("n")))
+    return (ranked.where(F.col("rest") + 1 >= F.ceil(F.col("n") * share))
+            .select("value", "id", "size", "rest", "centre"))
 
 
-def _similar(pairs: DataFrame, kept: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are at least ``percent`` per cent alike."""
-    side = lambda t, c, x: t.select(F.col("id").alias(x), F.col(c).alias(f"{c}_{x}"))
-    both = pairs.join(side(kept, "sketch", "a"), "a").join(side(kept, "sketch", "b"), "b")
+def _side(table: DataFrame, column: str, end: str) -> DataFrame:
+    return table.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}"))
+
+
+def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that may be alike by the sketch of their union."""
+    both = pairs.join(_side(signed, "sketch", "a"), "a").join(_side(signed, "sketch", "b"), "b")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    likely = both.where(shared >= F.ceil(F.size(union) * LEAST_SHARE)).select("a", "b")
-    whole = likely.join(side(sets, "shingles", "a"), "a").join(side(sets, "shingles", "b"), "b")
+    return both.where(shared >= F.ceil(F.size(union) * LEAST_SHARE)).select("a", "b")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are at least ``percent`` per cent alike."""
+    whole = pairs.join(_side(sets, "shingles", "a"), "a").join(_side(sets, "shingles", "b"), "b")
     inter = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return whole.where(100 * inter >= percent * (F.size("shingles_a") + F.size("shingles_b") - inter)).select("a", "b")
 
 
+def _pairs(a: DataFrame, b: DataFrame, match: Column, percent: int) -> DataFrame:
+    """The distinct pairs (a, b), smaller id first, of members of one list that ``match`` and whose sizes allow a link."""
+    sizes = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    return (a.alias("a").join(b.alias("b"), (F.col("a.value") == F.col("b.value")) & match & sizes)
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+
+
+def _group_links(sets: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all alike ``sets`` of large groups, though not every pair of them.
+
+    Each list of whole sets first compares its most central member with the others, which
+    joins most of a group of near copies at once. Then members of different components are
+    compared, where the values that both have left after the shared one allow a link.
+    """
+    lists = saved(_lists(sets.withColumn("size", F.size("shingles")), "shingles", percent / 100), "lists")
+    centres = lists.groupBy("value").agg(F.max_by(F.struct("id", "size"), F.struct("centre", "id")).alias("c")).select("value", "c.*")
+    near = saved(_similar(_likely(_pairs(lists, centres, F.col("a.id") != F.col("b.id"), percent), signed), sets, percent), "links")
+    open_ = lists.join(components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = open_.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = saved(open_.join(several, "value", "left_semi"), "lists")
+    enough = (100 + percent) * (1 + F.least("a.rest", "b.rest")) >= percent * (F.col("a.size") + F.col("b.size"))
+    apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.id") < F.col("b.id")) & enough
+    return near.union(_similar(_likely(_pairs(open_, open_, apart, percent), signed), sets, percent))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` per cent alike, directly or over others.
@@ -128,10 +162,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     more. NULL, empty and blank texts have no shingles and are linked with nothing; repeated
     rows of an id count once. Other columns are ignored.
 
-    Links are looked for list by list, and only between classes not yet in one component. While
-    that leaves many pairs, each list compares one class with the rest of it, which joins a large
-    group in a few steps, and lists of whole sets take the place of those of sketches, as they
-    part documents that have only a passage in common. At last all pairs that are left are compared.
+    Classes that share a short list are compared pair by pair. Members of long lists, which come
+    from large groups or from passages that many documents hold, get lists of their whole sets
+    instead: these part documents that have only a passage in common.
     """
     if percent < 80:
         raise ValueError("similarities under 80 per cent need larger sketches")
@@ -139,40 +172,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     by_set = ["size", "print1", "print2"]
     first = signed.where("size > 0").groupBy(*by_set).agg(F.min("id").alias("first"))
     classes = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    lists = saved(_lists(classes, "sketch", LEAST_SHARE), "lists")
-    candidates = lists.select("id").distinct()
-    kept = saved(classes.join(candidates, "id", "left_semi").select("id", "sketch"), "sketches")
+    lists = saved(_lists(classes, "sketch", LEAST_SHARE).select("value", "id", "size"), "lists")
+    lengths = lists.groupBy("value").agg(F.count("*").alias("n"))
+    short = lists.join(lengths.where(F.col("n").between(2, SHORT_LIST)), "value", "left_semi")
+    grouped = lists.join(lengths.where(F.col("n") > SHORT_LIST), "value", "left_semi").select("id").distinct()
+    grouped = saved(grouped, "grouped")
+    likely = saved(_likely(_pairs(short, short, F.col("a.id") < F.col("b.id"), percent), classes), "pairs")
+
+    compared = likely.select(F.explode(F.array("a", "b")).alias("id")).union(grouped).distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = saved(_whole_sets(texts.join(candidates, "id", "left_semi"), width).dropDuplicates(["id"]), "sets")
-
-    joined = classes.sparkSession.createDataFrame([], "id long, component long")
-    step, done = 0, False
-    while not done:
-        here = lists.join(joined, "id", "left").select("value", "id", "size", F.coalesce("component", "id").alias("component"))
-        split = (here.groupBy("value", "component").agg(F.count("*").alias("n"))
-                 .groupBy("value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"))
-                 .where("parts > 1"))
-        lists = saved(here.join(split.select("value"), "value", "left_semi"), "lists")
-        pairs_left, rows = lists.groupBy("value", "component").agg(F.count("*").alias("n")).groupBy("value").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).agg(
-            F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
-        done = (pairs_left or 0) <= PAIRS_PER_ROW * (rows or 0) or step > 1 and found * 100 < rows
-        a, b = lists.alias("a"), lists.alias("b")
-        if not done:
-            b = lists.groupBy("value").agg(F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", F.pmod("value", F.lit(4)), F.lit(step))).alias("b")).select("value", "b.*").alias("b")
-        alike_in_size = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
-        order = F.col("a.id") < F.col("b.id") if done else F.lit(True)
-        pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.component") != F.col("b.component")) & order & alike_in_size)
-        pairs = pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-        links = saved(_similar(pairs, kept, sets, percent), "similar")
-        found = links.count()
-        if found:
-            joined = components(links.union(joined))
-        lists = lists.drop("component")
-        if not done and step == 0:
-            unsettled = sets.join(lists.select("id").distinct(), "id", "left_semi").withColumn("size", F.size("shingles"))
-            lists = _lists(unsettled, "shingles", percent / 100)
-        step += 1
+    sets = saved(_whole_sets(texts.join(compared, "id", "left_semi"), width).dropDuplicates(["id"]), "sets")
+    links = _similar(likely, sets, percent).union(_group_links(sets.join(grouped, "id", "left_semi"), classes, percent))
+    joined = components(links)
 
     first = first.join(joined.withColumnRenamed("id", "first"), "first", "left").select(
         *by_set, F.coalesce("component", "first").alias("component"))
