@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     signed = saved(sketches(docs, width, id_col, text_col), "sketches")
     by_set = ["size", "print1", "print2"]
     first = signed.where("size > 0").groupBy(*by_set).agg(F.min("id").alias("first"))
-    classes = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    classes = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    classes = saved(classes.select("id", "size", "sketch").dropDuplicates(["id"]), "classes")
     lists = saved(_lists(classes, "sketch", LEAST_SHARE).select("value", "id", "size"), "lists")
     lengths = lists.groupBy("value").agg(F.count("*").alias("n"))
     short = lists.join(lengths.where(F.col("n").between(2, SHORT_LIST)), "value", "left_semi")

@@ -44,9 +44,9 @@ def copies():
     return texts + texts[:5] + [passage + " " + " ".join(rng.choices(words, k=rng.randint(3, 40))) for _ in range(40)] + ODD
 
 
-@pytest.mark.parametrize("pairs_per_row", [0, 8])
-def test_near_duplicates(spark, copies, monkeypatch, pairs_per_row):
-    monkeypatch.setattr("curvesmith.llm.neardup.PAIRS_PER_ROW", pairs_per_row)
+@pytest.mark.parametrize("short_list", [1, 4, 32])
+def test_near_duplicates(spark, copies, monkeypatch, short_list):
+    monkeypatch.setattr("curvesmith.llm.neardup.SHORT_LIST", short_list)
     sets = []
     for t in copies:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER))
