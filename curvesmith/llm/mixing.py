@@ -1,70 +1,59 @@
 """Interleaving sources by target weights with Pfair scheduling.
 
-Each source's documents fill blocks of equal size. Block i of a source with weight w is released at
-slot i/w and due by slot (i+1)/w; every slot goes to the released block that is due first. So at
-every moment each source has had its share to within one block. Weights are kept as whole shares of
-a period, which makes the schedule repeat: one period is worked out, and each document finds its
-slot from its block number alone.
+Each source's documents fill blocks of equal size. In an ideal mix all sources flow at once, each
+at its weight's share of the sources that still have blocks. A block is released when the ideal mix
+begins it and due when the ideal mix has finished it; every slot goes to the released block that is
+due first. So at every moment each source has had its share to within one block, however long the
+mix is and however small a weight.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 65_536
-PERIOD = 1_000
 MAX_SOURCES = 500
 BUCKET_ROWS = 20_000
 
 
-def period_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole shares of a period of at least ``period`` slots, nearest to the weights and none under 1."""
-    period = max(period, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], s))[:max(0, period - sum(shares.values()))]:
-        shares[s] += 1
-    return shares
-
-
-def pfair_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period, by earliest deadline among the released blocks."""
-    period = sum(shares.values())
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    waiting = [(0, s) for s in sorted(shares)]
-    ready: list[tuple[int, str]] = []
-    for t in range(period):
-        while waiting and waiting[0][0] <= t:
-            _, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // shares[s]), s))
-        _, s = heapq.heappop(ready)
-        slots[s].append(t)
-        if len(slots[s]) < shares[s]:
-            heapq.heappush(waiting, (len(slots[s]) * period // shares[s], s))
-    return slots
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Rows (source, first block, end block, first slot, period, slots in a period) that place all blocks.
+def ideal_times(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """When the ideal mix begins and ends each block, in slots; the first source's blocks come first.
 
     When a source has no block left, the others go on at the same weights among themselves.
     """
-    done, base, rows = dict.fromkeys(blocks, 0), 0, []
-    while left := {s: blocks[s] - done[s] for s in blocks if blocks[s] > done[s]}:
-        slots = pfair_slots(period_shares({s: weights[s] for s in left}, period))
-        length = sum(map(len, slots.values()))
-        end = 1 + min((n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] for s, n in left.items())
-        for s in left:
-            served = end // length * len(slots[s]) + sum(t < end % length for t in slots[s])
-            rows.append((s, done[s], done[s] + served, base, length, slots[s]))
-            done[s] += served
-        base += end
-    return rows
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    going = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)
+    clock, slots = np.append(0, ends[order]), np.append(0, np.cumsum(blocks[order]) + going * ends[order])
+    number = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    rate = np.repeat(weights, blocks)
+    return np.interp(number / rate, clock, slots), np.interp((number + 1) / rate, clock, slots)
+
+
+def pfair_slots(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The slot of each block, by earliest deadline among the released blocks; the first source's blocks come first."""
+    release, due = ideal_times(blocks, weights)
+    by_due, by_release = np.argsort(due, kind="stable"), np.argsort(release, kind="stable")
+    rank = np.empty(len(due), np.int64)
+    rank[by_due] = np.arange(len(due))
+    # A slot always has a block to take, also where rounding puts a release just behind it.
+    slots = np.arange(1, len(due) + 1)
+    released = np.maximum(np.searchsorted(release[by_release], slots), slots)
+    arriving, ready, served, at = rank[by_release], [], np.empty(len(due), np.int64), 0
+    for t, end in enumerate(released):
+        for r in arriving[at:end].tolist():
+            heapq.heappush(ready, r)
+        at = end
+        served[t] = heapq.heappop(ready)
+    out = np.empty(len(due), np.int64)
+    out[by_due[served]] = np.arange(len(due))
+    return out
 
 
 def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5, block_bytes: int = BLOCK_BYTES,
@@ -72,8 +61,8 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     """Give every document its place in a mix of the sources: ``doc_id``, ``source``, ``block``, ``slot`` and ``place``.
 
     Read in the order of ``slot`` and ``place``, each source has had its weight of the blocks to
-    within one block, until the first source runs out; then the rest share its part. No document is
-    dropped or repeated. ``weights`` has a positive weight per source; by default each source weighs
+    within one block; when a source runs out, the rest share its part by their weights. No document
+    is dropped or repeated. ``weights`` has a positive weight per source; by default each source weighs
     its bytes to the power ``power``, which favours small sources. A block is ``block_bytes`` of
     text; a longer document takes as many. Documents of a source are in a random order fixed by
     their ids. A NULL source counts as ``''`` and a NULL or empty text as one byte; other columns
@@ -85,14 +74,18 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     buckets = -(-docs.count() // BUCKET_ROWS) or 1
     rows = rows.withColumn("key", F.xxhash64("doc_id")).withColumn("bucket", F.pmod("key", F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
-    totals = {r["source"]: r["size"] for r in sums.groupBy("source").agg(F.sum("size").alias("size")).take(MAX_SOURCES + 1)}
+    totals = sums.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).toPandas().sort_values("source")
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
-    weights = weights or {s: n ** power for s, n in totals.items()}
-    if missing := [s for s in totals if not weights.get(s, 0) > 0]:
+    names, sizes = totals["source"].tolist(), totals["size"].to_numpy(np.int64)
+    shares = np.array([weights.get(s, 0) for s in names], float) if weights else sizes.astype(float) ** power
+    if missing := [s for s, w in zip(names, shares) if not w > 0]:
         raise ValueError(f"no positive weight for {missing[:5]}")
-    plan = spark.createDataFrame(schedule({s: -(-n // block_bytes) for s, n in totals.items()}, weights),
-                                 "source string, first long, end long, base long, period long, slots array<long>")
+    blocks = -(-sizes // block_bytes)
+    owner = np.repeat(np.arange(len(names)), blocks)
+    plan = spark.createDataFrame(pa.table({
+        "source": pa.array(names, pa.string()).take(pa.array(owner)), "block": np.arange(len(owner)) - (np.cumsum(blocks) - blocks)[owner],
+        "slot": pfair_slots(blocks, shares)}), "source string, block long, slot long")
 
     earlier = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     begins = sums.select("source", "bucket", earlier(W.partitionBy("source").orderBy("bucket")).alias("begin"))
@@ -100,8 +93,4 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     placed = (rows.withColumn("at", earlier(inner)).join(begins, ["source", "bucket"])
               .select("doc_id", "source", (F.col("begin") + F.col("at")).alias("at")))
     placed = placed.select("doc_id", "source", F.floor(F.col("at") / block_bytes).alias("block"), (F.col("at") % block_bytes).alias("place"))
-    # At most a row per source and phase: MAX_SOURCES bounds what is broadcast.
-    mixed = placed.join(F.broadcast(plan), "source").where("block >= first and block < end")
-    i, share = F.col("block") - F.col("first"), F.size("slots")
-    slot = F.col("base") + F.floor(i / share) * F.col("period") + F.get("slots", (i % share).cast("int"))
-    return mixed.select("doc_id", "source", "block", slot.alias("slot"), "place")
+    return placed.join(plan, ["source", "block"]).select("doc_id", "source", "block", "slot", "place")

@@ -2,14 +2,14 @@
 
 import hashlib
 import random
-from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from curvesmith.llm.chat import conversation_digests, fold_events
 from curvesmith.llm.language import identify_language, language_prototypes
-from curvesmith.llm.mixing import interleave_sources, period_shares, pfair_slots, schedule
+from curvesmith.llm.mixing import interleave_sources, pfair_slots
 from curvesmith.llm.neighbours import nearest
 from curvesmith.llm.quality import score_quality
 from curvesmith.llm.rans import decode, encode, frequency_table
@@ -69,16 +69,31 @@ def test_events_fold_into_messages(spark):
     assert [(r.role, r.text) for r in got] == [("user", "hi!"), ("assistant", "good")]
 
 
-def test_sources_keep_their_share(spark):
-    shares = period_shares({"a": 0.62, "b": 0.3, "c": 0.08}, 100)
-    slots = {t: s for s, own in pfair_slots(shares).items() for t in own}
-    served = Counter()
-    for t in range(100):
-        served[slots[t]] += 1
-        assert all(abs(served[s] - (t + 1) * n / 100) < 1 for s, n in shares.items())
-    plan = schedule({"a": 7, "b": 30, "c": 1}, {"a": 1, "b": 1, "c": 1}, 10)
-    placed = [base + (b - first) // len(own) * period + own[(b - first) % len(own)] for _, first, end, base, period, own in plan for b in range(first, end)]
-    assert sorted(placed) == list(range(38))
+@pytest.mark.parametrize("blocks, weights", [
+    ([62_000, 30_000, 8_000], [0.62, 0.3, 0.08]),
+    ([50_000, 40_000, 9_000, 7], [0.61803, 0.3, 0.08167, 0.0003]),
+    ([7, 30, 1], [1, 1, 1]),
+    ([20_000, 3_000, *range(1, 300)], [141, 55, *np.arange(1, 300) ** 0.5]),
+])
+def test_sources_keep_their_share(blocks, weights):
+    slots = pfair_slots(np.array(blocks), np.array(weights, float))
+    assert sorted(slots) == list(range(sum(blocks)))
+    owner = np.empty(len(slots), int)
+    owner[slots] = np.repeat(np.arange(len(blocks)), blocks)
+    ends = np.array(blocks) / weights
+    first_out = int(ends.min() * sum(weights))
+    for s, w in enumerate(weights):
+        own = slots[sum(blocks[:s]):sum(blocks[:s + 1])]
+        assert (np.diff(own) > 0).all()
+        served = np.cumsum(owner == s)[:first_out]
+        assert np.all(np.abs(served - np.arange(1, first_out + 1) * w / sum(weights)) < 1 + 1e-6)
+    for clock in np.linspace(0, ends.max(), 200):
+        ideal = np.minimum(blocks, clock * np.array(weights))
+        served = np.bincount(owner[:int(ideal.sum())], minlength=len(blocks))
+        assert np.all(np.abs(served - ideal) < 2)
+
+
+def test_every_document_has_a_place(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 50), "abc"[i % 3] if i % 7 else None) for i in range(500)], "doc_id long, text string, source string")
     assert sorted(r.doc_id for r in interleave_sources(docs, block_bytes=100).collect()) == list(range(500))
     assert interleave_sources(docs.limit(0)).count() == 0
