@@ -102,7 +102,7 @@ def _matches(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
     ranked = saved(terms.join(lengths, "term").withColumn("found", F.count("*").over(whole)).where("found = length")
                    .withColumn("rank", F.row_number().over(whole.orderBy("f", "offset"))), "terms")
     begins = saved(postings.join(ranked.where("rank = 1"), "term")
-                   .select("window", "doc_id", (F.col("position") - F.col("offset")).alias("start")), "begins")
+                   .select("window", "doc_id", (F.col("position") - F.col("offset")).alias("start")).distinct(), "begins")
     others = begins.join(ranked.where("rank > 1").select("window", "term", "offset"), "window").withColumn(
         "due", F.col("start") + F.col("offset"))
     if slop:

@@ -85,6 +85,8 @@ def test_contamination_and_proximity(spark):
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
     assert got == {0: (5, 5, 2, digest("1,2"), True), 1: (0, 0, 0, digest(""), False), 2: (0, 0, 0, digest(""), False),
                    3: (24, 22, 2, digest("10,5"), True), 4: (0, 0, 0, digest(""), False), 5: (2, 1, 1, digest("2"), True)}
+    twice = contamination(table(spark, docs).union(table(spark, docs)), items).collect()
+    assert len(twice) == len(got) and {r.doc_id: tuple(r)[1:] for r in twice} == got
     item = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     near = table(spark, ["a q b c", "a q q q b c", "a b c"])
     assert {r.doc_id for r in find_phrases(near, item, 3, 1)[1].collect()} == {0, 2}
