@@ -18,7 +18,6 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 65_536
-MAX_SOURCES = 500
 BUCKET_ROWS = 20_000
 
 
@@ -66,7 +65,8 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     its bytes to the power ``power``, which favours small sources. A block is ``block_bytes`` of
     text; a longer document takes as many. Documents of a source are in a random order fixed by
     their ids. A NULL source counts as ``''`` and a NULL or empty text as one byte; other columns
-    are ignored, and repeated rows are kept. There may be at most ``MAX_SOURCES`` sources.
+    are ignored, and repeated rows are kept. There may be any number of sources, such as one per
+    site; the driver holds a few numbers per source and per block, never documents.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
@@ -74,9 +74,7 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     buckets = -(-docs.count() // BUCKET_ROWS) or 1
     rows = rows.withColumn("key", F.xxhash64("doc_id")).withColumn("bucket", F.pmod("key", F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
-    totals = sums.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).toPandas().sort_values("source")
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
+    totals = sums.groupBy("source").agg(F.sum("size").alias("size")).toPandas().sort_values("source")
     names, sizes = totals["source"].tolist(), totals["size"].to_numpy(np.int64)
     shares = np.array([weights.get(s, 0) for s in names], float) if weights else sizes.astype(float) ** power
     if missing := [s for s, w in zip(names, shares) if not w > 0]:

@@ -99,6 +99,12 @@ def test_every_document_has_a_place(spark):
     assert interleave_sources(docs.limit(0)).count() == 0
 
 
+def test_a_source_per_site(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('x', 60) as text", "concat('site', id % 1200) as source")
+    rows = interleave_sources(docs, block_bytes=60).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.slot for r in rows) == list(range(3000))
+
+
 def test_coder_round_trip():
     rng = np.random.default_rng(0)
     for n in (1, 70, 100_000):
