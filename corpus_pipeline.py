@@ -21,9 +21,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without a letter."""
+    """Drop documents in no language: those without a text or without a letter.
+
+    If no document names its language, none can be learnt, and all texts with a letter stay.
+    """
     found = identify_language(docs, language_prototypes(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) & F.col("score").isNotNull()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
     """Per row ``doc_id``, ``lang_pred`` and ``score``, the cosine with that language's prototype (at least 0).
 
     Ties go to the first language in alphabetical order. A text that is NULL or has no letter is
-    ``und`` with score 0, as is every text if there are no prototypes.
+    ``und`` with score 0. If there are no prototypes, all other texts are ``und`` with score NULL.
     """
     names = [UNKNOWN, *prototypes]
     table = np.array([prototypes[k] for k in names[1:]], np.float32).reshape(-1, DIMENSIONS)
@@ -105,7 +105,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
                 bundle = counts.astype(np.float32) @ vectors[distinct].astype(np.float32)
                 length = np.linalg.norm(bundle)
                 if not len(table) or not length:
-                    found.append((0, 0.0))
+                    found.append((0, None if length else 0.0))
                     continue
                 cosines = table @ bundle / length
                 best = int(np.argmax(cosines))
