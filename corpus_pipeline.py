@@ -1,8 +1,8 @@
 """From raw documents to token files in five stages.
 
 Each stage is a function of (spark, docs, sf_dir) whose result is written as Parquet and read
-again as the next one's ``docs``. All but the last keep the columns of the documents table. Rows
-without an id are never rejected.
+again as the next one's ``docs``. All but the last keep the columns of the documents table. Rows are
+told apart by where they stand in the files, so repeated and missing ids do no harm when rows are dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,20 @@ from curvesmith.llm.language import UNKNOWN, identify_language, language_prototy
 from curvesmith.llm.mixing import interleave_sources
 from curvesmith.llm.neardup import near_duplicates
 from curvesmith.llm.phrases import contamination
+from curvesmith.llm.storage import saved
 from curvesmith.llm.tokenfiles import read_tokens, write_tokens
 from curvesmith.sources.workspace import new_work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of each row's own that is the same at every reading."""
+    docs = docs if docs.inputFiles() else saved(docs, "documents")
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose key is not the ``doc_id`` of a rejected one."""
+    return rows.join(rejected.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,18 +33,25 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     If no document names its language, none can be learnt, and all texts with a letter stay.
     """
-    found = identify_language(docs, language_prototypes(docs))
-    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) & F.col("score").isNotNull()))
+    rows = _with_row_keys(docs)
+    found = identify_language(rows, language_prototypes(docs), "row_key")
+    return _without(rows, found.where((F.col("lang_pred") == UNKNOWN) & F.col("score").isNotNull()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group that shares 80 per cent of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keep one row, that of the smallest id, of each group that shares 80 per cent of its five-word shingles."""
+    rows = _with_row_keys(docs)
+    groups = near_duplicates(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    # Rows of equal ids are ordered by what they hold: their keys differ from run to run.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text", "lang", "source"), "row_key")
+    first = rows.select("row_key", order.alias("order")).join(groups, "row_key").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
-    return _without(docs, contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated"))
+    rows = _with_row_keys(docs)
+    return _without(rows, contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row_key").where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The corpus pipeline on rows without languages. All texts are made up."""
+"""The corpus pipeline on rows without languages and with repeated or missing ids. All texts are made up."""
 
 import corpus_pipeline
 
@@ -8,3 +8,12 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 def test_documents_stay_when_no_language_is_known(spark, workdir):
     docs = spark.createDataFrame([(1, "some words", None, "a"), (2, "12 !", None, "a"), (3, None, None, "b"), (4, "слова", None, "b")], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, workdir).collect()} == {1, 4}
+
+
+def test_one_row_stays_of_copies_with_equal_or_no_ids(spark, workdir):
+    text = "one two three four five six seven eight"
+    rows = [(7, text, "en", "a")] * 3 + [(None, text, "en", "a")] * 2 + [(None, "other words", "en", "a")] * 2 + [(7, "another text", "en", "b")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, workdir)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[0], rows[5], rows[7]}, key=str)
