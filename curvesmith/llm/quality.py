@@ -1,14 +1,15 @@
 """A text-quality classifier: random-indexing word vectors, pooled per document, and a small network.
 
-Words are kept in a fixed number of kinds: short words and signs by their letters, longer words by
-case, length and ending, and a word that repeats the one before it as a repetition. Each kind has a
-sparse random index vector; its word vector is the sum of the index vectors around it in the whole
-corpus. A document is the mean of its word vectors. A two-layer network learns labels from that,
-and a temperature fitted on rows kept out of training turns its output into probabilities.
+Every word of the corpus, and every run of digits or signs, has a sparse random index vector of its
+own; its word vector is the sum of the index vectors around it in the whole corpus. A word that
+repeats the one before it counts as a repetition. A document is the mean of its words' unit vectors.
+A two-layer network learns labels from that, and a temperature fitted on rows kept out of training
+turns its output into probabilities.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,30 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvesmith.llm.storage import saved
-from curvesmith.llm.textarrays import LOWER, list_array, mix, prefix_hashes, span_hashes, text_chunks
+from curvesmith.llm.textarrays import list_array, mix, prefix_hashes, span_hashes, text_chunks
 
-KINDS = 2048
 DIMENSIONS = 64
 NONZEROS = 4
 REACH = 2
-SHORT = 3
+#: Words of documents that are pooled together, with one copy of each distinct word's vector.
+GROUP_WORDS = 3_000_000
+#: Parts of word vectors are kept as whole multiples of 1 / SCALE.
+SCALE = 32_767
 
-_UPPER = np.zeros(256, bool)
-_UPPER[65:91] = True
 _CLASS = np.full(256, 3, np.uint8)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 0
 _CLASS[48:58] = 2
 _CLASS[65:91] = _CLASS[97:123] = _CLASS[128:] = 1
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Places and signs of the few entries of each kind's index vector."""
-    rng = np.random.default_rng(5)
-    return rng.integers(0, DIMENSIONS, (NONZEROS, KINDS)), rng.choice([-1.0, 1.0], (NONZEROS, KINDS))
+def _index_vectors(words: np.ndarray) -> np.ndarray:
+    """The index vector of each word, seeded by its hash."""
+    out = np.zeros((len(words), DIMENSIONS), np.int8)
+    for seed in mix(np.arange(1, NONZEROS + 1, dtype=np.uint64)):
+        drawn = mix(words.view(np.uint64) ^ seed)
+        out[np.arange(len(words)), (drawn % np.uint64(DIMENSIONS)).astype(np.int64)] += np.where(drawn >> np.uint64(63), 1, -1).astype(np.int8)
+    return out
 
 
-def _kinds(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Kinds of all words of runs of texts, and the words before each text border."""
+def _words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all words of runs of texts, 0 or 1 for repetitions, and the words before each text border."""
     for _, data, offsets in text_chunks(column):
         classes = _CLASS[data]
         first = np.ones(len(data) + 1, bool)
@@ -51,66 +55,89 @@ def _kinds(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts, ends = cuts[:-1], cuts[1:]
         keep = classes[starts] > 0 if len(starts) else np.zeros(0, bool)
         starts, ends = starts[keep], ends[keep]
-        words = span_hashes(prefix_hashes(data), starts, ends)
-        size = ends - starts
-        capitals = np.concatenate([[0], np.cumsum(_UPPER[data])])
-        case = np.where(capitals[ends] - capitals[starts] > 1, 2, _UPPER[data[starts]].astype(int))
-        ending = LOWER[data[ends - 1]].astype(np.int64)
-        shape = mix((((classes[starts].astype(np.int64) * 3 + case) * 16 + np.minimum(size, 40) // 4) * 256 + ending).astype(np.uint64))
-        kinds = (np.where(size <= SHORT, words, shape) % np.uint64(KINDS - 2)).astype(np.int64) + 2
+        words = span_hashes(prefix_hashes(data), starts, ends).view(np.int64)
         rows = np.searchsorted(starts, offsets)
         again = np.zeros(len(words), bool)
         again[1:] = words[1:] == words[:-1]
         again[rows[rows < len(words)]] = False
-        kinds[again] = classes[starts[again]] == 1
-        yield kinds, rows
+        yield np.where(again, classes[starts] == 1, words), rows
 
 
-def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The unit vectors of all kinds of words, from their neighbours in every text."""
+def word_vectors(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Per distinct ``word`` (a hash) its unit ``vector`` in parts of 1 / SCALE, from its neighbours in every text."""
+    names = [f"v{i}" for i in range(DIMENSIONS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = _index_vectors()
-        total = np.zeros(KINDS * DIMENSIONS)
         for batch in batches:
-            for kinds, rows in _kinds(batch.column(0)):
+            for words, rows in _words(batch.column(0)):
+                if not len(words):
+                    continue
+                distinct, at = np.unique(words, return_inverse=True)
+                index = _index_vectors(distinct)[at]
                 text = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+                around = np.zeros_like(index)
                 for gap in range(1, REACH + 1):
-                    near = text[gap:] == text[:-gap]
-                    left, right = kinds[:-gap][near], kinds[gap:][near]
-                    for word, other in ((left, right), (right, left)):
-                        for place, sign in zip(places, signs):
-                            total += np.bincount(word * DIMENSIONS + place[other], sign[other], len(total))
-        total = total.reshape(KINDS, DIMENSIONS)
-        seen = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[seen].T.copy())],
-                                         ["kind", *[f"v{i}" for i in range(DIMENSIONS)]])
+                    near = (text[gap:] == text[:-gap])[:, None]
+                    around[gap:] += index[:-gap] * near
+                    around[:-gap] += index[gap:] * near
+                order = np.argsort(at, kind="stable")
+                total = np.add.reduceat(around[order], np.searchsorted(at[order], np.arange(len(distinct))), axis=0, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, total.T.copy())], ["word", *names])
+
+    sums = (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "word long, " + ", ".join(f"{n} int" for n in names))
+            .groupBy("word").agg(*[F.sum(n).cast("double").alias(n) for n in names]))
+    length = F.expr(f"greatest(1, sqrt({' + '.join(f'{n} * {n}' for n in names)}))")
+    return sums.withColumn("length", length).select(
+        "word", F.array(*[F.round(F.col(n) / F.col("length") * SCALE).cast("short") for n in names]).alias("vector"))
+
+
+def _groups(docs: DataFrame) -> DataFrame:
+    """Documents (id, text) in groups: their ids, the words before each border, each word's place in ``words``, and the distinct ``words``."""
+
+    def grouped(ids: list[pa.Array], words: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+        borders = np.append(0, np.cumsum(np.concatenate(sizes)))
+        ids = pa.concat_arrays(ids)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+             *(list_array(x, np.array([0, len(x)])) for x in (borders, places.astype(np.int32), distinct))],
+            ["group", "ids", "borders", "places", "words"])
 
-    names = [f"v{i}" for i in range(DIMENSIONS)]
-    sums = (docs.select(F.col(text_col).cast("string")).mapInArrow(run, "kind long, " + ", ".join(f"{n} double" for n in names))
-            .groupBy("kind").agg(*[F.sum(n).alias(n) for n in names]).toPandas())
-    out = np.zeros((KINDS, DIMENSIONS))
-    out[sums["kind"].to_numpy(int)] = sums[names].to_numpy()
-    return out / np.maximum(1e-9, np.linalg.norm(out, axis=1, keepdims=True))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            row = 0
+            for words, rows in _words(batch.column(1)):
+                parts.append((batch.column(0).slice(row, len(rows) - 1), words, np.diff(rows)))
+                row += len(rows) - 1
+                held += len(words)
+                if held >= GROUP_WORDS:
+                    yield grouped(*zip(*parts))
+                    parts, held = [], 0
+        if parts:
+            yield grouped(*zip(*parts))
 
+    return docs.mapInArrow(run, "group long, ids array<long>, borders array<long>, places array<int>, words array<long>")
 
-def pooled(docs: DataFrame, vectors: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def pooled(docs: DataFrame, vectors: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``doc_id`` and ``features``: the mean word vector of the whole text and the logarithm of its length."""
-    vectors = vectors.astype(np.float32)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for kinds, rows in _kinds(batch.column(1)):
-                for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
-                    mean = np.bincount(kinds[a:b], minlength=KINDS).astype(np.float32) @ vectors / max(1, b - a)
-                    out.append(np.append(mean, np.log1p(b - a) / 10))
-            flat = np.concatenate([np.zeros(0), *out]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), list_array(flat, np.arange(len(out) + 1) * (DIMENSIONS + 1))],
-                                             ["doc_id", "features"])
-
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "doc_id long, features array<float>")
+    def pool(group: pa.Table, words: pa.Table) -> pa.Table:
+        vectors = np.zeros((len(words), DIMENSIONS), np.float32)
+        vectors[words["place"].to_numpy()] = words["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS) / np.float32(SCALE)
+        ids, borders, places = (group[c].combine_chunks().flatten() for c in ("ids", "borders", "places"))
+        borders, places = borders.to_numpy(), places.to_numpy()
+        out = np.zeros((len(ids), DIMENSIONS + 1), np.float32)
+        for i, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
+            out[i, :-1] = vectors[places[a:b]].sum(axis=0) / max(1, b - a)
+            out[i, -1] = np.log1p(b - a) / 10
+        return pa.table({"doc_id": ids, "features": list_array(out.ravel(), np.arange(len(out) + 1) * (DIMENSIONS + 1))})
+
+    groups = saved(_groups(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))), "groups")
+    words = groups.select(F.col("group").alias("in_group"), F.posexplode("words").alias("place", "word")).join(vectors, "word").drop("word")
+    return (groups.select("group", "ids", "borders", "places").groupBy("group").cogroup(words.groupBy("in_group"))
+            .applyInArrow(pool, "doc_id long, features array<float>"))
 
 
 class Network(NamedTuple):

@@ -36,6 +36,15 @@ def test_quality_held_out(spark):
     assert score_quality(docs, docs.limit(0)).select(F.min("score"), F.max("score")).first() == (0.5, 0.5)
 
 
+def test_quality_shows_in_words_of_equal_shape(spark):
+    rng = random.Random(6)
+    words = [["nonsense", "horrible", "gullible", "задумка", "выдумка"], ["accurate", "reliable", "sensible", "находка", "справка"]]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=20)), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = {r.doc_id: r.predicted for r in score_quality(docs, docs.where("doc_id < 200")).collect()}
+    assert all(found[i] == q for i, _, q in rows[200:])
+
+
 def test_exact_search(spark):
     vectors = np.random.default_rng(0).integers(-9, 9, (400, 8)) / 8
     vectors[200:260] = vectors[3]
