@@ -76,30 +76,36 @@ def order_axis(df: DataFrame, order_col: str) -> Column:
     return F.col(order_col).cast("double")
 
 
-def monotonic_violations(df: DataFrame, curve: Sequence[str], order_col: str, value_col: str,
-                         ascending: bool = True) -> Column:
-    """Per-row flag: the value moves against the direction versus the previous row of its curve.
+def tenor_extremes(df: DataFrame, curve: Sequence[str], order_col: str, value_col: str) -> DataFrame:
+    """Smallest and largest usable value per curve and position on its tenor axis: ``(*curve, _axis, _lo, _hi)``."""
+    x = F.when(is_number(value_col), F.col(value_col))
+    return df.groupBy(*curve, order_axis(df, order_col).alias("_axis")).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
 
-    Rows with a NULL or NaN value or order are left out by the caller; ties pass.
+
+def turns_back(curve: Sequence[str], lo: str, hi: str, rising: bool) -> Column:
+    """Over rows per curve and ``_axis``: whether the values turn against the direction where a tenor follows another.
+
+    Rows ordered by tenor, then along the direction, can only break it there, so a curve is judged
+    from two values per tenor. Rows without an axis or without values are passed over.
     """
-    w = Window.partitionBy(*curve).orderBy(F.col("_ord"), F.col(value_col) if ascending else F.col(value_col).desc())
-    prev = F.lag(value_col).over(w)
-    return (F.col(value_col) < prev) if ascending else (F.col(value_col) > prev)
+    before = Window.partitionBy(*curve).orderBy("_axis").rowsBetween(Window.unboundedPreceding, -1)
+    first, last = (lo, hi) if rising else (hi, lo)
+    placed = F.col("_axis").isNotNull()
+    previous = F.last(F.when(placed, F.col(last)), ignorenulls=True).over(before)
+    return F.coalesce(placed & (F.col(first) < previous if rising else F.col(first) > previous), F.lit(False))
 
 
 def monotonic_count(df: DataFrame, curve: Sequence[str], order_col: str, value_col: str,
                     ascending: bool = True) -> DataFrame:
-    rows = df.withColumn("_ord", order_axis(df, order_col)).where(
-        is_number(value_col) & F.col("_ord").isNotNull()
-    )
-    flagged = rows.select(monotonic_violations(rows, curve, order_col, value_col, ascending).alias("_bad"))
-    return flagged.agg(F.count_if(F.col("_bad")).alias("violations"))
+    tenors = tenor_extremes(df, curve, order_col, value_col)
+    return tenors.select(turns_back(curve, "_lo", "_hi", ascending).alias("_bad")).agg(
+        F.count_if("_bad").alias("violations"))
 
 
 def check_monotonic(df: DataFrame, curve: Sequence[str], order_col: str, value_col: str,
                     ascending: bool = True, rule: str = "monotonic") -> DataFrame:
     """Rule 'monotonic': rows whose value falls (rises when not ``ascending``) within a curve,
-    rows ordered by the tenor axis then the value."""
+    rows ordered by the tenor axis then the value. NULL or NaN values and unreadable tenors are left out."""
     return monotonic_count(df, curve, order_col, value_col, ascending).select(
         F.inline(F.array(_row(rule, value_col, F.col("violations"))))
     )
@@ -141,6 +147,19 @@ def parse_interval(interval: str) -> tuple[int, str]:
     return int(parts[0]), unit
 
 
+def _gaps_between(dates: Column, interval: str) -> Column:
+    """How many neighbours in a set of dates lie further apart than ``interval``."""
+    n, unit = parse_interval(interval)
+    if unit == "month":
+        dates = F.array_distinct(F.transform(dates, lambda d: F.trunc(d, "month")))
+    dates = F.array_sort(dates)
+
+    def wide(a: Column, b: Column) -> Column:
+        return F.months_between(b, a) > n if unit == "month" else F.datediff(b, a) > n * (7 if unit == "week" else 1)
+
+    return F.size(F.filter(F.zip_with(dates, F.slice(dates, 2, F.size(dates)), wide), lambda gap: gap))
+
+
 def gap_count(df: DataFrame, date_col: str, interval: str = "1 day") -> DataFrame:
     """Gaps between consecutive distinct dates larger than ``interval`` (calendar days).
 
@@ -166,6 +185,19 @@ def check_date_gaps(df: DataFrame, date_col: str, interval: str = "1 day", rule:
     return gap_count(df, date_col, interval).select(F.inline(F.array(_row(rule, date_col, F.col("violations")))))
 
 
+def _outside_dates(df: DataFrame, date_col: str, min_date, max_date) -> Column:
+    """Rows dated before ``min_date`` or after ``max_date``; NULL if there is no such column."""
+    if date_col not in df.columns:
+        return F.max(F.lit(None).cast("bigint"))
+    d = F.col(date_col)
+    bad = F.lit(False)
+    if min_date is not None:
+        bad = bad | (d < F.lit(min_date).cast("date"))
+    if max_date is not None:
+        bad = bad | (d > F.lit(max_date).cast("date"))
+    return F.count_if(d.isNotNull() & bad)
+
+
 def check_schema(df: DataFrame, required: Sequence[str], types: dict[str, str] | None = None) -> DataFrame:
     """Rules 'present', 'not_null' and 'type'. An absent column is reported, never raised."""
     types = types or {}
@@ -188,13 +220,7 @@ def check_date_range(df: DataFrame, date_col: str, min_date=None, max_date=None,
     if date_col not in df.columns:
         spark = df.sparkSession
         return spark.createDataFrame([(rule, date_col, None, False)], CHECK_SCHEMA)
-    d = F.col(date_col)
-    bad = F.lit(False)
-    if min_date is not None:
-        bad = bad | (d < F.lit(min_date).cast("date"))
-    if max_date is not None:
-        bad = bad | (d > F.lit(max_date).cast("date"))
-    return _rows(df, [_row(rule, date_col, F.count_if(d.isNotNull() & bad))])
+    return _rows(df, [_row(rule, date_col, _outside_dates(df, date_col, min_date, max_date))])
 
 
 # ---------------------------------------------------------------- rule sets, scorecards, gates
@@ -267,58 +293,128 @@ RULE_SETS = {
 }
 
 
-def _verdicts(df: DataFrame, rules: RuleSet, include_gaps: bool) -> list[tuple[str, DataFrame]]:
-    """(rule name, one-row DataFrame of violations) in the gate's checking order."""
-    must = [c for c in rules.required if c not in rules.nullable]
+def _schema_failures(df: DataFrame, rules: RuleSet) -> Column:
+    """How many of ``check_schema``'s checks a rule set's columns fail, as one aggregate."""
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    wrong = sum(c not in fields for c in rules.required) + sum(fields.get(c, t) != t.lower() for c, t in rules.types.items())
+    failures = F.lit(wrong)
+    for c in rules.required:
+        if c in fields:
+            failures = failures + (F.count_if(F.col(c).isNull()) > 0).cast("int")
+    return failures
+
+
+def _row_checks(df: DataFrame, rules: RuleSet) -> dict[str, Column]:
+    """Per rule on single rows: whether the row breaks it."""
     missing = F.lit(False)
-    for c in must:
-        missing = missing | F.col(c).isNull()
-    out = [("missing_values", df.agg(F.count_if(missing).alias("violations")))]
-    out.append(("duplicates", duplicate_count(df, rules.key)))
-    for c, (lo, hi) in rules.ranges.items():
-        out.append((f"{c}_range", df.agg(F.count_if(range_violation(c, lo, hi)).alias("violations"))))
-    for c, direction in rules.monotonic.items():
-        out.append((f"{c}_monotonic",
-                    monotonic_count(df, rules.curve, rules.order_col, c, direction == "rising")))
-    for c in rules.outliers:
-        z = zscore(df, c)
-        out.append((f"{c}_anomalies", df.agg(F.count_if(z > F.lit(float(rules.n_std))).alias("violations"))))
-    if include_gaps and rules.max_gap:
-        out.append(("date_gaps", gap_count(df, rules.date_col, rules.max_gap)))
-    return out
-
-
-def _union_ranked(parts: list[tuple[str, DataFrame]]) -> DataFrame:
-    frames = [
-        v.select(F.lit(i).alias("rank"), F.lit(name).alias("rule"), F.col("violations").cast("bigint").alias("violations"))
-        for i, (name, v) in enumerate(parts)
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
+    for c in rules.required:
+        if c not in rules.nullable:
+            missing = missing | F.col(c).isNull()
+    return {"missing_values": missing} | {f"{c}_range": range_violation(c, lo, hi) for c, (lo, hi) in rules.ranges.items()}
+
+
+def _long(df: DataFrame, by: Sequence[str], ranks: dict[str, int]) -> DataFrame:
+    """One row per group and rule from a column of violations per rule."""
+    found = [F.struct(F.lit(ranks[r]).alias("rank"), F.lit(r).alias("rule"), F.col(f"`{r}`").cast("bigint").alias("violations"))
+             for r in df.columns if r in ranks]
+    return df.select(*by, F.inline(F.array(*found)))
+
+
+def _with_outliers(df: DataFrame, rules: RuleSet, by: Sequence[str], counts: dict[str, Column]) -> DataFrame:
+    """Per group the aggregates ``counts`` and the outliers of each column, measured against the group's own statistics."""
+    moments = {}
+    for i, c in enumerate(rules.outliers):
+        x = F.when(is_number(c), F.col(c))
+        moments |= {f"_mean{i}": F.avg(x), f"_sd{i}": F.stddev_samp(x)}
+    stats = df.groupBy(*by).agg(*[c.alias(n) for n, c in (counts | moments).items()])
+    if not moments:
+        return stats
+
+    def outliers(stat) -> list[Column]:
+        return [F.count_if(is_number(c) & (F.try_divide(F.abs(F.col(c) - stat(f"_mean{i}")), stat(f"_sd{i}")) > F.lit(float(rules.n_std))))
+                .alias(f"{c}_anomalies") for i, c in enumerate(rules.outliers)]
+
+    if not by:
+        whole = stats.select(F.struct("*")).scalar()
+        return df.agg(*outliers(whole.getField)).select("*", *[whole.getField(n).alias(n) for n in counts])
+    stats = stats.select(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], *counts, *moments)
+    same = F.lit(True)
+    for i, c in enumerate(by):
+        same = same & F.col(c).eqNullSafe(F.col(f"_by{i}"))
+    rows = df.select(*dict.fromkeys([*by, *rules.outliers])).join(stats, same)
+    return rows.groupBy(*by).agg(*outliers(F.col), *[F.max(n).alias(n) for n in counts])
+
+
+def _key_checks(df: DataFrame, rules: RuleSet, by: Sequence[str], gaps: bool) -> DataFrame:
+    """Per group: repeated keys, values against their curve's direction and, with ``gaps``, missing dates.
+
+    Rows are first combined per key, then per tenor of a curve, so neither a key nor a curve
+    that holds a large share of the rows gathers them in one task.
+    """
+    directions = list(rules.monotonic.items())
+    extremes = []
+    for i, (c, _) in enumerate(directions):
+        x = F.when(is_number(c), F.col(c))
+        extremes += [F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
+    keys = df.groupBy(*dict.fromkeys([*by, *rules.key])).agg(F.count(F.lit(1)).alias("_rows"), *extremes)
+    curve = list(dict.fromkeys([*by, *rules.curve]))
+    tenors = keys.groupBy(*curve, order_axis(keys, rules.order_col).alias("_axis")).agg(
+        F.sum(F.col("_rows") - 1).alias("_repeats"),
+        *[f(f"_{n}{i}").alias(f"_{n}{i}") for i in range(len(directions)) for n, f in (("lo", F.min), ("hi", F.max))])
+    judged = tenors.select(*curve, "_repeats", *[
+        turns_back(curve, f"_lo{i}", f"_hi{i}", way == "rising").alias(f"_turn{i}") for i, (_, way) in enumerate(directions)])
+    counts = [F.coalesce(F.sum("_repeats"), F.lit(0)).alias("duplicates"),
+              *[F.count_if(f"_turn{i}").alias(f"{c}_monotonic") for i, (c, _) in enumerate(directions)]]
+    if gaps:
+        counts.append(_gaps_between(F.collect_set(rules.date_col), rules.max_gap).alias("date_gaps"))
+    return judged.groupBy(*by).agg(*counts)
+
+
+def rule_violations(df: DataFrame, rules: RuleSet, by: Sequence[str] = (), gaps: bool = False,
+                    before: dict[str, Column] | None = None, after: dict[str, Column] | None = None) -> DataFrame:
+    """Every rule of a set judged for each group of ``by`` in one plan: ``(*by, rank, rule, violations, passed)``.
+
+    A group is judged from its own rows alone, as if the table held nothing else; without ``by``
+    the whole table is one group. ``before`` and ``after`` name further aggregates that count
+    violations, checked ahead of and behind the set's own. The table is read three times: for
+    statistics and rules on single rows, for outliers, and for keys and curves.
+    """
+    by = list(by)
+    single = {r: F.count_if(c) for r, c in _row_checks(df, rules).items()}
+    gaps = gaps and rules.max_gap is not None
+    order = [*(before or {}), "missing_values", "duplicates", *[f"{c}_range" for c in rules.ranges],
+             *[f"{c}_monotonic" for c in rules.monotonic], *[f"{c}_anomalies" for c in rules.outliers],
+             *(["date_gaps"] if gaps else []), *(after or {})]
+    ranks = {rule: i for i, rule in enumerate(order)}
+    found = _long(_with_outliers(df, rules, by, (before or {}) | single | (after or {})), by, ranks).unionByName(
+        _long(_key_checks(df, rules, by, gaps), by, ranks))
+    return _judged(found)
+
 
+def _judged(found: DataFrame) -> DataFrame:
+    return found.withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
 
-def quality_scorecard(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Every configured rule with its violations and verdict (the date rule is left out).
+
+def quality_scorecard(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
+    """Every configured rule with its violations and verdict (the date rule is left out), per group of ``by``.
 
     All rules are computed, whether or not an earlier one fails.
     """
-    return _union_ranked(_verdicts(df, rules, include_gaps=False)).select("rule", "violations", "passed")
+    return rule_violations(df, rules, by).select(*by, "rule", "violations", "passed")
 
 
-def gate(parts: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row: ``passed`` = every rule passes; ``failed_rule`` = the first failing rule."""
-    ranked = _union_ranked(parts)
-    return ranked.agg(
+def gate(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group: ``passed`` = every rule passes; ``failed_rule`` = the first failing rule."""
+    failed = ~F.col("passed")
+    return judged.groupBy(*by).agg(
         F.bool_and("passed").alias("passed"),
-        F.min_by(F.when(~F.col("passed"), F.col("rule")), F.when(~F.col("passed"), F.col("rank"))).alias("failed_rule"),
+        F.min_by(F.when(failed, F.col("rule")), F.when(failed, F.col("rank"))).alias("failed_rule"),
     )
 
 
-def quality_gate(df: DataFrame, rules: RuleSet) -> DataFrame:
+def quality_gate(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
     """Nulls, duplicates, ranges, monotonicity, outliers, then date gaps; first failure named."""
-    return gate(_verdicts(df, rules, include_gaps=True))
+    return gate(rule_violations(df, rules, by, gaps=True), by)
 
 
 CustomRule = Column | Callable[[DataFrame], DataFrame]
@@ -329,26 +425,64 @@ def market_data_gate(
     rules: RuleSet,
     date_bounds: tuple | None = None,
     custom: dict[str, CustomRule] | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Input gate: schema, optional date bounds, the rule set's checks, then custom rules.
 
-    A custom rule is a named row predicate (a Column that must hold on every row) or a
-    callable returning a one-row DataFrame with ``violations``.
+    A custom rule is a named row predicate (a Column that must hold on every row) or, for
+    whole tables only, a callable returning a one-row DataFrame with ``violations``. With
+    ``by``, each group is gated on its own rows and has a verdict of its own.
     """
-    schema_rows = check_schema(df, rules.required, rules.types)
-    parts = [("schema", schema_rows.agg(F.count_if(~F.col("passed")).alias("violations")))]
+    custom = custom or {}
+    own = {n: r for n, r in custom.items() if not isinstance(r, Column)}
+    if own and by:
+        raise ValueError(f"rules {sorted(own)} judge whole tables, not groups")
+    before = {"schema": _schema_failures(df, rules)}
     if date_bounds is not None:
-        lo, hi = date_bounds
-        parts.append(("date_range", check_date_range(df, rules.date_col, lo, hi).select("violations")))
-    missing_cols = [c for c in rules.required if c not in df.columns]
-    if not missing_cols:
-        parts += _verdicts(df, rules, include_gaps=True)
-    for name, rule in (custom or {}).items():
-        if isinstance(rule, Column):
-            parts.append((name, df.agg(F.count_if(~F.coalesce(rule, F.lit(False))).alias("violations"))))
-        else:
-            parts.append((name, rule(df).select("violations")))
-    return gate(parts)
+        before["date_range"] = _outside_dates(df, rules.date_col, *date_bounds)
+    after = {n: F.count_if(~F.coalesce(r, F.lit(False))) for n, r in custom.items() if n not in own}
+    if all(c in df.columns for c in rules.required):
+        judged = rule_violations(df, rules, by, gaps=True, before=before, after=after)
+    else:
+        counts = before | after
+        judged = _judged(_long(df.groupBy(*by).agg(*[c.alias(n) for n, c in counts.items()]), by,
+                               {n: i for i, n in enumerate(counts)}))
+    for i, (name, rule) in enumerate(own.items()):
+        judged = judged.unionByName(_judged(rule(df).select(
+            F.lit(1000 + i).alias("rank"), F.lit(name).alias("rule"), F.col("violations").cast("bigint").alias("violations"))))
+    return gate(judged, by)
+
+
+def offending_rows(df: DataFrame, rules: RuleSet, id_col: str = "quote_id", loaded_col: str = "load_timestamp") -> DataFrame:
+    """Every stored row that breaks a rule of a set, as ``(id, date, rule, violations)``: one row per id and broken rule.
+
+    Rows of equal ids are copies of one another; ``violations`` counts those that break the rule, so
+    a rule's violations add up to the table's count. Of the rows of one key all but the first loaded
+    are duplicates; where a curve turns back, the row after the turn breaks its rule.
+    """
+    ident = [id_col, rules.date_col]
+    checks = _row_checks(df, rules) | {f"{c}_anomalies": F.coalesce(zscore(df, c) > F.lit(float(rules.n_std)), F.lit(False))
+                                       for c in rules.outliers}
+    broken = F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in checks.items()]))
+    found = df.select(*ident, F.explode(broken).alias("rule")).groupBy(*ident, "rule").agg(F.count(F.lit(1)).alias("violations"))
+
+    copies = df.groupBy(*ident).agg(F.count(F.lit(1)).alias("_rows"))
+    first = df.groupBy(*rules.key).agg(F.min(F.struct(loaded_col, id_col)).alias("_first")).select(
+        F.col(f"_first.{id_col}").alias(id_col), F.lit(1).alias("_one"))
+    repeats = copies.join(first, id_col, "left").select(
+        *ident, F.lit("duplicates").alias("rule"), (F.col("_rows") - F.coalesce("_one", F.lit(0))).alias("violations"))
+    found = found.unionByName(repeats.where("violations > 0"))
+
+    for c, way in rules.monotonic.items():
+        usable = df.where(is_number(c)).withColumn("_axis", order_axis(df, rules.order_col)).where(F.col("_axis").isNotNull())
+        along = F.col(c) if way == "rising" else -F.col(c)
+        tenors = usable.groupBy(*rules.curve, "_axis").agg(
+            F.min(F.struct(along.alias("v"), loaded_col, id_col)).alias("_first"), F.max(along).alias("_hi"))
+        tenors = tenors.withColumn("_lo", F.col("_first.v"))
+        turns = tenors.select(F.col(f"_first.{id_col}").alias(id_col), rules.date_col,
+                                                 turns_back(rules.curve, "_lo", "_hi", True).alias("_bad")).where("_bad")
+        found = found.unionByName(turns.select(*ident, F.lit(f"{c}_monotonic").alias("rule"), F.lit(1).cast("bigint").alias("violations")))
+    return found
 
 
 TYPED_QUOTE_TYPES = {"curve_type": "string", "tenor": "double", "rate": "double", "quote_date": "date"}
