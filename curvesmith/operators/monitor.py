@@ -1,6 +1,6 @@
 """Monitoring of daily runs: threshold alerts, severity grades, retention and run metrics."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvesmith.functions.numeric import is_number
@@ -13,7 +13,7 @@ SEVERITY_THRESHOLDS = {
     "high": (10.0, 4.0),
     "alert": (5.0, 3.0),
 }
-DEV_SEVERITY_THRESHOLDS = {"critical": (20.0, 5.0), "high": (20.0, 5.0), "alert": (20.0, 5.0)}
+DEV_SEVERITY_THRESHOLDS = {"alert": (20.0, 5.0)}
 
 
 def latest_runs(job_runs: DataFrame, environment: str = "prod") -> DataFrame:
@@ -32,12 +32,12 @@ def threshold_alerts(job_runs: DataFrame, quote_counts: DataFrame, min_quotes: i
     ``quote_counts`` holds (trade_date, asset_class, market_data_count). Rules:
     'missing_market_data' when fewer than ``min_quotes`` quotes arrived; 'processing_timeout'
     when the latest run took more than ``max_seconds`` or timed out (metric NULL then).
-    A (trade_date, asset_class) whose latest run is still RUNNING raises nothing yet.
+    A latest run that is still RUNNING is not judged by its time yet; missing quotes are reported all the same.
     """
-    latest = latest_runs(job_runs, environment).where(F.col("status") != "RUNNING")
+    latest = latest_runs(job_runs, environment)
     joined = latest.join(quote_counts, ["trade_date", "asset_class"], "left")
     count = F.coalesce(F.col("market_data_count"), F.lit(0)).cast("double")
-    secs = (F.unix_micros(F.col("finished_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
+    secs = F.when(F.col("status") != "RUNNING", F.unix_micros(F.col("finished_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
     timeout = F.col("status") == "TIMEOUT"
     alerts = F.array(
         F.when(count < min_quotes, F.struct(F.lit("missing_market_data").alias("rule"), F.lit("ERROR").alias("severity"),
@@ -49,26 +49,60 @@ def threshold_alerts(job_runs: DataFrame, quote_counts: DataFrame, min_quotes: i
     return joined.select("trade_date", "asset_class", F.inline(F.array_compact(alerts)))
 
 
-def severity_grades(df: DataFrame, date_col: str, value_col: str, thresholds=None) -> DataFrame:
-    """Per date: missing_pct, anomaly_score and a severity of critical, high, alert or none.
+def anomaly_stats(df: DataFrame, date_col: str, value_col: str) -> DataFrame:
+    """Per date the percentage of missing values and the largest distance from the mean in standard deviations.
 
-    The anomaly score is the largest |x - mean| / s within the date; it is reached at the
-    date's minimum or maximum, so one aggregation gives it without revisiting the rows.
+    The largest distance is reached at the date's minimum or maximum, so one aggregation gives
+    it without revisiting the rows.
     """
-    thresholds = thresholds or SEVERITY_THRESHOLDS
     v = F.when(is_number(value_col), F.col(value_col))
     g = df.groupBy(date_col).agg(
         F.try_divide(F.count_if(F.col(value_col).isNull()) * F.lit(100.0), F.count(F.lit(1))).alias("missing_pct"),
         F.avg(v).alias("_mean"), F.stddev_samp(v).alias("_sd"), F.min(v).alias("_min"), F.max(v).alias("_max"),
     )
     spread = F.greatest(F.col("_max") - F.col("_mean"), F.col("_mean") - F.col("_min"))
-    g = g.withColumn("anomaly_score", F.when(F.col("_sd") != 0, spread / F.col("_sd")))
-    sev = None
-    for level in ("critical", "high", "alert"):
-        mp, sc = thresholds[level]
-        cond = (F.col("missing_pct") > mp) | F.coalesce(F.col("anomaly_score") > sc, F.lit(False))
-        sev = F.when(cond, F.lit(level)) if sev is None else sev.when(cond, F.lit(level))
-    return g.select(date_col, "missing_pct", "anomaly_score", sev.otherwise(F.lit("none")).alias("severity"))
+    return g.select(date_col, "missing_pct", F.when(F.col("_sd") != 0, spread / F.col("_sd")).alias("anomaly_score"))
+
+
+def severity(thresholds: dict[str, tuple[float, float]]) -> Column:
+    """The worst level whose missing percentage or anomaly score is exceeded, else 'none'."""
+    found = F.lit("none")
+    for level in ("alert", "high", "critical"):
+        if level in thresholds:
+            missing, score = thresholds[level]
+            hit = (F.col("missing_pct") > missing) | F.coalesce(F.col("anomaly_score") > score, F.lit(False))
+            found = F.when(hit, F.lit(level)).otherwise(found)
+    return found
+
+
+def severity_grades(df: DataFrame, date_col: str, value_col: str, thresholds=None) -> DataFrame:
+    """Per date: missing_pct, anomaly_score and a severity of critical, high, alert or none."""
+    return anomaly_stats(df, date_col, value_col).withColumn("severity", severity(thresholds or SEVERITY_THRESHOLDS))
+
+
+def run_report(job_runs: DataFrame, inputs: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """How each (environment, trade_date, asset_class) of the run log went.
+
+    ``inputs`` maps an asset class to its quotes and their value columns. ``severity`` grades the
+    date's quotes by the environment's own thresholds, the worst column counting; it is NULL for
+    classes and dates without quotes. Log lines of one run_id count once.
+    """
+    runs = job_runs.where(F.col("environment").isin("prod", "dev")).dropDuplicates(["run_id"])
+    first_success = F.min(F.when(F.col("status") == "SUCCEEDED", F.col("finished_at")))
+    report = runs.groupBy("environment", "trade_date", "asset_class").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by("status", F.struct("started_at", "run_id")).alias("status"),
+        ((F.unix_micros(first_success) - F.unix_micros(F.min("started_at"))) / F.lit(1e6)).alias("seconds_to_success"))
+    stats = None
+    for asset_class, (quotes, columns) in inputs.items():
+        for c in columns:
+            one = anomaly_stats(quotes, "trade_date", c).withColumn("asset_class", F.lit(asset_class))
+            stats = one if stats is None else stats.unionByName(one)
+    worst = stats.groupBy("trade_date", "asset_class").agg(
+        F.max("missing_pct").alias("missing_pct"), F.max("anomaly_score").alias("anomaly_score"))
+    graded = F.when(F.col("environment") == "dev", severity(DEV_SEVERITY_THRESHOLDS)).otherwise(severity(SEVERITY_THRESHOLDS))
+    return report.join(worst, ["trade_date", "asset_class"], "left").select(
+        "environment", "trade_date", "asset_class", "attempts", "status", "seconds_to_success",
+        F.when(F.col("missing_pct").isNotNull(), graded).alias("severity"))
 
 
 def within_retention(runs: DataFrame, as_of, retention: dict[str, int] | None = None) -> DataFrame:

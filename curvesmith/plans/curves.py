@@ -232,6 +232,13 @@ def option_surface(option_quotes: DataFrame, run_ts, apply_smoothing: bool = Fal
 
 
 # ---------------------------------------------------------------- discount, forward, survival
+def swap_knots(ir_quotes: DataFrame, dedupe_key=QUOTE_ID) -> DataFrame:
+    """Knots of every (trade_date, currency) swap curve; x = tenor years, y = par rate."""
+    q = distinct_rows(ir_quotes, ["quote_id", "trade_date", "currency", "instrument_type", "tenor", "value"],
+                      dedupe_key).where((F.col("instrument_type") == "SWAP") & F.col("currency").isNotNull())
+    return curve_knots(q, ["trade_date", "currency"], tenor_years("tenor"), "value")
+
+
 def discount_curve(ir_quotes: DataFrame, dedupe_key=QUOTE_ID) -> DataFrame:
     """Bootstrap discount factors and zero rates per (trade_date, currency) from swap par rates.
 
@@ -239,9 +246,7 @@ def discount_curve(ir_quotes: DataFrame, dedupe_key=QUOTE_ID) -> DataFrame:
     the ends. DF[1] = 1 / (1 + r1); DF[n] = (1 - r[n] * sum(DF[1..n-1])) / (1 + r[n]);
     zero_rate = -ln(DF[n]) / n, NULL when DF[n] <= 0.
     """
-    q = distinct_rows(ir_quotes, ["quote_id", "trade_date", "currency", "instrument_type", "tenor", "value"],
-                      dedupe_key).where((F.col("instrument_type") == "SWAP") & F.col("currency").isNotNull())
-    k = curve_knots(q, ["trade_date", "currency"], tenor_years("tenor"), "value")
+    k = swap_knots(ir_quotes, dedupe_key)
     k = k.withColumn("_m", spline_model("knots"))
     last = F.expr("CAST(floor(element_at(`_m`.xs, -1)) AS INT)")
     par = F.expr("transform(sequence(1, CAST(floor(element_at(`_m`.xs, -1)) AS INT)), kn -> "

@@ -11,7 +11,9 @@ from curvesmith import functions as fn
 from curvesmith.operators import (
     calendar,
     combine,
+    contributors,
     curve_checks,
+    factors,
     interpolate,
     monitor,
     pivot,
@@ -20,7 +22,7 @@ from curvesmith.operators import (
     quotes,
     smooth,
 )
-from curvesmith.plans import curves, daily, standard
+from curvesmith.plans import curves, daily, history, instruments, standard
 from curvesmith.sources import ingest, sinks, workspace
 from curvesmith.sources.tables import DATE_COLUMNS, SCHEMAS, read_table, table_path
 from curvesmith.streaming import refresh
@@ -738,3 +740,133 @@ def source_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.max("spread") - F.min("spread")).alias("spread_range"),
         F.stddev_samp("spread").alias("spread_stddev"),
     )
+
+
+# ---------------------------------------------------------------- history of quotes and curves
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade date's rate, FX and credit quotes judged by each input rule."""
+    return history.quality_history(_class_tables(spark, data_dir))
+
+
+def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate, FX and credit quote that breaks an input rule, with each rule it breaks."""
+    return history.quality_exceptions(_class_tables(spark, data_dir))
+
+
+def curve_alerts(spark: SparkSession, data_dir: str, raised_at: str = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Alerts for a low quality score and for too few curve points, appended to the alerts table and read back."""
+    path = f"{out_dir or workspace.new_work_dir(spark, 'monitoring')}/alerts"
+    raised = history.curve_alerts(_class_tables(spark, data_dir)).withColumn("run_id", F.lit(daily.new_run_id()))
+    run = raised.withColumn("raised_at", F.lit(raised_at).cast("timestamp"))
+    run.write.mode("append").parquet(path)
+    return spark.read.schema(run.schema).parquet(path).select("trade_date", "asset_class", "rule", "severity", "metric_value")
+
+
+def curve_backfill(spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None,
+                   classes=("IR", "FX", "CREDIT"), run_ts: str = RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """The daily run for every trade date of a range: one audit row per date and asset class."""
+    root = out_dir or workspace.new_work_dir(spark, "curve_backfill")
+    tables = {c: t for c, t in _class_tables(spark, data_dir).items() if c in classes}
+    return history.curve_backfill(spark, tables, run_ts, f"{root}/curves", f"{root}/curve_metrics", f"{root}/run_audit",
+                                  first, last, read_table(spark, data_dir, "fx_vol_quotes"))
+
+
+def curve_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late quotes and restatements moved each curve after the daily run had built it."""
+    return history.curve_revisions(_class_tables(spark, data_dir))
+
+
+def curve_changes(spark: SparkSession, data_dir: str, calendar_code: str = "TGT") -> DataFrame:
+    """Change of every fitted curve at its grid points since the business day before.
+
+    An inflation path belongs to one date, so there the curve is the index: the mean of its paths.
+    """
+    tables = {f: read_table(spark, data_dir, t) for f, t in standard.FAMILY_TABLES.items()}
+    points = standard.build_all_curves({f: t for f, t in tables.items() if f != "inflation"}, RUN_TS)
+    paths = interpolate.explode_grid(curves.inflation_fits(tables["inflation"]), curves.INFLATION_GRID_YEARS, "tenor", "value")
+    index = paths.where(fn.is_number("value")).groupBy("index_type", "valuation_date", "tenor").agg(F.avg("value").alias("value"))
+    columns = ["curve_type", "curve_name", "trade_date", "tenor", "axis", "value"]
+    points = points.select(*columns).unionByName(index.select(
+        F.lit("inflation").alias("curve_type"), F.col("index_type").alias("curve_name"), F.col("valuation_date").alias("trade_date"),
+        "tenor", F.lit(None).cast("double").alias("axis"), "value"))
+    dates = None
+    for t in standard.FAMILY_TABLES.values():
+        one = read_table(spark, data_dir, t).select(F.col(DATE_COLUMNS[t]).alias("trade_date"))
+        dates = one if dates is None else dates.union(one)
+    days = calendar.calendar_around(dates, "trade_date", read_table(spark, data_dir, "holiday_calendar"), calendar_code)
+    return history.curve_changes(points, days)
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each logged daily run went: attempts, outcome, time to success and its input's severity."""
+    t = _class_tables(spark, data_dir)
+    return monitor.run_report(read_table(spark, data_dir, "job_runs"), {
+        "IR": (t["IR"], ["value"]), "FX": (t["FX"], ["spot_rate", "forward_points"]), "CREDIT": (t["CREDIT"], ["spread"])})
+
+
+# ---------------------------------------------------------------- instruments, contributors and factors
+def bond_yields_from_file(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Yield curves per currency and day from a JSON instrument file; lines with an unusable date are set aside."""
+    typed, bad = ingest.read_instrument_marks(ingest.read_instrument_json(spark, path))
+    bad.write.mode("overwrite").parquet(quarantine_path or workspace.new_work_dir(spark, "instrument_quarantine"))
+    return instruments.bond_yield_curve(typed)
+
+
+def bond_swap_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bond mark's yield spread over the swap curve of its currency at its maturity."""
+    typed, _ = ingest.read_instrument_marks(read_table(spark, data_dir, "instrument_marks"))
+    return instruments.bond_swap_spread(typed, read_table(spark, data_dir, "ir_quotes"))
+
+
+def option_greeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied volatility, delta and vega of each option quote, solved from its premium."""
+    return instruments.option_greeks(read_table(spark, data_dir, "option_quotes"))
+
+
+CONTRIBUTED = {
+    # asset class: (columns that make a point besides date and tenor, quoted value)
+    "IR": (["currency", "instrument_type"], "value"),
+    "FX": (["currency_pair"], "forward_points"),
+    "CREDIT": (["issuer", "rating"], "spread"),
+}
+
+
+def contributor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contributor's late quotes, corrections and distance from the other contributors, per asset class."""
+    parts = []
+    for c, quotes in _class_tables(spark, data_dir).items():
+        names, value = CONTRIBUTED[c]
+        q = curves.distinct_rows(quotes, ["quote_id", "trade_date", *names, "tenor", value, "source", "load_timestamp"])
+        q = q.withColumn("tenor_years", fn.tenor_years("tenor")).withColumnRenamed(value, "value").drop("tenor")
+        parts.append(contributors.contributor_scorecard(q, ["trade_date", "tenor_years", *names]).select(
+            F.lit(c).alias("asset_class"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def curve_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level, slope and curvature of each currency's zero-curve moves, with their share of the variance."""
+    bounds = quality.RULE_SETS["IR_curves"].ranges["zero_rate"]
+    return factors.curve_factors(discount_curve(spark, data_dir), (1.0, 2.0, 3.0, 5.0, 7.0, 10.0), "zero_rate", bounds)
+
+
+# ---------------------------------------------------------------- named tables
+def publish_curve_tables(spark: SparkSession, data_dir: str, schema: str = "derived_curves") -> DataFrame:
+    """Monthly curves of every family and their combination, checked and saved as tables that others read by name."""
+    families = {
+        "rates": ("interest_rate_curve", rate_curve, ["currency", "instrument_type"]),
+        "credit": ("credit_curve", credit_curve, ["rating_group"]),
+        "fx": ("fx_volatility_curve", fx_vol_smile, ["currency_pair", "tenor_months"]),
+        "inflation": ("inflation_curve", inflation_curve, ["index_type"]),
+    }
+    for table, build, key in families.values():
+        sinks.save_table(build(spark, data_dir), schema, table, ["month", *key], ["month"])
+    combined = combine.combine_curves([(f, spark.table(f"{schema}.{table}")) for f, (table, _, _) in families.items()])
+    key = [f"{f}_{k}" for f, (_, _, names) in families.items() for k in names]
+    sinks.save_table(combined, schema, "combined_curves", ["month", *key], ["month"])
+    out = None
+    for table in [*[t for t, _, _ in families.values()], "combined_curves"]:
+        one = spark.table(f"{schema}.{table}").agg(
+            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"), F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"))
+        out = one if out is None else out.unionByName(one)
+    return out

@@ -14,9 +14,8 @@ WITH latest AS (
   SELECT l.trade_date, l.asset_class, l.status, CAST(coalesce(c.n, 0) AS DOUBLE) AS n,
          (epoch_us(l.finished_at) - epoch_us(l.started_at)) / 1e6 AS secs
   FROM latest l LEFT JOIN counts c ON l.trade_date = c.trade_date AND l.asset_class = c.asset_class
-  WHERE l.status <> 'RUNNING'
 )
 SELECT trade_date, asset_class, 'missing_market_data' AS rule, 'ERROR' AS severity, n AS metric_value FROM j WHERE n < 100
 UNION ALL
 SELECT trade_date, asset_class, 'processing_timeout', 'ERROR', CASE WHEN status = 'TIMEOUT' THEN NULL ELSE secs END
-FROM j WHERE status = 'TIMEOUT' OR secs > 300
+FROM j WHERE status = 'TIMEOUT' OR (status <> 'RUNNING' AND secs > 300)

@@ -31,9 +31,10 @@ def _readable_as(stored: DataType, declared: DataType) -> bool:
 
 
 def _file_problems(spark: SparkSession, file: str, schema: StructType) -> list[str]:
-    """How one stored file departs from the declared columns."""
+    """How one stored file departs from the declared columns; those its folders name (``column=value``) are there."""
     stored = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
-    missing = [f"{file}: missing column {f.name}" for f in schema.fields if f.name not in stored]
+    named = {folder.split("=")[0] for folder in file.split("/")[:-1] if "=" in folder}
+    missing = [f"{file}: missing column {f.name}" for f in schema.fields if f.name not in stored and f.name not in named]
     return missing + [
         f"{file}: column {f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}"
         for f in schema.fields if f.name in stored and not _readable_as(stored[f.name], f.dataType)]

@@ -13,6 +13,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="curvesmith-warehouse-"))
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
