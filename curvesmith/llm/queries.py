@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvesmith.llm.filters import filter_audit
 from curvesmith.llm.language import identify_language, language_prototypes
+from curvesmith.llm.lines import drop_common_lines
 from curvesmith.llm.mixing import interleave_sources
 from curvesmith.llm.neardup import near_duplicates
 from curvesmith.llm.neighbours import nearest
@@ -74,3 +76,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, learnt from the labels of two thirds of them."""
     scored = score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(_fold(3) != 1))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without the lines that ten or more documents share."""
+    cut = drop_common_lines(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language in every order in which they could run."""
+    return filter_audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
