@@ -20,7 +20,7 @@ from curvesmith.llm.storage import saved
 from curvesmith.llm.textarrays import LOWER, list_array, mix, prefix_hashes, span_hashes, text_chunks
 
 #: Lines per shard of the index, about 7 bytes each.
-SHARD_LINES = 1_000_000
+SHARD_LINES = 250_000
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
