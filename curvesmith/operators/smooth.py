@@ -1,11 +1,11 @@
 """Smoothers for many curves at once.
 
-Moving averages and Savitzky-Golay filters run as window functions partitioned by curve,
-which stream a curve's rows and spill to disk. The exponential and Kalman filters are
-linear recursions, run as two-level scans: each block of positions is filtered from a zero
-state and block ends are chained per curve, so no long curve is held whole. The smoothing
-spline is one linear solve per curve: it gathers a curve's rows into an array and solves
-in NumPy over Arrow batches of whole curves. Every result depends only on the curve's own
+Moving averages and Savitzky-Golay filters run as window functions over a curve's rows. The
+exponential and Kalman filters are linear recursions, run as two-level scans: each block of
+positions is filtered from a zero state and block ends are chained per curve. Curves of over
+LONG_CURVE rows are numbered from a global sort and cut into blocks that share the few rows
+around their borders, so no task sorts or holds a whole long curve. The smoothing spline is
+solved on one row per curve and tenor. Every result depends only on the curve's own
 rows - never on how the input was split into partitions or batches.
 """
 
@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from curvesmith.functions.numeric import col_of
+from curvesmith.sources.workspace import staged
 
+# Rows that one task may sort for one curve.
+LONG_CURVE = 1_000_000
+BLOCK_ROWS = 65_536
 SMOOTHING_METHODS = ("moving_average", "exponential", "savgol", "spline", "kalman")
 
 
@@ -91,40 +95,31 @@ def savgol_array(values: str, window_length: int = 5, polyorder: int = 2) -> Col
 
 
 # ---------------------------------------------------------------- smoothing spline (NumPy)
-def _smoothing_spline_values(x: np.ndarray, y: np.ndarray, budget: float) -> np.ndarray:
-    """Fitted values of the cubic smoothing spline with residual sum of squares <= budget.
+def smoothing_spline(x: np.ndarray, count: np.ndarray, mean: np.ndarray, within: float, budget: float) -> np.ndarray | None:
+    """The cubic smoothing spline with residual sum of squares <= budget, at distinct rising ``x``.
 
-    If the least-squares cubic polynomial meets the budget it is the answer. Otherwise the
-    Reinsch spline: minimise the integral of f''^2 subject to RSS = budget. Repeated x are
-    merged into a weighted mean, so equal x get equal values.
+    ``count`` rows with this ``mean`` lie at each x, and ``within`` is the sum of all rows' squared
+    distances from their mean: no more is needed of the rows. If the least-squares cubic polynomial
+    meets the budget it is the answer. Otherwise the Reinsch spline: minimise the integral of f''^2
+    subject to RSS = budget. None for fewer than four x.
     """
-    ux, inv = np.unique(x, return_inverse=True)
-    if len(ux) < 4:
-        return y.copy()
-    coef = np.polyfit(x, y, 3)
-    poly = np.polyval(coef, x)
-    if float(np.sum((y - poly) ** 2)) <= budget:
+    if len(x) < 4:
+        return None
+    sw = np.sqrt(count)
+    powers = np.vander((x - x[0]) / (x[-1] - x[0]), 4)
+    poly = powers @ np.linalg.lstsq(powers * sw[:, None], mean * sw, rcond=None)[0]
+    if within + float(np.sum(count * (mean - poly) ** 2)) <= budget:
         return poly
-    cnt = np.bincount(inv).astype(float)
-    mean = np.bincount(inv, weights=y) / cnt
-    within = float(np.sum((y - mean[inv]) ** 2))
     target = budget - within
     if target <= 0:
-        return mean[inv]
-    n = len(ux)
-    h = np.diff(ux)
+        return mean
+    n, h = len(x), np.diff(x)
     # Q: n x (n-2) second-difference operator; T: (n-2) x (n-2) tridiagonal Gram matrix.
-    qm = np.zeros((n, n - 2))
-    tm = np.zeros((n - 2, n - 2))
-    for j in range(n - 2):
-        qm[j, j] = 1.0 / h[j]
-        qm[j + 1, j] = -1.0 / h[j] - 1.0 / h[j + 1]
-        qm[j + 2, j] = 1.0 / h[j + 1]
-        tm[j, j] = (h[j] + h[j + 1]) / 3.0
-        if j + 1 < n - 2:
-            tm[j, j + 1] = tm[j + 1, j] = h[j + 1] / 6.0
+    qm, tm, j = np.zeros((n, n - 2)), np.zeros((n - 2, n - 2)), np.arange(n - 2)
+    qm[j, j], qm[j + 1, j], qm[j + 2, j] = 1 / h[:-1], -1 / h[:-1] - 1 / h[1:], 1 / h[1:]
+    tm[j, j] = (h[:-1] + h[1:]) / 3
+    tm[j[:-1], j[1:]] = tm[j[1:], j[:-1]] = h[1:-1] / 6
     k = qm @ np.linalg.solve(tm, qm.T)
-    sw = np.sqrt(cnt)
     b = k / np.outer(sw, sw)
     lam, vec = np.linalg.eigh((b + b.T) / 2.0)
     lam = np.clip(lam, 0.0, None)
@@ -138,7 +133,7 @@ def _smoothing_spline_values(x: np.ndarray, y: np.ndarray, budget: float) -> np.
     lo, hi = -80.0, 80.0
     if rss(np.array([hi]))[0] <= target:
         g = vec @ (z / (1.0 + np.exp(hi) * lam)) / sw
-        return g[inv]
+        return g
     # RSS rises with the penalty weight: bracket the budget on a grid of log-weights and
     # refine the bracket, 64 subintervals per round, until it is far below rounding level.
     for _ in range(8):
@@ -147,23 +142,33 @@ def _smoothing_spline_values(x: np.ndarray, y: np.ndarray, budget: float) -> np.
         lo, hi = grid[max(i - 1, 0)], grid[min(i, 64)]
     lv = np.exp(0.5 * (lo + hi))
     g = vec @ (z / (1.0 + lv * lam)) / sw
-    return g[inv]
+    return g
 
 
-def spline_smooth_arrays(xs, ys, smoothing_factor: float = 0.5) -> Column:
-    """Vectorised (Arrow-batched) smoothing spline over array columns of whole curves."""
-    budget = float(smoothing_factor)
+def spline_rows(df: DataFrame, by: Sequence[str], value_col: str, x_col: str, smoothing_factor: float = 0.5,
+                out: str | None = None) -> DataFrame:
+    """Smoothing spline along ``x_col``, solved per curve on the count, mean and spread of the rows at each x.
 
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def _fit(xcol: pd.Series, ycol: pd.Series) -> pd.Series:
-        out = []
-        for xa, ya in zip(xcol, ycol):
-            xa = np.asarray(xa, dtype=float)
-            ya = np.asarray(ya, dtype=float)
-            out.append(_smoothing_spline_values(xa, ya, budget) if len(xa) else ya)
-        return pd.Series(out)
+    The solution is joined back to the rows, which are never gathered. Curves of fewer than four
+    distinct x keep their values. Values and x are neither NULL nor NaN.
+    """
+    out, by, budget = out or f"smoothed_{value_col}", list(by), float(smoothing_factor)
 
-    return _fit(col_of(xs), col_of(ys))
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def fit(x: pd.Series, count: pd.Series, mean: pd.Series, within: pd.Series) -> pd.Series:
+        return pd.Series([smoothing_spline(*(np.asarray(a, float) for a in curve[:3]), float(np.sum(curve[3])), budget)
+                          for curve in zip(x, count, mean, within)])
+
+    v = F.col(value_col).cast("double")
+    points = df.groupBy(*by, F.col(x_col).cast("double").alias("x")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(v).alias("m"), (F.var_pop(v) * F.count(F.lit(1))).alias("w"))
+    knots = points.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("x", F.col("n").cast("double").alias("n"), "m", "w"))).alias("_p"))
+    knots = knots.where(F.size("_p") >= 4)
+    knots = knots.withColumn("_s", fit("_p.x", "_p.n", "_p.m", "_p.w"))
+    solved = knots.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)],
+                          F.inline(F.arrays_zip(F.col("_p.x").alias("_x"), F.col("_s"))))
+    same = _same_curve(by, "_k") & (F.col(x_col).cast("double") == F.col("_x"))
+    return df.join(solved, same, "left").select(*df.columns, F.coalesce("_s", v).alias(out))
 
 
 # ---------------------------------------------------------------- row-level smoothing
@@ -176,6 +181,7 @@ def smooth_curves(
     method: str = "savgol",
     x_col: str | None = None,
     out: str | None = None,
+    counted: DataFrame | None = None,
     **params,
 ) -> DataFrame:
     """Add ``smoothed_<value_col>`` to every row, smoothing each curve in ``order``.
@@ -183,9 +189,10 @@ def smooth_curves(
     ``by`` is the curve key. Methods: ``moving_average`` (window_size=3), ``exponential``
     (alpha=0.3), ``savgol`` (window_length=5, polyorder=2), ``spline``
     (smoothing_factor=0.5, along ``x_col``) and ``kalman`` (measurement_noise=0.1,
-    process_noise=0.001). Unknown names raise before any plan is built. Moving average and
-    Savitzky-Golay are window functions, exponential and Kalman two-level block scans; the
-    spline gathers a curve (one issuer's quotes on one day) into one array for its solve.
+    process_noise=0.001). Unknown names raise before any plan is built. All but the spline
+    first look for curves of over LONG_CURVE rows, which are smoothed in blocks. They count the rows
+    of ``counted``, if given: a table with the curve key that has no fewer rows per curve than ``df``
+    and is cheaper to read, such as the stored table that ``df`` is derived from.
     """
     if method not in SMOOTHING_METHODS:
         raise ValueError(f"unknown smoothing method {method!r}; expected one of {SMOOTHING_METHODS}")
@@ -193,31 +200,76 @@ def smooth_curves(
     by = list(by)
     if method == "moving_average":
         h = int(params.get("window_size", 3)) // 2
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-h, h)
-        return df.withColumn(out, F.avg(value_col).over(w))
+        return _in_windows(df, by, order, h, counted, lambda rows, w, _p, _n: rows.withColumn(out, F.avg(value_col).over(w.rowsBetween(-h, h))))
     if method == "savgol":
-        return savgol_rows(df, by, value_col, order, params.get("window_length", 5), params.get("polyorder", 2), out)
+        return savgol_rows(df, by, value_col, order, params.get("window_length", 5), params.get("polyorder", 2), out, counted)
     if method == "exponential":
-        return exponential_rows(df, by, value_col, order, params.get("alpha", 0.3), out)
+        return exponential_rows(df, by, value_col, order, params.get("alpha", 0.3), out, counted=counted)
     if method == "kalman":
         return kalman_rows(df, by, value_col, order, params.get("measurement_noise", 0.1),
-                           params.get("process_noise", 0.001), out)
-    if method == "spline" and x_col is None:
+                           params.get("process_noise", 0.001), out, counted=counted)
+    if x_col is None:
         raise ValueError("the spline smoother needs x_col")
-    rest = [c for c in df.columns if c not in by]
-    order_fields = list(order) + [c for c in rest if c not in order]
-    packed = F.struct(*[F.col(c) for c in order_fields])
-    grouped = df.groupBy(*by).agg(F.array_sort(F.collect_list(packed)).alias("_rows"))
-    ys = F.transform(F.col("_rows"), lambda r: r[value_col])
-    xs = F.transform(F.col("_rows"), lambda r: r[x_col])
-    sm = spline_smooth_arrays(xs, ys, params.get("smoothing_factor", 0.5))
-    zipped = F.arrays_zip(F.col("_rows").alias("r"), sm.alias("s"))
-    exploded = grouped.select(*by, F.inline(zipped))
-    return exploded.select(*by, *[F.col("r")[c].alias(c) for c in rest], F.col("s").alias(out))
+    return spline_rows(df, by, value_col, x_col, params.get("smoothing_factor", 0.5), out)
+
+
+def _same_curve(by: Sequence[str], prefix: str) -> Column:
+    """Join condition between a curve key and its copy named ``prefix`` and a number; NULL equals NULL."""
+    same = F.lit(True)
+    for i, b in enumerate(by):
+        same = same & F.col(b).eqNullSafe(F.col(f"{prefix}{i}"))
+    return same
+
+
+def _split_by_length(df: DataFrame, by: Sequence[str], counted: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of curves that one task can sort, and those of longer ones (None if there are none)."""
+    if counted is not None and counted.count() <= LONG_CURVE:
+        return df, None
+    long = (df if counted is None else counted).groupBy(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)]).count().where(F.col("count") > LONG_CURVE)
+    if long.isEmpty():
+        return df, None
+    return df.join(long, _same_curve(by, "_k"), "left_anti"), df.join(long, _same_curve(by, "_k"), "left_semi")
+
+
+def sorted_positions(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_pos``, each row's place along its curve from 0, and ``_n``, the curve's rows, for curves of any length.
+
+    Rows are sorted over all tasks and stored; each stored piece then needs only the number of
+    rows that its curves have in earlier pieces.
+    """
+    key = [F.col(c) for c in (*by, *order)]
+    rows = staged(df.repartitionByRange(*key).sortWithinPartitions(*key).withColumn("_at", F.monotonically_increasing_id()), "sorted_curves")
+    rows = rows.withColumn("_piece", F.shiftright("_at", 33))
+    pieces = rows.groupBy(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], F.col("_piece").alias("_kp")).agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    curve = Window.partitionBy(*[f"_k{i}" for i in range(len(by))])
+    before = F.sum("_rows").over(curve.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select("*", F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_rows").over(curve).alias("_n"))
+    return rows.join(pieces, _same_curve(by, "_k") & (F.col("_piece") == F.col("_kp"))).select(
+        *df.columns, (F.col("_at") - F.col("_first") + F.col("_before")).alias("_pos"), "_n")
+
+
+def _in_windows(df: DataFrame, by: list[str], order: Sequence[str], reach: int, counted: DataFrame | None, smooth) -> DataFrame:
+    """Apply ``smooth(rows, window, position, length)``, which looks at most ``reach`` rows away, along every curve.
+
+    Long curves are cut into blocks; each block gets the rows within reach of its borders too, and
+    gives back only its own.
+    """
+    short, long = _split_by_length(df, by, counted)
+    w = Window.partitionBy(*by)
+    done = smooth(short, w.orderBy(*order), F.row_number().over(w.orderBy(*order)) - 1, F.count(F.lit(1)).over(w))
+    if long is None:
+        return done
+    size = max(BLOCK_ROWS, reach)
+    first, last = (F.floor((F.col("_pos") + d) / F.lit(size)) for d in (-reach, reach))
+    copies = sorted_positions(long, by, order).withColumn("_blk", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
+    blocks = smooth(copies, Window.partitionBy(*by, "_blk").orderBy("_pos"), F.col("_pos"), F.col("_n"))
+    return done.unionByName(blocks.where(F.floor(F.col("_pos") / F.lit(size)) == F.col("_blk")).select(*done.columns))
 
 
 def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
-                     alpha: float = 0.3, out: str | None = None, block_size: int = 4096) -> DataFrame:
+                     alpha: float = 0.3, out: str | None = None, block_size: int = 4096,
+                     counted: DataFrame | None = None) -> DataFrame:
     """Exponential smoothing of each curve's rows as a two-level scan.
 
     Rows are numbered along the curve and cut into blocks of ``block_size`` positions. Each
@@ -231,7 +283,7 @@ def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Se
     out = out or f"smoothed_{value_col}"
     by = list(by)
     a, keep, one, zero = _lit(alpha), _lit(1.0 - float(alpha)), _lit(1.0), _lit(0.0)
-    blocks, rest = _blocks(df, by, order, block_size)
+    blocks, rest = _blocks(df, by, order, block_size, counted)
     v = "kr.`" + value_col.replace("`", "``") + "`"
     local = F.expr(
         f"aggregate(_rows, named_struct('l', {zero}, 'prod', {one}, "
@@ -243,11 +295,14 @@ def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Se
     return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
 
 
-def _blocks(df: DataFrame, by: list[str], order: Sequence[str], block_size: int):
+def _blocks(df: DataFrame, by: list[str], order: Sequence[str], block_size: int, counted: DataFrame | None):
     """Rows numbered along each curve and gathered per (curve, block of positions)."""
     asc = Window.partitionBy(*by).orderBy(*order)
-    numbered = (df.withColumn("_pos", F.row_number().over(asc) - 1)
-                .withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_size)).cast("long")))
+    short, long = _split_by_length(df, by, counted)
+    numbered = short.withColumn("_pos", (F.row_number().over(asc) - 1).cast("long"))
+    if long is not None:
+        numbered = numbered.unionByName(sorted_positions(long, by, order).drop("_n"))
+    numbered = numbered.withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_size)).cast("long"))
     rest = [c for c in df.columns if c not in by]
     rows = F.struct(F.col("_pos"), *[F.col(c) for c in rest])
     blocks = (numbered.repartition(*by, "_blk").groupBy(*by, "_blk")
@@ -279,7 +334,7 @@ def _chain_blocks(blocks: DataFrame, by: list[str], rest: list[str], out: str) -
 
 def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
                 measurement_noise: float = 0.1, process_noise: float = 0.001, out: str | None = None,
-                block_size: int = 4096) -> DataFrame:
+                block_size: int = 4096, counted: DataFrame | None = None) -> DataFrame:
     """Forward scalar Kalman filter of each curve's rows as a two-level scan.
 
     The filter state is linear in the measurements and its gain depends only on the
@@ -291,7 +346,7 @@ def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequenc
     out = out or f"smoothed_{value_col}"
     by = list(by)
     r, qn, one, zero = _lit(measurement_noise), _lit(process_noise), _lit(1.0), _lit(0.0)
-    blocks, rest = _blocks(df, by, order, block_size)
+    blocks, rest = _blocks(df, by, order, block_size, counted)
     step = f"(({one} - (kv + {qn}) / ((kv + {qn}) + {r})) * (kv + {qn}))"
     # Variance after the last row of each block but the final one: data-free, per curve.
     entering = F.expr(
@@ -323,48 +378,32 @@ def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequenc
 
 
 def savgol_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
-                window_length: int = 5, polyorder: int = 2, out: str | None = None) -> DataFrame:
+                window_length: int = 5, polyorder: int = 2, out: str | None = None,
+                counted: DataFrame | None = None) -> DataFrame:
     """Savitzky-Golay smoothing of each curve's rows with window functions.
 
-    Inner rows combine their neighbours (``lag``/``lead``); the first and last
-    ``window_length // 2`` rows use the fit of the first or last full window, read with
-    ``nth_value`` over the whole curve in ascending and descending order. Curves shorter
-    than the window keep their values. Window operators stream a curve's rows and spill
-    to disk, so no curve is ever gathered into one in-memory array.
+    Each row combines the values of one full window around it with the weights of its place in
+    that window: the middle, or nearer the window's edge for the first and last
+    ``window_length // 2`` rows of a curve. Curves shorter than the window keep their values.
     """
     out = out or f"smoothed_{value_col}"
-    w = savgol_weights(window_length, polyorder)
+    weights = savgol_weights(window_length, polyorder)
     size, h = window_length, window_length // 2
-    asc = Window.partitionBy(*by).orderBy(*order)
-    desc = Window.partitionBy(*by).orderBy(*[F.col(c).desc() for c in order])
-    whole_asc = asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    whole_desc = desc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    y = F.col(value_col)
-    staged = (df.withColumn("_p", F.row_number().over(asc) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(whole_asc)))
-    for k in range(size):
-        staged = staged.withColumn(f"_f{k}", F.nth_value(value_col, k + 1).over(whole_asc))
-        staged = staged.withColumn(f"_l{k}", F.nth_value(value_col, size - k).over(whole_desc))
-
-    def dot(row, terms):
-        total = F.lit(row[0]) * terms[0]
-        for wk, t in zip(row[1:], terms[1:]):
-            total = total + F.lit(wk) * t
-        return total
-
-    neighbours = [y if j == 0 else (F.lead(value_col, j).over(asc) if j > 0 else F.lag(value_col, -j).over(asc))
-                  for j in range(-h, h + 1)]
-    first = [F.col(f"_f{k}") for k in range(size)]
-    last = [F.col(f"_l{k}") for k in range(size)]
-    p, n = F.col("_p"), F.col("_n")
-    expr = F.when(n < size, y)
-    for r in range(h):
-        expr = expr.when(p == r, dot(w[r], first))
-    for r in range(h + 1, size):
-        expr = expr.when(p == n - size + r, dot(w[r], last))
-    expr = expr.otherwise(dot(w[h], neighbours))
-    helper = ["_p", "_n"] + [f"_f{k}" for k in range(size)] + [f"_l{k}" for k in range(size)]
-    return staged.withColumn(out, expr).drop(*helper)
+
+    def smooth(rows: DataFrame, w, position: Column, length: Column) -> DataFrame:
+        near = {d: F.lag(value_col, -d).over(w) if d < 0 else F.lead(value_col, d).over(w) for d in range(1 - size, size) if d}
+        near[0] = F.col(value_col)
+        place = F.when(position < h, position).when(position >= length - h, size - length + position).otherwise(h)
+        rows = rows.select("*", F.when(length >= size, place).alias("_place"), *[c.alias(f"_y{d}") for d, c in near.items()])
+        fitted = F.col(value_col)
+        for r in range(size):
+            total = F.lit(weights[r][0]) * F.col(f"_y{-r}")
+            for k in range(1, size):
+                total = total + F.lit(weights[r][k]) * F.col(f"_y{k - r}")
+            fitted = F.when(F.col("_place") == r, total).otherwise(fitted)
+        return rows.withColumn(out, fitted).drop("_place", *[f"_y{d}" for d in near])
+
+    return _in_windows(df, list(by), order, size - 1, counted, smooth)
 
 
 def yoy_rates(

@@ -218,7 +218,7 @@ def smooth_by_method(spark: SparkSession, data_dir: str, method: str = "exponent
         raise ValueError(f"unknown smoothing method {method!r}; expected one of {smooth.SMOOTHING_METHODS}")
     rows = _credit_rows_for_smoothing(spark, data_dir)
     out = smooth.smooth_curves(rows, curves.CREDIT_KEY, "spread", ["term_years", "spread", "quote_id"],
-                               method=method, x_col="term_years", **params)
+                               method=method, x_col="term_years", counted=_credit(spark, data_dir), **params)
     return out.select(*SMOOTH_COLUMNS)
 
 

@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
 
+from curvesmith.operators import smooth
 from curvesmith.operators.smooth import (
-    _smoothing_spline_values,
     exponential_rows,
     kalman_rows,
     savgol_weights,
     smooth_curves,
+    smoothing_spline,
     yoy_rates,
 )
 
@@ -57,17 +58,55 @@ def test_savgol_reproduces_quadratics(spark):
 def test_spline_within_budget():
     x = np.array([0.5, 1, 2, 3, 4, 5, 7, 10.0])
     y = np.array([10, 14, 11, 19, 15, 22, 18, 30.0])
-    f = _smoothing_spline_values(x, y, 0.5)
+    f = smoothing_spline(x, np.ones(8), y, 0.0, 0.5)
     assert np.sum((f - y) ** 2) == pytest.approx(0.5, rel=1e-6)
-    smooth = np.polyval(np.polyfit(x, 0.01 * x ** 3 + x, 3), x)
-    assert _smoothing_spline_values(x, 0.01 * x ** 3 + x, 0.5) == pytest.approx(smooth)
-
-
-def test_spline_gives_equal_x_equal_values():
-    x = np.array([1, 1, 2, 3, 4, 5.0])
-    y = np.array([1, 9, 3, 8, 2, 7.0])
-    f = _smoothing_spline_values(x, y, 0.5)
-    assert f[0] == f[1]
+    cubic = 0.01 * x ** 3 + x
+    assert smoothing_spline(x, np.ones(8), cubic, 0.0, 0.5) == pytest.approx(cubic)
+
+
+def _roughness(x, g):
+    """Integral of the squared second derivative of the natural spline through (x, g)."""
+    h = np.diff(x)
+    a = np.zeros((len(x), len(x)))
+    a[0, 0] = a[-1, -1] = 1
+    r = np.zeros(len(x))
+    for i in range(1, len(x) - 1):
+        a[i, i - 1:i + 2] = h[i - 1], 2 * (h[i - 1] + h[i]), h[i]
+        r[i] = 6 * ((g[i + 1] - g[i]) / h[i] - (g[i] - g[i - 1]) / h[i - 1])
+    m = np.linalg.solve(a, r)
+    return np.sum(h * (m[:-1] ** 2 + m[:-1] * m[1:] + m[1:] ** 2)) / 3
+
+
+def test_no_curve_within_budget_is_smoother():
+    rng = np.random.default_rng(4)
+    x, count = np.array([0.5, 1, 2, 3, 5, 7, 10.0]), np.array([1, 3, 2, 1, 1, 4, 1.0])
+    mean = rng.normal(50, 4, 7)
+    f = smoothing_spline(x, count, mean, 0.2, 3.0)
+    assert 0.2 + np.sum(count * (f - mean) ** 2) == pytest.approx(3.0)
+    for _ in range(500):
+        other = f + rng.normal(0, 0.3, 7)
+        off = np.sum(count * (other - mean) ** 2)
+        other = mean + (other - mean) * np.sqrt(2.8 / off)
+        assert _roughness(x, other) >= _roughness(x, f) * (1 - 1e-9)
+
+
+def test_spline_gives_equal_x_equal_values(spark):
+    xs, ys = [1.0, 1.0, 2.0, 3.0, 4.0, 5.0], [1.0, 1.4, 3.0, 8.0, 2.0, 7.0]
+    f = np.array(_smooth(spark, "spline", ys=ys, xs=xs))
+    assert f[0] == f[1] and np.sum((f - ys) ** 2) == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("method", ["moving_average", "savgol", "exponential", "kalman"])
+def test_long_curves_in_blocks_give_the_same_values(spark, monkeypatch, method):
+    rng = np.random.default_rng(8)
+    rows = [(k, i, float(round(rng.normal(), 1)), None if method == "moving_average" and i == 5 else float(rng.normal()))
+            for k, n in (("a", 83), (None, 40), ("c", 9), ("d", 3)) for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, id int, x double, y double").repartition(6)
+    want = {(r.k, r.id): r.smoothed_y for r in smooth_curves(df, ["k"], "y", ["x", "id"], method=method).collect()}
+    monkeypatch.setattr(smooth, "LONG_CURVE", 20)
+    monkeypatch.setattr(smooth, "BLOCK_ROWS", 7)
+    got = smooth_curves(df, ["k"], "y", ["x", "id"], method=method).collect()
+    assert len(got) == len(rows) and {(r.k, r.id): r.smoothed_y for r in got} == pytest.approx(want)
 
 
 def test_unknown_method(spark):
