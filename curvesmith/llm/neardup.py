@@ -19,7 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from curvesmith.llm.components import components
-from curvesmith.llm.storage import saved
+from curvesmith.llm.storage import maybe_among, saved
 from curvesmith.llm.textarrays import LOWER, list_array, mix, prefix_hashes, span_hashes, text_chunks, word_spans
 
 SKETCH_SIZE = 32
@@ -135,25 +135,29 @@ def _pairs(a: DataFrame, b: DataFrame, match: Column, percent: int) -> DataFrame
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
 
-def _group_links(sets: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _group_links(sets: DataFrame, signed: DataFrame | None, percent: int) -> DataFrame:
     """Links (a, b) that join all alike ``sets`` of large groups, though not every pair of them.
 
     Each list of whole sets first compares its most central member with the others, which
     joins most of a group of near copies at once. Then members of different components are
-    compared, where the values that both have left after the shared one allow a link.
+    compared, where the values that both have left after the shared one allow a link. Without
+    the sketches ``signed`` every such pair is compared in full.
     """
+    def alike(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs if signed is None else _likely(pairs, signed), sets, percent)
+
     lists = saved(_lists(sets.withColumn("size", F.size("shingles")), "shingles", percent / 100), "lists")
     centres = lists.groupBy("value").agg(F.max_by(F.struct("id", "size"), F.struct("centre", "id")).alias("c")).select("value", "c.*")
-    near = saved(_similar(_likely(_pairs(lists, centres, F.col("a.id") != F.col("b.id"), percent), signed), sets, percent), "links")
+    near = saved(alike(_pairs(lists, centres, F.col("a.id") != F.col("b.id"), percent)), "links")
     open_ = lists.join(components(near), "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = open_.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = saved(open_.join(several, "value", "left_semi"), "lists")
     enough = (100 + percent) * (1 + F.least("a.rest", "b.rest")) >= percent * (F.col("a.size") + F.col("b.size"))
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("a.id") < F.col("b.id")) & enough
-    return near.union(_similar(_likely(_pairs(open_, open_, apart, percent), signed), sets, percent))
+    return near.union(alike(_pairs(open_, open_, apart, percent)))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, exact: bool = False,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` per cent alike, directly or over others.
 
@@ -164,7 +168,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Classes that share a short list are compared pair by pair. Members of long lists, which come
     from large groups or from passages that many documents hold, get lists of their whole sets
-    instead: these part documents that have only a passage in common.
+    instead: these part documents that have only a passage in common. With ``exact`` all classes get
+    lists of their whole sets and no sketch decides anything: no pair is missed by chance, at the
+    price of storing every shingle.
     """
     if percent < 80:
         raise ValueError("similarities under 80 per cent need larger sketches")
@@ -173,6 +179,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     first = signed.where("size > 0").groupBy(*by_set).agg(F.min("id").alias("first"))
     classes = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     classes = saved(classes.select("id", "size", "sketch").dropDuplicates(["id"]), "classes")
+    if exact:
+        sets = saved(_whole_sets(_texts_of(docs, classes, id_col, text_col), width).dropDuplicates(["id"]), "sets")
+        return _grouped(signed, first, components(_group_links(sets, None, percent)))
     lists = saved(_lists(classes, "sketch", LEAST_SHARE).select("value", "id", "size"), "lists")
     lengths = lists.groupBy("value").agg(F.count("*").alias("n"))
     short = lists.join(lengths.where(F.col("n").between(2, SHORT_LIST)), "value", "left_semi")
@@ -180,12 +189,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     grouped = saved(grouped, "grouped")
     likely = saved(_likely(_pairs(short, short, F.col("a.id") < F.col("b.id"), percent), classes), "pairs")
 
-    compared = likely.select(F.explode(F.array("a", "b")).alias("id")).union(grouped).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = saved(_whole_sets(texts.join(compared, "id", "left_semi"), width).dropDuplicates(["id"]), "sets")
+    compared = saved(likely.select(F.explode(F.array("a", "b")).alias("id")).union(grouped).distinct(), "compared")
+    sets = saved(_whole_sets(_texts_of(docs, compared, id_col, text_col), width).dropDuplicates(["id"]), "sets")
     links = _similar(likely, sets, percent).union(_group_links(sets.join(grouped, "id", "left_semi"), classes, percent))
-    joined = components(links)
+    return _grouped(signed, first, components(links))
 
+
+def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return maybe_among(texts, ids).join(ids, "id", "left_semi")
+
+
+def _grouped(signed: DataFrame, first: DataFrame, joined: DataFrame) -> DataFrame:
+    """Every document with its component, from that of the first document of its class."""
+    by_set = ["size", "print1", "print2"]
     first = first.join(joined.withColumnRenamed("id", "first"), "first", "left").select(
         *by_set, F.coalesce("component", "first").alias("component"))
     return (signed.dropDuplicates(["id"]).join(first, by_set, "left")

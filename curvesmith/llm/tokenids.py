@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+from itertools import chain
 
 import numpy as np
 
-from curvesmith.llm.textarrays import Lexicon, prefix_hashes, ragged, span_hashes
+from curvesmith.llm.textarrays import prefix_hashes, ragged, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Characters that regular expressions take as white space.
@@ -55,6 +56,39 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
     return np.flatnonzero(first[:-1])
 
 
+class PieceIds:
+    """Token ids of text pieces, worked out once per distinct piece and kept in sorted arrays between chunks.
+
+    ``tokenize`` gives the ids of one piece. Beyond ``limit`` pieces the kept ones are dropped, which bounds memory.
+    """
+
+    def __init__(self, tokenize, limit: int = 2_000_000):
+        self.tokenize, self.limit = tokenize, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def look_up(self, hashes: np.ndarray, piece) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece's ids start in ``ids``, and how many they are. ``piece(i)`` is the i-th piece's string."""
+        distinct, at, places = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > self.limit:
+            self._forget()
+        slots = np.searchsorted(self.keys, distinct)
+        new = slots == len(self.keys)
+        new[~new] = self.keys[slots[~new]] != distinct[~new]
+        if new.any():
+            found = [self.tokenize(piece(i)) for i in at[new].tolist()]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            order = slots[new]
+            self.starts = np.insert(self.starts, order, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes, self.keys = np.insert(self.sizes, order, sizes), np.insert(self.keys, order, distinct[new])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
+        slots = np.searchsorted(self.keys, distinct)[places]
+        return self.starts[slots], self.sizes[slots]
+
+
 class Encoder:
     """Encodes chunks of texts as the library's ``encode`` does without adding special tokens."""
 
@@ -73,11 +107,10 @@ class Encoder:
             self.classes = character_classes()
             shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
             hidden = [b for b in range(256) if b not in shown]
-            self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+            self.letters = np.arange(256, dtype="<u4")
+            self.letters[hidden] = 256 + np.arange(len(hidden))
             model = self.whole.model
-            self.lexicon = Lexicon(lambda pieces: [
-                np.array([t.id for t in model.tokenize(p.encode().decode("latin-1").translate(self.letters))], np.uint32)
-                for p in pieces])
+            self.pieces = PieceIds(lambda piece: [t.id for t in model.tokenize(piece)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
@@ -91,9 +124,10 @@ class Encoder:
         starts = piece_starts(codes, offsets, self.classes)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        ends = np.append(starts[1:], len(codes))
-        pieces, places = self.lexicon.look_up(span_hashes(prefix_hashes(codes), starts, ends), lambda i: text[starts[i]:ends[i]])
-        sizes = np.array([len(p) for p in pieces])
-        ids = np.concatenate(pieces)[ragged((np.cumsum(sizes) - sizes)[places], sizes[places])]
-        total = np.concatenate([[0], np.cumsum(sizes[places])])
-        return ids, np.diff(total[np.searchsorted(starts, offsets)])
+        # The vocabulary has a letter for every byte, so pieces are looked up as runs of such letters.
+        first = np.flatnonzero((data & 0xC0) != 0x80)[starts]
+        ends = np.append(first[1:], len(data))
+        letters = self.letters[data].tobytes().decode("utf-32-le")
+        at, sizes = self.pieces.look_up(span_hashes(prefix_hashes(data), first, ends), lambda i: letters[first[i]:ends[i]])
+        total = np.append(0, np.cumsum(sizes))
+        return self.pieces.ids[ragged(at, sizes)], np.diff(total[np.searchsorted(starts, offsets)])

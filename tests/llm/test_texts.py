@@ -44,8 +44,8 @@ def copies():
     return texts + texts[:5] + [passage + " " + " ".join(rng.choices(words, k=rng.randint(3, 40))) for _ in range(40)] + ODD
 
 
-@pytest.mark.parametrize("short_list", [1, 4, 32])
-def test_near_duplicates(spark, copies, monkeypatch, short_list):
+@pytest.mark.parametrize("short_list, exact", [(1, False), (4, False), (32, False), (32, True)])
+def test_near_duplicates(spark, copies, monkeypatch, short_list, exact):
     monkeypatch.setattr("curvesmith.llm.neardup.SHORT_LIST", short_list)
     sets = []
     for t in copies:
@@ -56,7 +56,7 @@ def test_near_duplicates(spark, copies, monkeypatch, short_list):
         if sets[a] and root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             old, new = max(root[a], root[b]), min(root[a], root[b])
             root = [new if r == old else r for r in root]
-    got = {r[0]: tuple(r)[1:] for r in near_duplicates(table(spark, copies), width=4).collect()}
+    got = {r[0]: tuple(r)[1:] for r in near_duplicates(table(spark, copies), width=4, exact=exact).collect()}
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
