@@ -23,6 +23,8 @@ from curvesmith.llm.rans import decode, encode, frequency_table
 from curvesmith.llm.textarrays import text_chunks
 from curvesmith.llm.tokenids import Encoder
 
+#: Bytes of text that are encoded together: their arrays stay in a core's cache.
+ENCODED_BYTES = 1 << 20
 BLOCK_IDS = 1 << 20
 SHARD_IDS = 1 << 22
 
@@ -69,7 +71,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
 
         for batch in batches:
             doc_ids = batch.column(0).fill_null(-1).to_numpy()
-            for row, data, offsets in text_chunks(batch.column(1)):
+            for row, data, offsets in text_chunks(batch.column(1), ENCODED_BYTES):
                 ids, sizes = encoder.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(sizes), np.uint32(end_id))
                 pending.append((doc_ids[row:row + len(sizes)], sizes + 1, ids))

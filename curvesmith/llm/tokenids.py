@@ -8,6 +8,7 @@ import unicodedata
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 
 from curvesmith.llm.textarrays import prefix_hashes, ragged, span_hashes
 
@@ -72,13 +73,16 @@ class PieceIds:
 
     def look_up(self, hashes: np.ndarray, piece) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece's ids start in ``ids``, and how many they are. ``piece(i)`` is the i-th piece's string."""
-        distinct, at, places = np.unique(hashes, return_index=True, return_inverse=True)
+        places, distinct = pd.factorize(hashes)
+        at = np.empty(len(distinct), np.int64)
+        at[places] = np.arange(len(places))
         if len(self.keys) > self.limit:
             self._forget()
         slots = np.searchsorted(self.keys, distinct)
         new = slots == len(self.keys)
         new[~new] = self.keys[slots[~new]] != distinct[~new]
         if new.any():
+            new = np.flatnonzero(new)[np.argsort(distinct[new])]
             found = [self.tokenize(piece(i)) for i in at[new].tolist()]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             order = slots[new]
