@@ -4,7 +4,8 @@ All suffixes that share their first ``length`` bytes are repeats. To sort only s
 each stretch of ``length`` bytes picks an anchor: the part with the smallest hash in it. Equal
 stretches pick equal anchors, so anchors that occur once rule out most of the corpus. Around the
 others, suffixes are merge-sorted by prefix polynomial hashes, and equal neighbours are verified
-byte by byte. Anchors whose whole surroundings are equal need no sorting.
+byte by byte. Anchors whose whole surroundings are equal need no sorting; those are told by two
+independent 64-bit hashes, as are stretches around anchors with too many surroundings for one task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ from curvesmith.llm.textarrays import mix, prefix_hashes, span_hashes, text_chun
 
 #: Surroundings that are sorted together in one task; an anchor with more is sorted by Spark.
 GROUP_ROWS = 20_000
+#: What identifies an anchor's surroundings: the anchor's hash, and two independent hashes of the bytes around it.
+PLACE = ["anchor", "around", "check"]
+
+#: Bytes under other names, for a second, independent hash.
+_OTHER = np.random.default_rng(12).permutation(256).astype(np.uint8)
 
 
 def _gram(length: int) -> int:
@@ -52,25 +58,25 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
 
 
 def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    """Each anchor's place, hash, and the reach and hash of the bytes around it that share a stretch with it."""
+    """Each anchor's place, hash, and the reach and hashes of the bytes around it that share a stretch with it."""
     gram = _gram(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(1)):
                 at = anchors(data, offsets, length)
-                prefix = prefix_hashes(data)
+                prefix, other = prefix_hashes(data), prefix_hashes(_OTHER[data])
                 text = np.searchsorted(offsets, at, side="right") - 1
                 left = np.minimum(length - gram, at - offsets[text])
                 right = np.minimum(length - gram, offsets[text + 1] - at - gram)
-                around = mix(span_hashes(prefix, at - left, at + gram + right) + left.astype(np.uint64))
+                around, check = (mix(span_hashes(h, at - left, at + gram + right) + left.astype(np.uint64)) for h in (prefix, other))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + text)), pa.array((at - offsets[text]).astype(np.int32)),
                      pa.array(left.astype(np.int32)), pa.array(right.astype(np.int32)),
-                     pa.array(span_hashes(prefix, at, at + gram).view(np.int64)), pa.array(around.view(np.int64))],
-                    ["id", "place", "left", "right", "anchor", "around"])
+                     *(pa.array(h.view(np.int64)) for h in (span_hashes(prefix, at, at + gram), around, check))],
+                    ["id", "place", "left", "right", *PLACE])
 
-    return docs.mapInArrow(run, "id long, place int, left int, right int, anchor long, around long")
+    return docs.mapInArrow(run, "id long, place int, left int, right int, anchor long, around long, check long")
 
 
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
@@ -83,10 +89,9 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
                 raw = text.cast(pa.large_string()).as_buffer().to_pybytes()
                 rows = pa.RecordBatch.from_struct_array(chosen.values)
                 bytes_ = [raw[p - a:p + gram + b] for p, a, b in zip(*(rows[c].to_pylist() for c in ("place", "left", "right")))]
-                yield pa.RecordBatch.from_arrays([rows["anchor"], rows["around"], rows["left"], pa.array(bytes_, pa.binary())],
-                                                 ["anchor", "around", "left", "bytes"])
+                yield pa.RecordBatch.from_arrays([*(rows[c] for c in PLACE), rows["left"], pa.array(bytes_, pa.binary())], [*PLACE, "left", "bytes"])
 
-    return docs.mapInArrow(run, "anchor long, around long, left int, bytes binary")
+    return docs.mapInArrow(run, "anchor long, around long, check long, left int, bytes binary")
 
 
 def _stretches(table: pa.Table | pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -115,8 +120,8 @@ def _repeated_reach(table: pa.Table, length: int) -> pa.Table:
         hit = rows[np.union1d(order[same], order[same + 1])]
         low[hit], high[hit] = np.minimum(low[hit], reach), reach
     found = high >= 0
-    return pa.table({"anchor": table["anchor"].filter(pa.array(found)), "around": table["around"].filter(pa.array(found)),
-                     "low": pa.array(low[found].astype(np.int32)), "high": pa.array(high[found].astype(np.int32))})
+    return pa.table({**{c: table[c].filter(pa.array(found)) for c in PLACE}, "low": pa.array(low[found].astype(np.int32)),
+                     "high": pa.array(high[found].astype(np.int32))})
 
 
 def _equal(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> bool:
@@ -126,19 +131,22 @@ def _equal(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> bool:
 
 
 def _hot_reach(rows: DataFrame, length: int) -> DataFrame:
-    """As ``_repeated_reach``, for anchors with too many surroundings for one task: Spark groups the stretches' hashes."""
+    """As ``_repeated_reach``, for anchors with too many surroundings for one task: Spark groups the stretches by two independent hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for reach, rows_, _, _, keys in _stretches(batch, length):
-                at = pa.array(rows_)
-                yield pa.RecordBatch.from_arrays([batch["anchor"].take(at), batch["around"].take(at), pa.array(np.full(len(rows_), reach, np.int32)),
-                                                  pa.array(keys.view(np.int64))], ["anchor", "around", "reach", "key"])
+            other = None
+            for reach, at, start, data, keys in _stretches(batch, length):
+                other = prefix_hashes(_OTHER[data]) if other is None else other
+                second = span_hashes(other, start, start + length)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].take(pa.array(at)) for c in PLACE), pa.array(np.full(len(at), reach, np.int32)),
+                     pa.array(keys.view(np.int64)), pa.array(second.view(np.int64))], [*PLACE, "reach", "key", "second"])
 
-    stretches = rows.select("anchor", "around", "left", "bytes").mapInArrow(run, "anchor long, around long, reach int, key long")
-    repeated = stretches.groupBy("anchor", "reach", "key").agg(F.count("*").alias("n")).where("n > 1")
-    return (stretches.join(repeated, ["anchor", "reach", "key"]).groupBy("anchor", "around")
-            .agg(F.min("reach").alias("low"), F.max("reach").alias("high")))
+    stretches = rows.select(*PLACE, "left", "bytes").mapInArrow(run, "anchor long, around long, check long, reach int, key long, second long")
+    same = ["anchor", "reach", "key", "second"]
+    repeated = stretches.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1")
+    return stretches.join(repeated, same).groupBy(*PLACE).agg(F.min("reach").alias("low"), F.max("reach").alias("high"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,25 +158,26 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     gram = _gram(length)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     all_anchors = saved(_anchor_table(texts, length), "anchors")
-    common = (all_anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
-              .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")))
+    varied = F.expr("min(around) != max(around) OR min(check) != max(check)")
+    # Stored, so that the join below only joins and Spark can split an anchor that stands in very many places.
+    common = saved(all_anchors.groupBy("anchor").agg(F.count("*").alias("n"), varied.alias("differ")).where("n > 1").drop("n"), "common")
     repeated = saved(all_anchors.join(common, "anchor"), "anchors")
-    classes = saved(repeated.groupBy("anchor", "around").agg(
+    classes = saved(repeated.groupBy(*PLACE).agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "place", "left", "right")).alias("one"), F.first("differ").alias("differ")), "classes")
-    chosen = (classes.where("differ").select("one.id", F.struct("one.place", "one.left", "one.right", "anchor", "around").alias("c"))
+    chosen = (classes.where("differ").select("one.id", F.struct("one.place", "one.left", "one.right", *PLACE).alias("c"))
               .groupBy("id").agg(F.collect_list("c").alias("chosen")))
     around = saved(_surroundings(texts.dropDuplicates(["id"]).join(chosen, "id").select("text", "chosen"), length), "surroundings")
     sizes = around.groupBy("anchor").agg(F.count("*").alias("n"))
     hot = sizes.where(F.col("n") > GROUP_ROWS).select("anchor")
     groups = -(-around.count() // GROUP_ROWS) * 2 or 1
     reach = (around.join(hot, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
-             .applyInArrow(lambda t: _repeated_reach(t, length), "anchor long, around long, low int, high int"))
+             .applyInArrow(lambda t: _repeated_reach(t, length), "anchor long, around long, check long, low int, high int"))
     reach = saved(reach.union(_hot_reach(around.join(hot, "anchor", "left_semi"), length).select(*reach.columns)), "reach")
-    known = classes.join(reach, ["anchor", "around"], "left").where("copies > 1 or high is not null").select("anchor", "around", "copies", "low", "high")
+    known = classes.join(reach, PLACE, "left").where("copies > 1 or high is not null").select(*PLACE, "copies", "low", "high")
     whole = F.col("copies") > 1
     start = F.col("place") - F.when(whole, F.col("left")).otherwise(F.col("high"))
     end = F.col("place") + gram + F.when(whole, F.col("right")).otherwise(length - gram - F.col("low"))
-    return (repeated.join(known, ["anchor", "around"]).select("id", F.struct(start.alias("start"), end.alias("end")).alias("span"))
+    return (repeated.join(known, PLACE).select("id", F.struct(start.alias("start"), end.alias("end")).alias("span"))
             .groupBy("id").agg(F.collect_list("span").alias("spans")))
 
 
