@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Each letter has a random vector of +1 and -1. Three letters in a row are bound into one vector by
+Each letter of any script has its own random vector of +1 and -1. Three letters in a row are bound into one vector by
 multiplying them, each permuted by its place, and the trigram vectors of a text are bundled by
 adding them up. A language's prototype is the bundle of its training texts; a text gets the
 language whose prototype is nearest by cosine.
@@ -16,50 +16,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvesmith.llm.textarrays import text_chunks
+from curvesmith.llm.textarrays import mix, text_chunks
 
 DIMENSIONS = 512
-#: Place 0 is the gap between words, 1 to 26 are a to z, and the rest are shared by all other letters.
-SYMBOLS = 48
+#: Distinct trigrams that are bound at a time.
+BLOCK_GRAMS = 8_192
 UNKNOWN = "und"
 
 _cache: dict[str, np.ndarray] = {}
 
 
-def _symbols() -> np.ndarray:
-    """The symbol of every code point, upper and lower case alike."""
-    if "symbols" not in _cache:
-        out = np.zeros(sys.maxunicode + 1, np.int32)
-        for c in range(sys.maxunicode + 1):
-            if (letter := chr(c)).isalpha():
-                low = ord(letter.lower()[0])
-                out[c] = low - 96 if 97 <= low <= 122 else 27 + low % (SYMBOLS - 27)
-        _cache["symbols"] = out
-    return _cache["symbols"]
+def _letters() -> np.ndarray:
+    """For every code point the lower-case letter it stands for, or 0."""
+    if "letters" not in _cache:
+        chars = map(chr, range(sys.maxunicode + 1))
+        _cache["letters"] = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in chars), np.int64, sys.maxunicode + 1)
+    return _cache["letters"]
 
 
-def trigram_vectors() -> np.ndarray:
-    """The bound vector of every trigram of symbols."""
-    if "vectors" not in _cache:
-        letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
-        first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-        _cache["vectors"] = (first[:, None, None] * second[None, :, None] * letters[None, None, :]).reshape(-1, DIMENSIONS)
-    return _cache["vectors"]
+def letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """The vector of +1 and -1 of each letter, seeded by its code point; 0 stands for the gap between words."""
+    words = DIMENSIONS // 64
+    bits = mix(mix(letters.astype(np.uint64)[:, None] * np.uint64(words) + np.arange(1, words + 1, dtype=np.uint64)))
+    return np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
 
 
-def _trigrams(column: pa.Array) -> Iterator[np.ndarray]:
-    """The trigram numbers of each text; runs of anything but letters count as one gap, also at both ends."""
-    symbols = _symbols()
+def _bundle(text: np.ndarray) -> np.ndarray:
+    """The sum of the bound vectors of all trigrams of a text, given as letters with gaps."""
+    alphabet, at = np.unique(text, return_inverse=True)
+    third = letter_vectors(alphabet)
+    first, second = np.roll(third, 2, axis=1), np.roll(third, 1, axis=1)
+    grams, counts = np.unique((at[:-2] * len(alphabet) + at[1:-1]) * len(alphabet) + at[2:], return_counts=True)
+    out = np.zeros(DIMENSIONS, np.float32)
+    for i in range(0, len(grams), BLOCK_GRAMS):
+        pair, c = np.divmod(grams[i:i + BLOCK_GRAMS], len(alphabet))
+        a, b = np.divmod(pair, len(alphabet))
+        out += counts[i:i + BLOCK_GRAMS].astype(np.float32) @ (first[a] * second[b] * third[c]).astype(np.float32)
+    return out
+
+
+def _texts(column: pa.Array) -> Iterator[np.ndarray]:
+    """The letters of each text; runs of anything else are one gap (0), also at both ends. Empty if there is no letter."""
+    letters = _letters()
     for _, data, offsets in text_chunks(column):
-        codes = symbols[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+        codes = letters[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
         borders = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0
         cuts = np.concatenate([[0], np.cumsum(keep)])[borders]
         codes = codes[keep]
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            text = np.concatenate([[0], codes[a:b], [0]])
-            yield (text[:-2] * SYMBOLS + text[1:-1]) * SYMBOLS + text[2:] if codes[a:b].any() else text[:0]
+            yield np.concatenate([[0], codes[a:b], [0]]) if codes[a:b].any() else codes[:0]
 
 
 def language_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
@@ -69,17 +76,13 @@ def language_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: s
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, grams in zip(batch.column(0).to_pylist(), _trigrams(batch.column(1))):
-                if len(grams):
-                    if lang not in counts:
-                        counts[lang] = np.zeros(SYMBOLS ** 3, np.float32)
-                    np.add.at(counts[lang], grams, np.float32(1 / len(grams)))
-        for lang, count in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS)), pa.array((count @ trigram_vectors()).astype(np.float64))],
-                ["lang", "place", "value"])
+            for lang, text in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
+                if len(text):
+                    sums[lang] = sums.get(lang, 0) + _bundle(text).astype(np.float64) / (len(text) - 2)
+        for lang, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS)), pa.array(total)], ["lang", "place", "value"])
 
     sums = (labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), F.col(text_col).cast("string"))
             .mapInArrow(run, "lang string, place long, value double").groupBy("lang", "place").agg(F.sum("value").alias("value")))
@@ -97,12 +100,10 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col
     table = np.array([prototypes[k] for k in names[1:]], np.float32).reshape(-1, DIMENSIONS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = trigram_vectors()
         for batch in batches:
             found = []
-            for grams in _trigrams(batch.column(1)):
-                distinct, counts = np.unique(grams, return_counts=True)
-                bundle = counts.astype(np.float32) @ vectors[distinct].astype(np.float32)
+            for text in _texts(batch.column(1)):
+                bundle = _bundle(text) if len(text) else np.zeros(DIMENSIONS, np.float32)
                 length = np.linalg.norm(bundle)
                 if not len(table) or not length:
                     found.append((0, None if length else 0.0))
