@@ -18,6 +18,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 65_536
+#: Blocks that one schedule holds; larger corpora have larger blocks.
+MOST_BLOCKS = 2_000_000
 BUCKET_ROWS = 20_000
 
 
@@ -63,7 +65,8 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     within one block; when a source runs out, the rest share its part by their weights. No document
     is dropped or repeated. ``weights`` has a positive weight per source; by default each source weighs
     its bytes to the power ``power``, which favours small sources. A block is ``block_bytes`` of
-    text; a longer document takes as many. Documents of a source are in a random order fixed by
+    text, or one part in ``MOST_BLOCKS`` of the corpus if that is more, which bounds the schedule;
+    a longer document takes as many blocks as it needs. Documents of a source are in a random order fixed by
     their ids. A NULL source counts as ``''`` and a NULL or empty text as one byte; other columns
     are ignored, and repeated rows are kept. There may be any number of sources, such as one per
     site; the driver holds a few numbers per source and per block, never documents.
@@ -79,6 +82,7 @@ def interleave_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     shares = np.array([weights.get(s, 0) for s in names], float) if weights else sizes.astype(float) ** power
     if missing := [s for s, w in zip(names, shares) if not w > 0]:
         raise ValueError(f"no positive weight for {missing[:5]}")
+    block_bytes = max(block_bytes, -(-int(sizes.sum()) // MOST_BLOCKS))
     blocks = -(-sizes // block_bytes)
     owner = np.repeat(np.arange(len(names)), blocks)
     plan = spark.createDataFrame(pa.table({

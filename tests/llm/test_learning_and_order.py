@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvesmith.llm.chat import conversation_digests, fold_events
-from curvesmith.llm.language import identify_language, language_prototypes
+from curvesmith.llm.language import _bundle, identify_language, language_prototypes, letter_vectors
 from curvesmith.llm.mixing import interleave_sources, pfair_slots
 from curvesmith.llm.neighbours import nearest
 from curvesmith.llm.quality import score_quality
@@ -26,6 +26,22 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in identify_language(docs, language_prototypes(docs.limit(0))).collect()} == {"und"}
 
 
+def test_scripts_and_letters_are_told_apart(spark):
+    """Letters far apart in Unicode, and equal modulo small numbers, are different letters. Texts of random letters."""
+    rng = random.Random(8)
+    alphabets = {k: [chr(start + i) for i in range(20)] for k, start in {"el": 0x3B1, "ru": 0x430, "zh": 0x4E00, "ko": 0x4E00 + 21 * 48}.items()}
+    rows = [(i, " ".join("".join(rng.choices(alphabets[k], k=5)) for _ in range(60)), k) for i, k in enumerate([*alphabets] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(docs, language_prototypes(docs.where("doc_id < 40"))).collect()}
+    assert all(found[i] == k for i, _, k in rows)
+
+
+def test_bundles_equal_a_plain_sum():
+    text = np.array([0, 97, 98, 0, 0x4E00, 97, 98, 0])
+    want = sum(np.roll(a, 2) * np.roll(b, 1) * c for a, b, c in (letter_vectors(text[i:i + 3]).astype(int) for i in range(6)))
+    assert (_bundle(text) == want).all()
+
+
 def test_quality_held_out(spark):
     rng = random.Random(3)
     words = ["the", "thing", "other", "and", "of", "inner", "was"]
@@ -85,21 +101,23 @@ def test_events_fold_into_messages(spark):
     ([20_000, 3_000, *range(1, 300)], [141, 55, *np.arange(1, 300) ** 0.5]),
 ])
 def test_sources_keep_their_share(blocks, weights):
+    """Every source stays within one block of the ideal mix at every slot, also when others have run out."""
     slots = pfair_slots(np.array(blocks), np.array(weights, float))
     assert sorted(slots) == list(range(sum(blocks)))
     owner = np.empty(len(slots), int)
     owner[slots] = np.repeat(np.arange(len(blocks)), blocks)
     ends = np.array(blocks) / weights
-    first_out = int(ends.min() * sum(weights))
-    for s, w in enumerate(weights):
-        own = slots[sum(blocks[:s]):sum(blocks[:s + 1])]
-        assert (np.diff(own) > 0).all()
-        served = np.cumsum(owner == s)[:first_out]
-        assert np.all(np.abs(served - np.arange(1, first_out + 1) * w / sum(weights)) < 1 + 1e-6)
-    for clock in np.linspace(0, ends.max(), 200):
-        ideal = np.minimum(blocks, clock * np.array(weights))
-        served = np.bincount(owner[:int(ideal.sum())], minlength=len(blocks))
-        assert np.all(np.abs(served - ideal) < 2)
+    clock, rates = 0, np.array(weights, float)
+    ideal = np.zeros((len(owner) + 1, len(blocks)))
+    for end in np.unique(ends):
+        going = rates * (ends > clock)
+        first, last = (np.minimum(blocks, c * rates).sum() for c in (clock, end))
+        at = np.arange(int(np.ceil(first - 1e-6)), int(last + 1e-6) + 1)
+        ideal[at] = np.minimum(blocks, (clock + (at - first) / going.sum())[:, None] * rates)
+        clock = end
+    for s in range(len(blocks)):
+        assert (np.diff(slots[sum(blocks[:s]):sum(blocks[:s + 1])]) > 0).all()
+        assert np.abs(np.cumsum(owner == s) - ideal[1:, s]).max() < 1 + 1e-6
 
 
 def test_every_document_has_a_place(spark):
@@ -108,6 +126,13 @@ def test_every_document_has_a_place(spark):
     assert interleave_sources(docs.limit(0)).count() == 0
 
 
+def test_large_corpora_have_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr("curvesmith.llm.mixing.MOST_BLOCKS", 50)
+    docs = spark.range(2000).selectExpr("id as doc_id", "repeat('x', 60) as text", "if(id % 4 = 0, 'a', 'b') as source")
+    rows = interleave_sources(docs, block_bytes=60).collect()
+    assert len(rows) == 2000 and max(r.slot for r in rows) == 50
+
+
 def test_a_source_per_site(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "repeat('x', 60) as text", "concat('site', id % 1200) as source")
     rows = interleave_sources(docs, block_bytes=60).collect()
