@@ -127,23 +127,25 @@ def _fingerprints(others: np.ndarray) -> np.ndarray:
 
 
 def _probes(hashes: DataFrame, shards: int) -> DataFrame:
-    """Each text's lines in one bundle per shard."""
+    """The lines of thousands of texts in one bundle per shard: the texts' keys, how many lines each has there, and those lines."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            text = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
-            line, other = lists.flatten().to_numpy(), batch.column(2).flatten().to_numpy()
+            batch = batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
+            text = np.repeat(np.arange(len(batch)), np.diff(batch.column(1).offsets.to_numpy()))
+            line, other = (batch.column(i).flatten().to_numpy() for i in (1, 2))
             shard = np.mod(other, shards)
-            order = np.lexsort((shard, text))
+            order = np.lexsort((text, shard))
             text, shard = text[order], shard[order]
-            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (shard[1:] != shard[:-1]))[:len(text)])
-            borders = np.append(first, len(text))
+            parts = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (shard[1:] != shard[:-1]))[:len(text)])
+            bundles = np.flatnonzero(np.append(True, np.diff(shard[parts]) != 0)[:len(parts)])
+            by_text, by_line = np.append(bundles, len(parts)), np.append(parts[bundles], len(text))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shard[first].astype(np.int32)), batch.column(0).take(pa.array(text[first])),
-                 list_array(line[order], borders), list_array(other[order], borders)], ["shard", "key", "lines", "others"])
+                [pa.array(shard[parts[bundles]].astype(np.int32)), list_array(batch.column(0).to_numpy()[text[parts]], by_text),
+                 list_array(np.diff(np.append(parts, len(text))), by_text), list_array(line[order], by_line), list_array(other[order], by_line)],
+                ["shard", "keys", "held", "lines", "others"])
 
-    return hashes.mapInArrow(run, "shard int, key long, lines array<long>, others array<long>")
+    return hashes.mapInArrow(run, "shard int, keys array<long>, held array<long>, lines array<long>, others array<long>")
 
 
 def _common_lines(index: DataFrame, probes: DataFrame, min_docs: int) -> DataFrame:
@@ -172,10 +174,10 @@ def _common_lines(index: DataFrame, probes: DataFrame, min_docs: int) -> DataFra
                 place = index.places(line.view(np.uint64))
                 common = (place >= 0) & (index.counts[place] >= min_docs) & (index.prints[place] == _fingerprints(other))
                 upto = np.append(0, np.cumsum(common))
-                lists = part["lines"].offsets.to_numpy()
-                lists = lists - lists[0]
-                found = pa.RecordBatch.from_arrays([part["key"], part["shard"], list_array(line[common], upto[lists])], ["key", "shard", "common"])
-                yield found.filter(pa.array(np.diff(upto[lists]) > 0))
+                borders = upto[np.append(0, np.cumsum(part["held"].flatten().to_numpy()))]
+                shard = np.repeat(part["shard"].to_numpy(), np.diff(part["keys"].offsets.to_numpy()))
+                found = pa.RecordBatch.from_arrays([part["keys"].flatten(), pa.array(shard), list_array(line[common], borders)], ["key", "shard", "common"])
+                yield found.filter(pa.array(np.diff(borders) > 0))
 
     rows = index.unionByName(probes, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", F.col("bits").isNull())
     return rows.mapInArrow(run, "key long, shard int, common array<long>")
