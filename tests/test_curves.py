@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from curvesmith.plans import curves, standard
+from curvesmith.plans import curves, jobs, standard
 
 D = dt.date
 TS = dt.datetime(2024, 1, 1, 18, 0)
@@ -101,3 +101,14 @@ def test_option_axes_and_proxy(spark):
     assert got[3].moneyness is None and got[3].implied_vol is None
     with pytest.raises(ValueError):
         curves.option_vols(df, "heston")
+
+
+def test_all_families_in_one_job_equal_each_alone(spark, data_root, workdir):
+    folder = f"{data_root}/sf0.001"
+    rows = lambda df: sorted(map(repr, df.collect()))
+    together = jobs.build_all_curves(spark, folder, store_metrics=True, metrics_path=f"{workdir}/metrics").persist()
+    alone = [row for family in standard.FAMILY_TABLES for row in rows(jobs.build_curve(spark, folder, family=family))]
+    assert rows(together) == sorted(alone)
+    stored = {(r.curve_type, r.curve_name): r.point_count for r in spark.read.parquet(f"{workdir}/metrics").collect()}
+    assert stored == {(r.curve_type, r.curve_name): r["count"] for r in together.groupBy("curve_type", "curve_name").count().collect()}
+    together.unpersist()
