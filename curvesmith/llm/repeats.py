@@ -159,7 +159,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     all_anchors = saved(_anchor_table(texts, length), "anchors")
     varied = F.expr("min(around) != max(around) OR min(check) != max(check)")
-    # Stored, so that the join below only joins and Spark can split an anchor that stands in very many places.
+    # This table and ``known`` are stored, so that their joins only join and Spark can split what stands in very many places.
     common = saved(all_anchors.groupBy("anchor").agg(F.count("*").alias("n"), varied.alias("differ")).where("n > 1").drop("n"), "common")
     repeated = saved(all_anchors.join(common, "anchor"), "anchors")
     classes = saved(repeated.groupBy(*PLACE).agg(
@@ -173,7 +173,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     reach = (around.join(hot, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
              .applyInArrow(lambda t: _repeated_reach(t, length), "anchor long, around long, check long, low int, high int"))
     reach = saved(reach.union(_hot_reach(around.join(hot, "anchor", "left_semi"), length).select(*reach.columns)), "reach")
-    known = classes.join(reach, PLACE, "left").where("copies > 1 or high is not null").select(*PLACE, "copies", "low", "high")
+    known = saved(classes.join(reach, PLACE, "left").where("copies > 1 or high is not null").select(*PLACE, "copies", "low", "high"), "known")
     whole = F.col("copies") > 1
     start = F.col("place") - F.when(whole, F.col("left")).otherwise(F.col("high"))
     end = F.col("place") + gram + F.when(whole, F.col("right")).otherwise(length - gram - F.col("low"))
