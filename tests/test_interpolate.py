@@ -140,3 +140,12 @@ def test_long_form_and_extrapolation_modes(spark):
     assert nul[("a", 0.0)] is None and nul[("a", 2.0)] == pytest.approx(3.0)
     with pytest.raises(ValueError):
         extrapolate(k, [1.0], x_name="t", y_name="v", mode="cubic")
+
+
+def test_a_spline_is_worked_out_once_and_not_for_each_target(spark):
+    k = curve_knots(spark.createDataFrame([(1, 1.0, 2.0), (1, 2.0, 3.0), (1, 4.0, 1.0)], "k int, x double, y double"), ["k"], "x", "y")
+    values = curve_values(k, [1.25, 3.5])
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    pieces, targets = plan.index("named_struct(x0"), plan.index("[1.25,3.5]")
+    assert pieces < targets
+    assert values.first()["values"] == pytest.approx(dense_not_a_knot([1, 2, 4], [2, 3, 1], [1.25, 3.5]))
