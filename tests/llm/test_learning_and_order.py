@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from curvesmith.llm.chat import conversation_digests, fold_events
 from curvesmith.llm.language import _bundle, identify_language, language_prototypes, letter_vectors
 from curvesmith.llm.mixing import interleave_sources, pfair_slots
 from curvesmith.llm.neighbours import nearest
-from curvesmith.llm.quality import score_quality
+from curvesmith.llm.quality import DIMENSIONS, _index_vectors, _words, pack_vectors, pooled, score_quality, unpack_vectors
 from curvesmith.llm.rans import decode, encode, frequency_table
 
 
@@ -61,6 +62,34 @@ def test_quality_shows_in_words_of_equal_shape(spark):
     assert all(found[i] == q for i, _, q in rows[200:])
 
 
+def test_features_equal_a_plain_mean_of_word_vectors(spark):
+    """Words get their neighbours from all texts, whichever partition and group those are in."""
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(300 * rng.random() ** 3)}" for _ in range(rng.randrange(80))) for _ in range(200)] + ["so so so", "", None]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (None, "w1 w2")], "doc_id long, text string")
+    sums, split = {}, {}
+    for i, text in [*enumerate(texts), (-3, texts[3]), (None, "w1 w2")]:
+        (words, _), = _words(pa.array([text], pa.string()))
+        split[i], index = words, _index_vectors(words).astype(int)
+        for j, w in enumerate(words.tolist()):
+            sums[w] = sums.get(w, 0) + index[max(0, j - 2):j + 3].sum(axis=0) - index[j]
+    want = {i: np.mean([sums[w] / max(1, np.linalg.norm(sums[w])) for w in words.tolist()] or [np.zeros(DIMENSIONS)], axis=0) for i, words in split.items()}
+    got = pooled(docs.repartition(5, "doc_id")).collect()
+    assert len(got) == len(texts) + 2
+    for r in got:
+        assert np.abs(np.array(r.features[:-1]) - want[r.doc_id]).max() < 0.01
+        assert r.features[-1] == pytest.approx(np.log1p(len(split[r.doc_id])) / 10, abs=1e-4)
+
+
+def test_vectors_of_rare_words_take_little_space():
+    rng = np.random.default_rng(1)
+    rare = sum(_index_vectors(rng.integers(0, 1 << 62, 20_000)).astype(np.int32) for _ in range(4))
+    mixed = np.concatenate([rare, rare[:50] * 3, rare[:50] * 40, rare[:50] * 1_000_000])
+    assert (unpack_vectors(pack_vectors(mixed), len(mixed)) == mixed).all()
+    assert unpack_vectors(pack_vectors(mixed[:0]), 0).shape == (0, DIMENSIONS)
+    assert sum(map(len, pack_vectors(rare))) < 14 * len(rare)
+
+
 def test_exact_search(spark):
     vectors = np.random.default_rng(0).integers(-9, 9, (400, 8)) / 8
     vectors[200:260] = vectors[3]
