contributor_scorecard: count and compare quotes in one pass

Symptom: rating contributors shuffled about ten times the size of the quote tables.
Evidence: the plan read, deduplicated and grouped all quotes twice, once for the counts and once for the medians, and the medians' join sent all of a contributor's differences to one partition before it turned into a broadcast.
Fix: the quote counts travel with each contributor's value at a point and are totalled in the pass that sketches the medians; only the two sketched bounds per contributor are broadcast, a table that grows with the number of contributors and not with their quotes.
Effect: at 1 GB of input CPU 2312 -> 1195 s, shuffle 7.24 -> 4.55 GB, spill 0.00 -> 0.14 GB, read 1.43 -> 0.71 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 21833 -> 6889 s, shuffle 45.66 -> 28.57 GB, spill 0.07 -> 0.17 GB, read 8.56 -> 4.28 GB, longest task 322 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2124 -> 1697 s, shuffle 7.24 -> 4.54 GB, spill 0.00 -> 0.11 GB, read 1.42 -> 0.71 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -12,32 +12,38 @@ from curvesmith.functions.numeric import is_number
 ACCURACY = 10_000
 
 
-def exact_medians(df: DataFrame, by: Sequence[str], value: str, out: str = "median") -> DataFrame:
-    """The exact median of ``value`` (never NULL) per group: ``(*by, n, out)``; an even count averages the middle two.
+def exact_medians(df: DataFrame, by: Sequence[str], value: str, out: str = "median", sums: Sequence[str] = ()) -> DataFrame:
+    """The exact median of ``value`` per group: ``(*by, n, *sums, out)``; an even count averages the middle two.
 
     An approximate quantile sketch encloses the middle, all rows outside are only counted, and the few
     distinct values inside are ranked. No group is gathered or sorted whole. ``by`` compares NULL as equal.
+    It must name few groups, such as one per contributor: their sketched bounds are sent to every task, so
+    that the rows stay where they are. ``n`` counts values that aren't NULL; a group without any has no
+    median. ``sums`` names columns to total over all rows of a group.
     """
     margin = 2.0 / ACCURACY
-    bounds = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], ACCURACY).alias("_ends"))
-    named = bounds.select(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], "n", "_ends")
+    totals = [f"_sum{i}" for i in range(len(sums))]
+    bounds = df.groupBy(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]).agg(
+        F.count(value).alias("n"),
+        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], ACCURACY).alias("_ends"),
+        *[F.sum(c).alias(t) for c, t in zip(sums, totals)])
     same = F.lit(True)
     for i, c in enumerate(by):
         same = same & F.col(c).eqNullSafe(F.col(f"_by{i}"))
     # Values below the bracket fold into one entry at its lower end's left, as only their number matters.
     place = F.when(F.col(value) >= F.col("_ends")[0], F.col(value))
-    inside = df.join(named, same).where(F.col(value) <= F.col("_ends")[1]).groupBy(*by, "n", place.alias("_v")).agg(
-        F.count(F.lit(1)).alias("_rows"))
+    near = F.col(value).isNull() | (F.col(value) <= F.col("_ends")[1])
+    inside = df.select(*by, value).join(F.broadcast(bounds), same).where(near).groupBy(*by, "n", *totals, place.alias("_v")).agg(
+        F.count(value).alias("_rows"))
     upto = F.sum("_rows").over(Window.partitionBy(*by).orderBy(F.col("_v").asc_nulls_first()))
     ranked = inside.withColumn("_upto", upto)
 
     def at(position: Column) -> Column:
         return F.min(F.when(F.col("_upto") > position, F.col("_v")))
 
-    middle = ranked.groupBy(*by, "n").agg(at(F.floor((F.col("n") - 1) / 2)).alias("_a"), at(F.floor(F.col("n") / 2)).alias("_b"))
-    return middle.select(*by, "n", ((F.col("_a") + F.col("_b")) / 2).alias(out))
+    middle = ranked.groupBy(*by, "n", *totals).agg(
+        at(F.floor((F.col("n") - 1) / 2)).alias("_a"), at(F.floor(F.col("n") / 2)).alias("_b"))
+    return middle.select(*by, "n", *[F.col(t).alias(c) for c, t in zip(sums, totals)], ((F.col("_a") + F.col("_b")) / 2).alias(out))
 
 
 def others_median(values: Column) -> Column:
@@ -48,7 +54,7 @@ def others_median(values: Column) -> Column:
         return F.get(values, k + (k >= i).cast("int"))
 
     low, high = F.floor((n - 2) / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.when(n > 1, (without(i, low) + without(i, high)) / 2))
+    return F.transform(values, lambda _, i: F.when(n > 1, (without(i, low) + without(i, high)) / 2))
 
 
 def contributor_scorecard(quotes: DataFrame, point: Sequence[str]) -> DataFrame:
@@ -63,22 +69,20 @@ def contributor_scorecard(quotes: DataFrame, point: Sequence[str]) -> DataFrame:
     spoken = quotes.groupBy(*point, "source").agg(
         F.count(F.lit(1)).alias("quotes"), F.count_if(late).alias("late_quotes"),
         F.max_by(F.when(is_number("value"), F.col("value")), F.when(is_number("value"), loaded)).alias("value"))
+
+    # Sources without a value stay, as their quotes count too: falling order puts them last.
     placed = F.col("tenor_years").isNotNull()
-    totals = spoken.groupBy("source").agg(
-        F.sum("quotes").alias("quotes"), F.sum("late_quotes").alias("late_quotes"),
-        F.sum(F.when(placed, F.col("quotes") - 1).otherwise(0)).alias("corrected_quotes"))
-
-    said = spoken.where(placed & F.col("value").isNotNull()).groupBy(*point).agg(
-        F.array_sort(F.collect_list(F.struct("value", "source"))).alias("_said"))
-    said = said.where(F.size("_said") > 1).withColumn("_others", others_median(F.transform("_said", lambda e: e["value"])))
-    apart = said.select(F.inline(F.arrays_zip("_said", "_others"))).select(
-        F.col("_said.source").alias("source"), (F.col("_said.value") - F.col("_others")).alias("_d"))
-    both = apart.select("source", F.inline(F.array(
+    said = spoken.groupBy(*point).agg(F.sort_array(F.collect_list(F.struct(
+        F.when(placed, F.col("value")).alias("value"), "source", "quotes", "late_quotes")), asc=False).alias("_said"))
+    said = said.withColumn("_values", F.array_compact("_said.value"))
+    apart = said.select("tenor_years", F.inline(F.arrays_zip("_said", others_median(F.col("_values")).alias("_others")))).select(
+        F.col("_said.source").alias("source"), F.col("_said.quotes").alias("quotes"), F.col("_said.late_quotes").alias("late_quotes"),
+        F.when(placed, F.col("_said.quotes") - 1).otherwise(0).alias("corrected_quotes"),
+        (F.col("_said.value") - F.col("_others")).alias("_d"))
+    counts = ["quotes", "late_quotes", "corrected_quotes"]
+    both = apart.select("source", *counts, F.inline(F.array(
         F.struct(F.lit("bias").alias("_what"), F.col("_d").alias("_d")),
         F.struct(F.lit("distance").alias("_what"), F.abs("_d").alias("_d")))))
-    medians = exact_medians(both, ["source", "_what"], "_d").groupBy(F.col("source").alias("_source")).agg(
-        F.max("n").alias("compared_points"),
+    return exact_medians(both, ["source", "_what"], "_d", sums=counts).groupBy("source").agg(
+        *[F.max(c).alias(c) for c in counts], F.max("n").alias("compared_points"),
         *[F.max(F.when(F.col("_what") == m, F.col("median"))).alias(m) for m in ("bias", "distance")])
-    return totals.join(medians, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "source", "quotes", "late_quotes", "corrected_quotes",
-        F.coalesce("compared_points", F.lit(0)).alias("compared_points"), "bias", "distance")

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from curvesmith.operators.contributors import exact_medians
+from curvesmith.operators.contributors import contributor_scorecard, exact_medians
 from curvesmith.operators.factors import curve_factors
 from curvesmith.plans.instruments import option_greeks, total_volatility
 from curvesmith.sources.tables import SCHEMAS
@@ -79,3 +79,43 @@ def test_medians_are_exact(spark, size):
     df = spark.createDataFrame(pd.DataFrame({"v": values})).selectExpr("cast(null as string) as g", "v")
     row = exact_medians(df, ["g"], "v").first()
     assert row.n == size and row["median"] == pytest.approx(np.median(values), abs=1e-12)
+
+
+def _contributed(spark):
+    at = [f"2025-01-0{d} 12:00:00" for d in range(1, 5)]
+    rows = [
+        # One point: A corrects itself, B and no name speak once, C has no usable value.
+        (1, "A", "2025-01-01", at[0], 9.0, 1.0, "x"), (2, "A", "2025-01-01", at[1], 1.0, 1.0, "x"),
+        (3, "B", "2025-01-01", at[0], 2.0, 1.0, "x"), (4, None, "2025-01-01", at[0], 5.0, 1.0, "x"),
+        (5, "C", "2025-01-01", at[2], float("nan"), 1.0, "x"), (5, "C", "2025-01-01", at[3], None, 1.0, "x"),
+        # The same point without a name, where only A and B speak; B's last value is no number.
+        (6, "A", "2025-01-01", at[0], 4.0, 1.0, None), (7, "B", "2025-01-01", at[0], 1.0, 1.0, None),
+        (8, "B", "2025-01-01", at[1], None, 1.0, None),
+        # No tenor: counted, but at no point. D speaks alone.
+        (9, "A", "2025-01-01", at[0], 7.0, None, "x"), (10, "A", "2025-01-01", at[0], 8.0, None, "x"),
+        (11, "D", "2025-01-01", at[0], 3.0, 2.0, "x"), (12, "E", "2025-01-01", at[0], 3.0, None, "x"),
+    ]
+    return spark.createDataFrame(rows, "quote_id long, source string, trade_date string, load_timestamp string, value double, "
+                                 "tenor_years double, name string").selectExpr(
+        "quote_id", "source", "cast(trade_date as date) trade_date", "cast(load_timestamp as timestamp) load_timestamp",
+        "value", "tenor_years", "name")
+
+
+def test_scorecard_counts_quotes_that_cannot_be_compared(spark):
+    got = {r[0]: tuple(r)[1:] for r in contributor_scorecard(_contributed(spark), ["trade_date", "tenor_years", "name"]).collect()}
+    assert got == {
+        "A": (5, 1, 1, 2, 0.25, 2.75),  # 1 - (2 + 5) / 2 and 4 - 1
+        "B": (3, 1, 1, 2, -2.0, 2.0),  # 2 - (1 + 5) / 2 and 1 - 4
+        None: (1, 0, 0, 1, 3.5, 3.5),
+        "C": (2, 2, 1, 0, None, None),
+        "D": (1, 0, 0, 0, None, None),
+        "E": (1, 0, 0, 0, None, None),
+    }
+    assert contributor_scorecard(_contributed(spark).limit(0), ["trade_date", "tenor_years", "name"]).isEmpty()
+
+
+def test_scorecard_groups_the_quotes_once(spark):
+    card = contributor_scorecard(_contributed(spark), ["trade_date", "tenor_years", "name"])
+    card.collect()
+    final = card._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan ExistingRDD") == 1 and "SortMergeJoin" not in final
