smooth_exponential: keep the cost of a row constant along a curve

Symptom: exponential smoothing took more CPU per GB on larger tables, whose curves have more rows.
Evidence: from 0.004 to 0.04 GB of quotes, CPU per GB rose from 453 to 1086 s; the recursion's state held all results so far, and Spark copies the state at every row, so a curve cost the square of its length.
Fix: the recursion gathers the results of 64 rows at a time and joins them at the end of each slice; the Kalman filter shares it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1306 -> 751 s, shuffle 2.99 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 344 -> 302 MB; at 6 GB of input CPU 5724 -> 3031 s, shuffle 18.15 -> 10.03 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.25 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1162 -> 678 s, shuffle 2.99 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.37 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 344 -> 302 MB.

@@ -24,6 +24,8 @@ from curvesmith.sources.workspace import staged
 # Rows that one task may sort for one curve.
 LONG_CURVE = 1_000_000
 BLOCK_ROWS = 65_536
+# Rows whose results a recursion gathers at a time.
+CHUNK_ROWS = 64
 SMOOTHING_METHODS = ("moving_average", "exponential", "savgol", "spline", "kalman")
 
 
@@ -267,6 +269,29 @@ def _in_windows(df: DataFrame, by: list[str], order: Sequence[str], reach: int,
     return done.unionByName(blocks.where(F.floor(F.col("_pos") / F.lit(size)) == F.col("_blk")).select(*done.columns))
 
 
+def _recursion(start: dict[str, str], first: dict[str, str], later: dict[str, str]) -> Column:
+    """``struct(l, prod)`` after each row of the array ``_rows``, by a recursion given as SQL text per field.
+
+    The state ``st`` begins as ``start``. A row ``kr`` turns it into ``first`` if it is its curve's
+    first, else into ``later``. Spark copies the state, with the results in it, at every step, so
+    CHUNK_ROWS rows at a time gather theirs apart: long arrays cost little more per row than short ones.
+    """
+    none = "CAST(array() AS array<struct<l:double,prod:double>>)"
+
+    def state(fields: dict[str, str], outs: str) -> str:
+        return f"named_struct({', '.join(f"'{name}', {sql}" for name, sql in fields.items())}, 'outs', {outs})"
+
+    def after(fields: dict[str, str]) -> str:
+        return state(fields, f"concat(st.outs, array(named_struct('l', {fields['l']}, 'prod', {fields['prod']})))")
+
+    chunk = f"slice(_rows, {CHUNK_ROWS} * kc + 1, {CHUNK_ROWS})"
+    return F.expr(
+        f"aggregate(sequence(0, (size(_rows) - 1) DIV {CHUNK_ROWS}), {state(start, none)}, (sc, kc) -> "
+        f"aggregate({chunk}, {state({name: f'sc.{name}' for name in start}, none)}, "
+        f"(st, kr) -> CASE WHEN kr._pos = 0 THEN {after(first)} ELSE {after(later)} END, "
+        f"st -> {state({name: f'st.{name}' for name in start}, 'concat(sc.outs, st.outs)')})).outs")
+
+
 def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
                      alpha: float = 0.3, out: str | None = None, block_size: int = 4096,
                      counted: DataFrame | None = None) -> DataFrame:
@@ -285,13 +310,8 @@ def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Se
     a, keep, one, zero = _lit(alpha), _lit(1.0 - float(alpha)), _lit(1.0), _lit(0.0)
     blocks, rest = _blocks(df, by, order, block_size, counted)
     v = "kr.`" + value_col.replace("`", "``") + "`"
-    local = F.expr(
-        f"aggregate(_rows, named_struct('l', {zero}, 'prod', {one}, "
-        f"'outs', CAST(array() AS array<struct<l:double,prod:double>>)), (st, kr) -> CASE WHEN kr._pos = 0 THEN "
-        f"named_struct('l', {v}, 'prod', {one}, 'outs', concat(st.outs, array(named_struct('l', {v}, 'prod', {zero})))) "
-        f"ELSE named_struct('l', {a} * {v} + {keep} * st.l, 'prod', st.prod * {keep}, 'outs', concat(st.outs, "
-        f"array(named_struct('l', {a} * {v} + {keep} * st.l, 'prod', st.prod * {keep})))) END).outs"
-    )
+    local = _recursion({"l": zero, "prod": one}, {"l": v, "prod": zero},
+                       {"l": f"{a} * {v} + {keep} * st.l", "prod": f"st.prod * {keep}"})
     return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
 
 
@@ -366,14 +386,9 @@ def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequenc
     v = "kr.`" + value_col.replace("`", "``") + "`"
     pp = f"(st.p + {qn})"
     k = f"({pp} / ({pp} + {r}))"
-    local = F.expr(
-        f"aggregate(_rows, named_struct('l', {zero}, 'p', coalesce(pin, {one}), 'prod', {one}, "
-        f"'outs', CAST(array() AS array<struct<l:double,prod:double>>)), (st, kr) -> CASE WHEN kr._pos = 0 THEN "
-        f"named_struct('l', {v}, 'p', st.p, 'prod', {one}, 'outs', concat(st.outs, array(named_struct('l', {v}, "
-        f"'prod', {zero})))) ELSE named_struct('l', st.l + {k} * ({v} - st.l), 'p', ({one} - {k}) * {pp}, "
-        f"'prod', st.prod * ({one} - {k}), 'outs', concat(st.outs, array(named_struct('l', st.l + {k} * ({v} - st.l), "
-        f"'prod', st.prod * ({one} - {k}))))) END).outs"
-    )
+    local = _recursion(
+        {"l": zero, "prod": one, "p": f"coalesce(pin, {one})"}, {"l": v, "prod": zero, "p": "st.p"},
+        {"l": f"st.l + {k} * ({v} - st.l)", "prod": f"st.prod * ({one} - {k})", "p": f"({one} - {k}) * {pp}"})
     return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
 
 

@@ -156,3 +156,19 @@ def test_kalman_blocks_chain_like_the_recursion(spark):
             p = (1 - g) * pp
             s.append(x)
         assert [got[(curve, i)] for i in range(len(ys))] == pytest.approx(s, rel=1e-12, abs=1e-12)
+
+
+def test_filters_gather_results_in_chunks(spark):
+    lengths = {"a": 63, "b": 64, "c": 65, "d": 200}
+    rows = [(k, i, float(i * i % 17)) for k, n in lengths.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "k string, id int, y double").repartition(3)
+    out = exponential_rows(df, ["k"], "y", ["id"], 0.3)
+    got = {(r.k, r.id): r.smoothed_y for r in out.collect()}
+    for k, n in lengths.items():
+        s = 0.0
+        for i in range(n):
+            s = 0.3 * (i * i % 17) + (1 - 0.3) * s if i else 0.0
+            assert got[(k, i)] == s
+    # The state that is copied at each row holds the results of one slice, not of the whole curve.
+    for smoothed in (out, kalman_rows(df, ["k"], "y", ["id"])):
+        assert "slice(_rows" in smoothed._jdf.queryExecution().optimizedPlan().toString()
