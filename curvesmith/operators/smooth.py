smooth_kalman: shuffle the rows of short curves once after deduplication

Symptom: the Kalman filter shuffled several times the size of the quote table.
Evidence: every curve was numbered, dealt out again in blocks of 4,096 rows, and joined to its blocks' starting variances and carried-in values, although a curve of one block needs none of these.
Fix: curves of up to a block are gathered whole and filtered where they lie; only longer ones, found by counting rows per curve, are cut into blocks and chained. smooth_exponential shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 816 s, shuffle 2.88 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 411 -> 302 MB; at 6 GB of input CPU 5570 -> 3431 s, shuffle 17.53 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.25 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1151 -> 798 s, shuffle 2.89 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.37 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 377 -> 302 MB.

@@ -1,8 +1,9 @@
 """Smoothers for many curves at once.
 
 Moving averages and Savitzky-Golay filters run as window functions over a curve's rows. The
-exponential and Kalman filters are linear recursions, run as two-level scans: each block of
-positions is filtered from a zero state and block ends are chained per curve. Curves of over
+exponential and Kalman filters are linear recursions over a curve's gathered rows. Curves of more
+than one block run as two-level scans: each block of positions is filtered from a zero state and
+block ends are chained per curve. Curves of over
 LONG_CURVE rows are numbered from a global sort and cut into blocks that share the few rows
 around their borders, so no task sorts or holds a whole long curve. The smoothing spline is
 solved on one row per curve and tenor. Every result depends only on the curve's own
@@ -288,54 +289,71 @@ def _recursion(start: dict[str, str], first: dict[str, str], later: dict[str, st
     return F.expr(
         f"aggregate(sequence(0, (size(_rows) - 1) DIV {CHUNK_ROWS}), {state(start, none)}, (sc, kc) -> "
         f"aggregate({chunk}, {state({name: f'sc.{name}' for name in start}, none)}, "
-        f"(st, kr) -> CASE WHEN kr._pos = 0 THEN {after(first)} ELSE {after(later)} END, "
+        f"(st, kr) -> CASE WHEN _blk = 0 AND kc = 0 AND size(st.outs) = 0 THEN {after(first)} ELSE {after(later)} END, "
         f"st -> {state({name: f'st.{name}' for name in start}, 'concat(sc.outs, st.outs)')})).outs")
 
 
 def exponential_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
                      alpha: float = 0.3, out: str | None = None, block_size: int = 4096,
                      counted: DataFrame | None = None) -> DataFrame:
-    """Exponential smoothing of each curve's rows as a two-level scan.
-
-    Rows are numbered along the curve and cut into blocks of ``block_size`` positions. Each
-    block runs the recursion from a zero start (the curve's first row starts at its own
-    value); the block ends are then chained per curve, and each row adds its block's
-    carried-in value decayed by its distance into the block. A block never holds more than
-    ``block_size`` rows and blocks of one curve are spread over tasks, so a very long curve
-    is neither gathered into one array nor into one task. Curves shorter than a block give
-    exactly the plain recursion.
+    """Exponential smoothing of each curve's rows, for long curves as a two-level scan.
+
+    A curve of up to ``block_size`` rows is gathered and runs the plain recursion. Longer ones
+    are numbered and cut into blocks of ``block_size`` positions. Each block runs the recursion
+    from a zero start (the curve's first row starts at its own value); the block ends are then
+    chained per curve, and each row adds its block's carried-in value decayed by its distance
+    into the block. No array holds more than ``block_size`` rows and blocks of one curve are
+    spread over tasks, so a very long curve is neither gathered into one array nor into one task.
     """
     out = out or f"smoothed_{value_col}"
     by = list(by)
     a, keep, one, zero = _lit(alpha), _lit(1.0 - float(alpha)), _lit(1.0), _lit(0.0)
-    blocks, rest = _blocks(df, by, order, block_size, counted)
+    whole, blocks, rest = _blocks(df, by, order, block_size, counted)
     v = "kr.`" + value_col.replace("`", "``") + "`"
     local = _recursion({"l": zero, "prod": one}, {"l": v, "prod": zero},
                        {"l": f"{a} * {v} + {keep} * st.l", "prod": f"st.prod * {keep}"})
-    return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
+    return _chain_blocks(whole, blocks, local, by, rest, out)
 
 
 def _blocks(df: DataFrame, by: list[str], order: Sequence[str], block_size: int, counted: DataFrame | None):
-    """Rows numbered along each curve and gathered per (curve, block of positions)."""
+    """Curves of up to a block, gathered whole, and the gathered blocks of longer ones (None if there are none).
+
+    ``_rows`` is sorted along the curve and ``_blk`` is the block's place in it, 0 for whole curves.
+    """
+    rest = [c for c in df.columns if c not in by]
+
+    def whole(rows: DataFrame) -> DataFrame:
+        row = F.struct(*dict.fromkeys([*order, *rest]))
+        return rows.groupBy(*by).agg(F.sort_array(F.collect_list(row)).alias("_rows")).withColumn("_blk", F.lit(0).cast("long"))
+
+    lengths = (df if counted is None else counted).groupBy(*by).count()
+    if lengths.where(F.col("count") > block_size).isEmpty():
+        # Few rows of a curve lie in one task, so gathering before the shuffle would save nothing.
+        return whole(df.repartition(*by)), None, rest
     asc = Window.partitionBy(*by).orderBy(*order)
     short, long = _split_by_length(df, by, counted)
-    numbered = short.withColumn("_pos", (F.row_number().over(asc) - 1).cast("long"))
+    numbered = short.select("*", (F.row_number().over(asc) - 1).cast("long").alias("_pos"),
+                            F.count(F.lit(1)).over(asc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
     if long is not None:
-        numbered = numbered.unionByName(sorted_positions(long, by, order).drop("_n"))
-    numbered = numbered.withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_size)).cast("long"))
-    rest = [c for c in df.columns if c not in by]
-    rows = F.struct(F.col("_pos"), *[F.col(c) for c in rest])
-    blocks = (numbered.repartition(*by, "_blk").groupBy(*by, "_blk")
-              .agg(F.array_sort(F.collect_list(rows)).alias("_rows")))
-    return blocks, rest
+        numbered = numbered.unionByName(sorted_positions(long, by, order))
+    cut = numbered.where(F.col("_n") > block_size).withColumn("_blk", F.floor(F.col("_pos") / F.lit(block_size)).cast("long"))
+    blocks = (cut.repartition(*by, "_blk").groupBy(*by, "_blk")
+              .agg(F.array_sort(F.collect_list(F.struct("_pos", *rest))).alias("_rows")))
+    return whole(numbered.where(F.col("_n") <= block_size)), blocks, rest
 
 
-def _chain_blocks(blocks: DataFrame, by: list[str], rest: list[str], out: str) -> DataFrame:
-    """Chain per-block results: x = local + decay * (value carried in from earlier blocks).
+def _chain_blocks(whole: DataFrame, blocks: DataFrame | None, local: Column, by: list[str], rest: list[str], out: str) -> DataFrame:
+    """Smooth whole curves by ``local``, and chain the blocks of longer ones: x = local + decay * (value carried in).
 
-    ``blocks`` holds ``_local`` = array of ``struct(l, prod)``: the block's result from a
-    zero start and the product of its decay factors up to each row.
+    ``local`` gives an array of ``struct(l, prod)``: the block's result from a zero start and
+    the product of its decay factors up to each row. Nothing is carried into a whole curve.
     """
+    columns = [*by, *[F.col("r")[c].alias(c) for c in rest]]
+    pairs = F.inline(F.arrays_zip(F.col("_rows").alias("r"), F.col("_local").alias("o")))
+    done = whole.withColumn("_local", local).select(*by, pairs).select(*columns, F.col("o.l").alias(out))
+    if blocks is None:
+        return done
+    blocks = blocks.withColumn("_local", local)
     ends = blocks.select(*by, "_blk", F.element_at("_local", -1).alias("_end"))
     chained = ends.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("_blk", "_end"))).alias("_b"))
     carry = F.expr(
@@ -345,28 +363,26 @@ def _chain_blocks(blocks: DataFrame, by: list[str], rest: list[str], out: str) -
     )
     keys = [f"_ck{i}" for i in range(len(by))]
     carried = chained.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], F.inline(carry))
-    exploded = blocks.select(*by, "_blk", F.inline(F.arrays_zip(F.col("_rows").alias("r"), F.col("_local").alias("o"))))
     cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)] + [F.col("_blk") == F.col("blk")]
-    joined = exploded.join(carried, cond, "left")
+    joined = blocks.select(*by, "_blk", pairs).join(carried, cond, "left")
     value = F.col("o.l") + F.col("o.prod") * F.coalesce(F.col("cin"), F.lit(0.0))
-    return joined.select(*by, *[F.col("r")[c].alias(c) for c in rest], value.alias(out))
+    return done.unionByName(joined.select(*columns, value.alias(out)))
 
 
 def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],
                 measurement_noise: float = 0.1, process_noise: float = 0.001, out: str | None = None,
                 block_size: int = 4096, counted: DataFrame | None = None) -> DataFrame:
-    """Forward scalar Kalman filter of each curve's rows as a two-level scan.
+    """Forward scalar Kalman filter of each curve's rows, for long curves as a two-level scan.
 
     The filter state is linear in the measurements and its gain depends only on the
-    position, so the variance entering each block is computed from the block index alone
-    (only for curves longer than one block), each block filters from a zero state, and the
-    block ends are chained per curve. Curves shorter than a block give exactly the plain
-    recursion.
+    position. A curve of up to ``block_size`` rows is gathered and runs the plain recursion.
+    For longer ones the variance entering each block is computed from the block index alone,
+    each block filters from a zero state, and the block ends are chained per curve.
     """
     out = out or f"smoothed_{value_col}"
     by = list(by)
     r, qn, one, zero = _lit(measurement_noise), _lit(process_noise), _lit(1.0), _lit(0.0)
-    blocks, rest = _blocks(df, by, order, block_size, counted)
+    whole, blocks, rest = _blocks(df, by, order, block_size, counted)
     step = f"(({one} - (kv + {qn}) / ((kv + {qn}) + {r})) * (kv + {qn}))"
     # Variance after the last row of each block but the final one: data-free, per curve.
     entering = F.expr(
@@ -379,17 +395,19 @@ def kalman_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequenc
         f"CASE WHEN kb = 0 THEN {block_size - 1} ELSE {block_size} END), st.p, (kv, ki) -> {step})))))).ins END"
     )
     keys = [f"_pk{i}" for i in range(len(by))]
-    pins = (blocks.groupBy(*by).agg(F.max("_blk").alias("_maxb"))
-            .select(*[F.col(b).alias(k) for b, k in zip(by, keys)], F.inline(entering)))
-    cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)] + [F.col("_blk") == F.col("blk")]
-    blocks = blocks.join(pins, cond, "left").select(*by, "_blk", "_rows", "pin")
+    whole = whole.withColumn("pin", F.lit(None).cast("double"))
+    if blocks is not None:
+        pins = (blocks.groupBy(*by).agg(F.max("_blk").alias("_maxb"))
+                .select(*[F.col(b).alias(k) for b, k in zip(by, keys)], F.inline(entering)))
+        cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)] + [F.col("_blk") == F.col("blk")]
+        blocks = blocks.join(pins, cond, "left").select(*by, "_blk", "_rows", "pin")
     v = "kr.`" + value_col.replace("`", "``") + "`"
     pp = f"(st.p + {qn})"
     k = f"({pp} / ({pp} + {r}))"
     local = _recursion(
         {"l": zero, "prod": one, "p": f"coalesce(pin, {one})"}, {"l": v, "prod": zero, "p": "st.p"},
         {"l": f"st.l + {k} * ({v} - st.l)", "prod": f"st.prod * ({one} - {k})", "p": f"({one} - {k}) * {pp}"})
-    return _chain_blocks(blocks.withColumn("_local", local), by, rest, out)
+    return _chain_blocks(whole, blocks, local, by, rest, out)
 
 
 def savgol_rows(df: DataFrame, by: Sequence[str], value_col: str, order: Sequence[str],

@@ -172,3 +172,20 @@ def test_filters_gather_results_in_chunks(spark):
     # The state that is copied at each row holds the results of one slice, not of the whole curve.
     for smoothed in (out, kalman_rows(df, ["k"], "y", ["id"])):
         assert "slice(_rows" in smoothed._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("filtered", [exponential_rows, kalman_rows])
+def test_filters_shuffle_short_curves_once(spark, filtered):
+    points = ((2, 2.0), (1, 1.0), (1, 1.0), (None, 5.0), (0, 3.0))
+    rows = [(k, i, y) for k in ("a", None, "b") for i, y in points]
+    df = spark.createDataFrame(rows, "k string, id int, y double").repartition(3)
+    out = filtered(df, ["k"], "y", ["id"])
+    assert len(out.collect()) == len(rows)
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    # Curves in blocks of two and whole ones of the same table: the same values.
+    mixed = filtered(df.unionByName(spark.createDataFrame([("c", 1, 4.0)], df.schema)), ["k"], "y", ["id"], block_size=2)
+    key = lambda r: (r.k or "", -1 if r.id is None else r.id)
+    got = sorted((r for r in mixed.collect() if r.k != "c"), key=key)
+    assert [r.smoothed_y for r in got] == pytest.approx([r.smoothed_y for r in sorted(out.collect(), key=key)])
+    assert filtered(df.limit(0), ["k"], "y", ["id"]).isEmpty()
